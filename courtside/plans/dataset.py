@@ -91,7 +91,7 @@ def update_model_dataset(
     st = _store(spark, store, "model-dataset")
     games, dates = model_inputs(spark, root, as_of)
     candidates = team_stats_for_model(games, dates)
-    new_rows = st.append_new_partitioned("team_stats", candidates, ["GAME_ID"], ["SEASON"], TEAM_STATS_SCHEMA)
+    new_rows = st.append_new("team_stats", candidates, ["GAME_ID"], partition_by=["SEASON"])
     touched = [
         (r["SEASON"], r[TEAM_BUCKET])
         for r in new_rows.select("SEASON", team_bucket(buckets).alias(TEAM_BUCKET)).distinct().collect()

@@ -47,7 +47,8 @@ class TableStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = p.getFileSystem(conf)
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        # Dynamic partition overwrite leaves no _SUCCESS marker, so any content counts.
+        return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
 
     # -- reads ------------------------------------------------------------
 
@@ -77,37 +78,35 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def append_new(self, name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append the rows whose key is not stored yet; returns the appended rows.
-
-        Re-running with the same input appends nothing.
-        """
-        if self.exists(name):
-            stored = self.spark.read.parquet(self.path(name)).select(*keys).distinct()
-            fresh = df.join(stored, list(keys), "left_anti")
-        else:
-            fresh = df
-        fresh = self._stable(fresh)
-        fresh.write.mode("append").parquet(self.path(name))
-        return fresh
-
-    def append_new_partitioned(
+    def append_new(
         self,
         name: str,
         df: DataFrame,
         keys: Sequence[str],
-        partition_by: Sequence[str],
-        schema: T.StructType | None = None,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] | None = None,
     ) -> DataFrame:
-        """As ``append_new`` for a table partitioned by ``partition_by``; returns the appended rows."""
+        """Append the rows whose key is not stored yet; returns the appended rows.
+
+        ``bucket_by`` stores the table under hash-bucket partitions of those
+        columns, the layout ``replace_keys`` rewrites in place. Re-running with
+        the same input appends nothing.
+        """
         if self.exists(name):
             stored = self.spark.read.parquet(self.path(name)).select(*keys).distinct()
             fresh = df.join(stored, list(keys), "left_anti")
         else:
             fresh = df
+        parts = list(partition_by)
+        if bucket_by:
+            fresh = fresh.withColumn(BUCKET, key_bucket(bucket_by, self.buckets))
+            parts.append(BUCKET)
         fresh = self._stable(fresh)
-        fresh.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
-        return fresh
+        writer = fresh.write.mode("append")
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(self.path(name))
+        return fresh.drop(BUCKET) if bucket_by else fresh
 
     def replace_keys(self, name: str, df: DataFrame, keys: Sequence[str], schema: T.StructType | None = None) -> None:
         """Delete every stored row of each incoming key, then insert the incoming rows.
@@ -116,6 +115,8 @@ class TableStore:
         """
         incoming = df.withColumn(BUCKET, key_bucket(keys, self.buckets))
         if not self.exists(name):
+            if schema is not None and incoming.isEmpty():
+                return
             incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(name))
             return
         incoming = self._stable(incoming)
