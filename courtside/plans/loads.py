@@ -35,6 +35,13 @@ from courtside.sources.readers import (
 
 PLAYER_BOX_COLUMNS = ["GAME_ID", "PLAYER_ID", "TEAM_ID", "PLAYER_NAME", "MIN", "PTS", "REB", "AST", "STL", "BLK", "TOV", "FG_PCT"]
 TEAM_BOX_COLUMNS = ["GAME_ID", "TEAM_ID", "TEAM_NAME", "PTS", "REB", "AST", "TOV", "FG_PCT"]
+PLAYER_BOX_SCHEMA = (
+    "GAME_ID string, PLAYER_ID bigint, TEAM_ID bigint, PLAYER_NAME string, MIN string, PTS bigint, "
+    "REB bigint, AST bigint, STL bigint, BLK bigint, TOV bigint, FG_PCT double"
+)
+TEAM_BOX_SCHEMA = (
+    "GAME_ID string, TEAM_ID bigint, TEAM_NAME string, PTS bigint, REB bigint, AST bigint, TOV bigint, FG_PCT double"
+)
 GAME_KEY = ["GAME_ID"]
 
 
@@ -75,7 +82,7 @@ def season_backfill(
     games = logs.select(F.col("GAME_ID").alias("game_id")).distinct()
     st.append_new("team_games", read_game_log(spark, root, seasons), GAME_KEY, bucket_by=GAME_KEY)
     _load_tabular(st, latest_tabular(spark, root).join(games, "game_id", "left_semi"))
-    return st.read("player_boxscores").select(*PLAYER_BOX_COLUMNS)
+    return st.read("player_boxscores", PLAYER_BOX_SCHEMA).select(*PLAYER_BOX_COLUMNS)
 
 
 def season_catchup(
@@ -95,7 +102,7 @@ def season_catchup(
     )
     _load_tabular(st, latest_tabular(spark, root).join(games, "game_id", "left_semi"))
     scope = games.withColumnRenamed("game_id", "GAME_ID")
-    return st.read("team_boxscores").join(scope, "GAME_ID", "left_semi").select(*TEAM_BOX_COLUMNS)
+    return st.read("team_boxscores", TEAM_BOX_SCHEMA).join(scope, "GAME_ID", "left_semi").select(*TEAM_BOX_COLUMNS)
 
 
 def wide_player_lines(trad_latest: DataFrame, adv_latest: DataFrame) -> DataFrame:

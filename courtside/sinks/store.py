@@ -47,8 +47,15 @@ class TableStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = p.getFileSystem(conf)
-        # Dynamic partition overwrite leaves no _SUCCESS marker, so any content counts.
-        return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
+        if not fs.exists(p):
+            return False
+        # A table exists once it holds a data file; an empty write leaves only markers.
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return True
+        return False
 
     # -- reads ------------------------------------------------------------
 
@@ -108,24 +115,38 @@ class TableStore:
         writer.parquet(self.path(name))
         return fresh.drop(BUCKET) if bucket_by else fresh
 
-    def replace_keys(self, name: str, df: DataFrame, keys: Sequence[str], schema: T.StructType | None = None) -> None:
+    def replace_keys(
+        self,
+        name: str,
+        df: DataFrame,
+        keys: Sequence[str],
+        schema: T.StructType | None = None,
+        key_set: DataFrame | None = None,
+    ) -> None:
         """Delete every stored row of each incoming key, then insert the incoming rows.
 
-        Only the hash-bucket partitions holding incoming keys are rewritten.
+        ``key_set`` (key columns only) widens the deletion to keys that have no
+        incoming row, so a key whose new version has no rows disappears. Only
+        the hash-bucket partitions holding affected keys are rewritten.
         """
         incoming = df.withColumn(BUCKET, key_bucket(keys, self.buckets))
+        doomed = incoming.select(*keys)
+        if key_set is not None:
+            doomed = doomed.unionByName(key_set.select(*keys))
+        doomed = doomed.distinct().withColumn(BUCKET, key_bucket(keys, self.buckets))
         if not self.exists(name):
             if schema is not None and incoming.isEmpty():
                 return
             incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(name))
             return
         incoming = self._stable(incoming)
+        doomed = self._stable(doomed)
         # Affected buckets: at most ``self.buckets`` small integers.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        touched = [r[0] for r in doomed.select(BUCKET).distinct().collect()]
         if not touched:
             return
         stored = self.spark.read.parquet(self.path(name)).where(F.col(BUCKET).isin(touched))
-        kept = stored.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
+        kept = stored.join(doomed.select(*keys), list(keys), "left_anti")
         merged = self._stable(kept.unionByName(incoming.select(*kept.columns)))
         (
             merged.write.mode("overwrite")

@@ -320,7 +320,8 @@ def scoreboard_entries(polls: DataFrame) -> DataFrame:
     return exploded.select(
         "league_id",
         "game_date",
-        "fetched_at",
+        # Landed fetch times carry no zone; they are read as session-time timestamps.
+        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
         F.col("POS").cast("int").alias("POS"),
         F.col("g.gameId").alias("GAME_ID"),
         F.col("g.gameStatus").alias("GAME_STATUS"),
