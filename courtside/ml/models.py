@@ -8,7 +8,9 @@ rate 0.04 with 0.8 row and feature subsampling and log loss.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -52,10 +54,28 @@ def classifier(features: Sequence[str], params: TreeParams, label: str = "WIN")
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"), gbt])
 
 
+# Training rows per partition of the cached training frame. Every boosting
+# round runs a few Spark jobs over all partitions, so a small frame split into
+# many partitions pays task overhead hundreds of times; a large one still
+# spreads over the cluster.
+ROWS_PER_PARTITION = 200_000
+
+
+def training_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` cached in about ceil(rows / rows_per_partition) partitions."""
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = staged.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    out = staged.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    staged.unpersist()
+    return out
+
+
 def fit(train: DataFrame, features: Sequence[str], params: TreeParams, label: str = "WIN") -> PipelineModel:
     """Fit the classifier on a cached copy of ``train``."""
     checkpoint_root(train.sparkSession)
-    data = train.select(*features, F.col(label).cast("double").alias(label)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = training_frame(train.select(*features, F.col(label).cast("double").alias(label)))
     try:
         return classifier(features, params, label).fit(data)
     finally:
@@ -133,17 +153,21 @@ def fit_calibrated(
     """Per fold: boosted trees on the other folds, an isotonic map from their score to the label on this one."""
     checkpoint_root(train.sparkSession)
     data = class_folds(train, folds, label).select(*features, F.col(label).cast("double").alias(label), "fold")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    models, calibrators = [], []
+    data = training_frame(data)
+
+    def fit_fold(k: int):
+        model = classifier(features, params, label).fit(data.where(F.col("fold") != k))
+        held = model.transform(data.where(F.col("fold") == k)).select(
+            vector_to_array(F.col("probability"))[1].alias("_score"), label
+        )
+        iso = IsotonicRegression(isotonic=True, featuresCol="_score", labelCol=label).fit(held)
+        return model, iso
+
+    # The folds are independent: their boosting jobs run side by side, so the
+    # cluster stays busy between the small per-round jobs of each fit.
     try:
-        for k in range(folds):
-            model = classifier(features, params, label).fit(data.where(F.col("fold") != k))
-            held = model.transform(data.where(F.col("fold") == k)).select(
-                vector_to_array(F.col("probability"))[1].alias("_score"), label
-            )
-            iso = IsotonicRegression(isotonic=True, featuresCol="_score", labelCol=label).fit(held)
-            models.append(model)
-            calibrators.append(iso)
+        with ThreadPoolExecutor(max_workers=folds) as pool:
+            fitted = list(pool.map(fit_fold, range(folds)))
     finally:
         data.unpersist()
-    return CalibratedModel(models, calibrators, list(features))
+    return CalibratedModel([m for m, _ in fitted], [c for _, c in fitted], list(features))
