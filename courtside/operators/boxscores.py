@@ -168,3 +168,48 @@ __all__ = [
     "team_stats",
     "team_stats_from_games",
 ]
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, stating what team_stats
+# and the paired rows hold; tests compare the Spark jobs with it.
+SEASON_OF_DATE_SQL = (
+    "(CASE WHEN month({d}) >= 7 THEN year({d}) ELSE year({d}) - 1 END)::VARCHAR || '-' || "
+    "lpad((((CASE WHEN month({d}) >= 7 THEN year({d}) ELSE year({d}) - 1 END) + 1) % 100)::VARCHAR, 2, '0')"
+)
+
+TEAM_STATS_SQL = """
+WITH trad AS (
+  SELECT game_id, payload.boxScoreTraditional AS box FROM boxscore_traditional
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1
+), adv AS (
+  SELECT game_id, payload.boxScoreAdvanced AS box FROM boxscore_advanced
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1
+), ok AS (
+  SELECT t.game_id, t.box AS tb, a.box AS ab FROM trad t LEFT JOIN adv a USING (game_id)
+  WHERE t.box.homeTeam IS NOT NULL AND t.box.awayTeam IS NOT NULL
+    AND t.box.homeTeam.statistics IS NOT NULL AND t.box.awayTeam.statistics IS NOT NULL
+), sides AS (
+  SELECT game_id, 1 AS home, tb.gameDate AS gd, tb.homeTeam AS s, ab.homeTeam.statistics AS a FROM ok
+  UNION ALL
+  SELECT game_id, 0 AS home, tb.gameDate AS gd, tb.awayTeam AS s, ab.awayTeam.statistics AS a FROM ok
+), dated AS (
+  SELECT *, try_cast(substr(gd, 1, 10) AS DATE) AS d FROM sides
+)
+SELECT s.teamId AS TEAM_ID, CAST(home AS INTEGER) AS HOME, s.statistics.minutes AS minutes,
+  s.statistics.points AS points, s.statistics.reboundsTotal AS reboundsTotal, s.statistics.assists AS assists,
+  s.statistics.steals AS steals, s.statistics.blocks AS blocks, s.statistics.turnovers AS turnovers,
+  game_id AS GAME_ID, a.minutes AS minutes_adv, a.offensiveRating AS offensiveRating,
+  a.defensiveRating AS defensiveRating, a.netRating AS netRating,
+  a.trueShootingPercentage AS trueShootingPercentage,
+  a.effectiveFieldGoalPercentage AS effectiveFieldGoalPercentage, a.pace AS pace, a.possessions AS possessions,
+  a.assistToTurnover AS assistToTurnover, a.reboundPercentage AS reboundPercentage, a.PIE AS PIE,
+  d AS GAME_DATE, """ + SEASON_OF_DATE_SQL.format(d="d") + """ AS SEASON
+FROM dated
+"""
+
+PAIR_OPPONENTS_SQL = """
+WITH team_stats AS (""" + TEAM_STATS_SQL + """)
+SELECT t.GAME_ID, t.TEAM_ID, o.TEAM_ID AS TEAM_ID_OPP, t.HOME, t.GAME_DATE, t.points, o.points AS points_OPP,
+  CAST(CASE WHEN t.points > o.points THEN 1 ELSE 0 END AS INTEGER) AS WIN, t.points - o.points AS POINT_DIFF
+FROM team_stats t JOIN team_stats o ON t.GAME_ID = o.GAME_ID AND t.TEAM_ID <> o.TEAM_ID
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtside.functions import points_per_game, season_label, season_year
 from courtside.sources.landed import first_per_key, read_landed, result_set_rows
 from courtside.functions import plain_int
-from courtside.sources.readers import read_career_seasons
+from courtside.sources.readers import CAREER_SEASONS_SQL, read_career_seasons
 
 CAREER_SEASON_COLUMNS = [
     "PLAYER_ID", "SEASON_ID", "PLAYER_NAME", "TEAM_ID", "GP", "PTS", "REB", "AST", "YEAR", "SEASON_FORMAT",
@@ -90,3 +90,27 @@ def career_season_rows(spark: SparkSession, root: str) -> DataFrame:
     roster = current_roster(spark, root)
     seasons = valid_season_rows(read_career_seasons(spark, root))
     return seasons.join(roster, "PLAYER_ID").select(*CAREER_SEASON_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for career totals and season labels.
+SEASON_YEAR_LABEL_SQL = """
+WITH s AS (""" + CAREER_SEASONS_SQL + """),
+y AS (
+  SELECT DISTINCT SEASON_ID, CAST(nullif(regexp_extract(SEASON_ID, '([0-9]{4})', 1), '') AS INTEGER) AS YEAR
+  FROM s WHERE SEASON_ID IS NOT NULL
+)
+SELECT SEASON_ID, YEAR, YEAR::VARCHAR || '-' || lpad(((YEAR + 1) % 100)::VARCHAR, 2, '0') AS SEASON_FORMAT,
+  YEAR IS NOT NULL AS valid
+FROM y
+"""
+
+CAREER_TOTALS_SQL = """
+WITH s AS (""" + CAREER_SEASONS_SQL + """),
+t AS (
+  SELECT PLAYER_ID, coalesce(sum(GP), 0)::BIGINT AS GAMES_PLAYED, coalesce(sum(PTS), 0)::BIGINT AS PTS,
+    coalesce(sum(REB), 0)::BIGINT AS REB, coalesce(sum(AST), 0)::BIGINT AS AST
+  FROM s WHERE regexp_matches(SEASON_ID, '[0-9]{4}') GROUP BY PLAYER_ID
+)
+SELECT *, CASE WHEN GAMES_PLAYED <> 0 THEN round_even(PTS::DOUBLE / GAMES_PLAYED * 100, 0) / 100 END AS PTS_per_game
+FROM t
+"""

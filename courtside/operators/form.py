@@ -151,3 +151,79 @@ def scoring_team_games(latest: DataFrame) -> DataFrame:
 def matchup_form_features(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
     """Per team and game: trailing scoring versus the opponent's trailing points allowed, and record."""
     return matchup_form(scoring_team_games(latest_box(spark, root, "boxscore_traditional")), n)
+
+
+# Reference SQL (DuckDB dialect) for the trailing windows over team_stats.
+PLAIN_DECIMAL_SQL = r"regexp_full_match({x}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')"
+MINUTES_SQL = (
+    "CASE WHEN " + PLAIN_DECIMAL_SQL.format(x="{m}") + " THEN CAST({m} AS DOUBLE) "
+    "WHEN len(string_split({m}, ':')) = 2 AND "
+    + PLAIN_DECIMAL_SQL.format(x="string_split({m}, ':')[1]")
+    + " AND "
+    + PLAIN_DECIMAL_SQL.format(x="string_split({m}, ':')[2]")
+    + " THEN CAST(string_split({m}, ':')[1] AS DOUBLE) + CAST(string_split({m}, ':')[2] AS DOUBLE) / 60.0 "
+    "ELSE 0.0 END"
+)
+_INPUTS_SQL = (
+    "coalesce(points, 0) AS points, coalesce(reboundsTotal, 0) AS reboundsTotal, "
+    "coalesce(assists, 0) AS assists, " + MINUTES_SQL.format(m="minutes") + " AS minutes"
+)
+
+ROLLING_MEAN_STRICT_SQL = """
+WITH team_stats AS (""" + B.TEAM_STATS_SQL + """),
+w AS (
+  SELECT GAME_ID, TEAM_ID, SEASON,
+    count(points) OVER f AS cp, avg(points) OVER f AS ap,
+    count(reboundsTotal) OVER f AS cr, avg(reboundsTotal) OVER f AS ar,
+    count(assists) OVER f AS ca, avg(assists) OVER f AS aa
+  FROM team_stats
+  WINDOW f AS (PARTITION BY SEASON, TEAM_ID ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+)
+SELECT GAME_ID, TEAM_ID, SEASON,
+  CASE WHEN cp = 5 THEN ap ELSE 0.0 END AS points_rolling,
+  CASE WHEN cr = 5 THEN ar ELSE 0.0 END AS reboundsTotal_rolling,
+  CASE WHEN ca = 5 THEN aa ELSE 0.0 END AS assists_rolling
+FROM w
+"""
+
+ROLLING_MEAN_SQL = """
+WITH team_stats AS (""" + B.TEAM_STATS_SQL + """),
+x AS (SELECT GAME_ID, TEAM_ID, GAME_DATE, """ + _INPUTS_SQL + """ FROM team_stats)
+SELECT GAME_ID, TEAM_ID, avg(points) OVER f AS points_mean, avg(reboundsTotal) OVER f AS reboundsTotal_mean,
+  avg(assists) OVER f AS assists_mean, avg(minutes) OVER f AS minutes_mean
+FROM x
+WINDOW f AS (PARTITION BY TEAM_ID ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING)
+"""
+
+ROLLING_STD_SQL = """
+WITH team_stats AS (""" + B.TEAM_STATS_SQL + """),
+x AS (SELECT GAME_ID, TEAM_ID, GAME_DATE, """ + _INPUTS_SQL + """ FROM team_stats)
+SELECT GAME_ID, TEAM_ID, coalesce(stddev_samp(points) OVER f, 0.0) AS points_std,
+  coalesce(stddev_samp(reboundsTotal) OVER f, 0.0) AS reboundsTotal_std,
+  coalesce(stddev_samp(assists) OVER f, 0.0) AS assists_std, coalesce(stddev_samp(minutes) OVER f, 0.0) AS minutes_std
+FROM x
+WINDOW f AS (PARTITION BY TEAM_ID ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING)
+"""
+
+ROLLING_MEAN_ALLOWED_SQL = """
+WITH team_stats AS (""" + B.TEAM_STATS_SQL + """),
+x AS (
+  SELECT t.GAME_ID, t.TEAM_ID, o.TEAM_ID AS TEAM_ID_OPP, t.GAME_DATE,
+    coalesce(t.points, 0) AS points, coalesce(t.reboundsTotal, 0) AS reboundsTotal,
+    coalesce(t.assists, 0) AS assists, """ + MINUTES_SQL.format(m="t.minutes") + """ AS minutes
+  FROM team_stats t JOIN team_stats o ON t.GAME_ID = o.GAME_ID AND t.TEAM_ID <> o.TEAM_ID
+)
+SELECT GAME_ID, TEAM_ID, TEAM_ID_OPP, avg(points) OVER f AS points_allowed,
+  avg(reboundsTotal) OVER f AS reboundsTotal_allowed, avg(assists) OVER f AS assists_allowed,
+  avg(minutes) OVER f AS minutes_allowed
+FROM x
+WINDOW f AS (PARTITION BY TEAM_ID_OPP ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING)
+"""
+
+ROLLING_RECORD_SQL = """
+WITH p AS (""" + B.PAIR_OPPONENTS_SQL + """)
+SELECT GAME_ID, TEAM_ID, coalesce(sum(WIN) OVER f, 0)::BIGINT AS win_streak,
+  coalesce(sum(1 - WIN) OVER f, 0)::BIGINT AS loss_streak
+FROM p
+WINDOW f AS (PARTITION BY TEAM_ID ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING)
+"""

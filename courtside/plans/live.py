@@ -141,3 +141,16 @@ def replace_game_rows(spark: SparkSession, root: str, store: TableStore | str |
     )
     st.replace_keys("final_player_lines", stamped.select(*PLAYER_BOX_COLUMNS[:-1], "_fetched_at"), GAME_KEY)
     return st.read("final_player_lines").select(*PLAYER_BOX_COLUMNS[:-1])
+
+
+# Reference SQL (DuckDB dialect): one result row per game of its latest final box score.
+GAME_RESULTS_SQL = """
+WITH latest AS (
+  SELECT game_id, payload.boxScoreTraditional AS box FROM boxscore_final
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1
+)
+SELECT game_id AS GAME_ID, 'Final' AS GAME_STATUS_TEXT, box.teamStats[1].teamId AS HOME_TEAM_ID,
+  box.teamStats[2].teamId AS VISITOR_TEAM_ID, box.teamStats[1].points AS HOME_TEAM_SCORE,
+  box.teamStats[2].points AS VISITOR_TEAM_SCORE
+FROM latest WHERE len(box.teamStats) = 2
+"""

@@ -416,3 +416,154 @@ def read_player_info(spark: SparkSession, root: str) -> DataFrame:
         plain_int("TO_YEAR", "int").alias("TO_YEAR"),
         "DRAFT_YEAR",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the landed tables, stating what the
+# readers return; tests compare the Spark readers with it.
+
+PLAIN_INT_SQL = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN try_cast({c} AS BIGINT) END"
+PLAIN_DECIMAL_SQL = r"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN try_cast({c} AS DOUBLE) END"
+
+
+def _cell(header: str) -> str:
+    return f"row[list_position(rs.headers, '{header}')]"
+
+
+def _result_rows_sql(table: str, keep: str, set_name: str, latest_key: str | None) -> str:
+    """Rows of one named result set with set and row positions (1-based)."""
+    source = table
+    if latest_key:
+        source = (
+            f"(SELECT * FROM {table} QUALIFY row_number() OVER "
+            f"(PARTITION BY {latest_key} ORDER BY fetched_at DESC) = 1)"
+        )
+    return f"""
+  SELECT {keep}, set_pos, rs, unnest(rs.rowSet) AS row, generate_subscripts(rs.rowSet, 1) AS row_pos
+  FROM (SELECT {keep}, unnest(payload.resultSets) AS rs, generate_subscripts(payload.resultSets, 1) AS set_pos
+        FROM {source})
+  WHERE rs.name = '{set_name}'"""
+
+
+GAME_LOG_SQL = """
+WITH r AS (""" + _result_rows_sql(
+    "(SELECT *, team_id AS req FROM gamelog_responses)", "league_id, season, req, fetched_at", "LeagueGameFinderResults", None
+) + """
+), c AS (
+  SELECT req, league_id, season, fetched_at, set_pos, row_pos,
+    """ + _cell("GAME_ID") + """ AS GAME_ID,
+    try_cast(substr(""" + _cell("GAME_DATE") + """, 1, 10) AS DATE) AS GAME_DATE,
+    """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID,
+    """ + _cell("TEAM_NAME") + """ AS TEAM_NAME, """ + _cell("MATCHUP") + """ AS MATCHUP,
+    """ + _cell("WL") + """ AS WL, """ + PLAIN_INT_SQL.format(c=_cell("PTS")) + """ AS PTS,
+    """ + _cell("SEASON_ID") + """ AS SEASON_ID
+  FROM r
+)
+SELECT GAME_ID, GAME_DATE, TEAM_ID, TEAM_NAME, MATCHUP, WL, PTS, SEASON_ID FROM c
+QUALIFY row_number() OVER (PARTITION BY GAME_ID, TEAM_ID
+  ORDER BY fetched_at DESC, req ASC NULLS FIRST, league_id, season, set_pos, row_pos) = 1
+"""
+
+DISTINCT_GAMES_SQL = """
+WITH r AS (""" + _result_rows_sql("gamelog_responses", "league_id", "LeagueGameFinderResults", None) + """)
+SELECT DISTINCT """ + _cell("GAME_ID") + """ AS GAME_ID,
+  try_cast(substr(""" + _cell("GAME_DATE") + """, 1, 10) AS DATE) AS GAME_DATE
+FROM r WHERE """ + _cell("WL") + """ IS NOT NULL
+"""
+
+_TABULAR_INTS = ["REB", "AST", "STL", "BLK"]
+
+TABULAR_PLAYERS_SQL = """
+WITH r AS (""" + _result_rows_sql("boxscore_tabular", "game_id", "PlayerStats", "game_id") + """)
+SELECT game_id AS GAME_ID, """ + PLAIN_INT_SQL.format(c=_cell("PLAYER_ID")) + """ AS PLAYER_ID,
+  """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID, """ + _cell("PLAYER_NAME") + """ AS PLAYER_NAME,
+  """ + _cell("START_POSITION") + """ AS START_POSITION, """ + _cell("MIN") + """ AS MIN,
+  """ + PLAIN_DECIMAL_SQL.format(c=_cell("FG_PCT")) + """ AS FG_PCT,
+  """ + ", ".join(PLAIN_INT_SQL.format(c=_cell(h)) + f" AS {h}" for h in _TABULAR_INTS) + """,
+  """ + PLAIN_INT_SQL.format(c=_cell("TO")) + """ AS TOV, """ + PLAIN_INT_SQL.format(c=_cell("PTS")) + """ AS PTS
+FROM r
+QUALIFY row_number() OVER (PARTITION BY game_id, PLAYER_ID ORDER BY set_pos, row_pos) = 1
+"""
+
+TABULAR_TEAMS_SQL = """
+WITH r AS (""" + _result_rows_sql("boxscore_tabular", "game_id", "TeamStats", "game_id") + """)
+SELECT game_id AS GAME_ID, """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID,
+  """ + _cell("TEAM_NAME") + """ AS TEAM_NAME, """ + _cell("MIN") + """ AS MIN,
+  """ + PLAIN_DECIMAL_SQL.format(c=_cell("FG_PCT")) + """ AS FG_PCT,
+  """ + ", ".join(PLAIN_INT_SQL.format(c=_cell(h)) + f" AS {h}" for h in _TABULAR_INTS) + """,
+  """ + PLAIN_INT_SQL.format(c=_cell("TURNOVERS")) + """ AS TOV, """ + PLAIN_INT_SQL.format(c=_cell("PTS")) + """ AS PTS
+FROM r
+QUALIFY row_number() OVER (PARTITION BY game_id, TEAM_ID ORDER BY set_pos, row_pos) = 1
+"""
+
+_LATEST_TRADITIONAL_SQL = """
+  SELECT game_id, payload.boxScoreTraditional AS box FROM boxscore_traditional
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1"""
+
+_TRAD_STATS = ["minutes", "points", "reboundsTotal", "assists", "steals", "blocks", "turnovers"]
+
+TRADITIONAL_SIDES_SQL = """
+WITH latest AS (""" + _LATEST_TRADITIONAL_SQL + """),
+sides AS (
+  SELECT game_id, 1 AS home, box.homeTeam AS s FROM latest WHERE box.homeTeam IS NOT NULL
+  UNION ALL
+  SELECT game_id, 0 AS home, box.awayTeam AS s FROM latest WHERE box.awayTeam IS NOT NULL
+)
+SELECT game_id AS GAME_ID, s.teamId AS TEAM_ID, CAST(home AS INTEGER) AS HOME, s.teamName AS TEAM_NAME,
+  """ + ", ".join(f"s.statistics.{f} AS {f}" for f in _TRAD_STATS) + """
+FROM sides
+"""
+
+PLAYER_LINES_SQL = """
+WITH latest AS (""" + _LATEST_TRADITIONAL_SQL + """),
+sides AS (
+  SELECT game_id, 1 AS home, box.homeTeam AS s FROM latest WHERE box.homeTeam IS NOT NULL
+  UNION ALL
+  SELECT game_id, 0 AS home, box.awayTeam AS s FROM latest WHERE box.awayTeam IS NOT NULL
+),
+p AS (
+  SELECT game_id, home, s.teamId AS team_id, unnest(s.players) AS p, generate_subscripts(s.players, 1) AS ppos
+  FROM sides
+)
+SELECT game_id AS GAME_ID, team_id AS TEAM_ID, CAST(home AS INTEGER) AS HOME, p.personId AS PLAYER_ID,
+  p.firstName AS firstName, p.familyName AS familyName, p.position AS position,
+  """ + ", ".join(f"p.statistics.{f} AS {f}" for f in _TRAD_STATS) + """
+FROM p
+QUALIFY row_number() OVER (PARTITION BY game_id, p.personId ORDER BY home DESC, ppos) = 1
+"""
+
+FINAL_PLAYER_LINES_SQL = """
+WITH latest AS (
+  SELECT game_id, payload.boxScoreTraditional AS box FROM boxscore_final
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1
+), p AS (SELECT game_id, unnest(box.playerStats) AS p, generate_subscripts(box.playerStats, 1) AS pos FROM latest)
+SELECT game_id AS GAME_ID, CAST(pos - 1 AS INTEGER) AS POS, p.playerId AS PLAYER_ID, p.teamId AS TEAM_ID,
+  p.name AS PLAYER_NAME, p.minutes AS MIN, p.points AS PTS, p.reboundsTotal AS REB, p.assists AS AST,
+  p.steals AS STL, p.blocks AS BLK, p.turnovers AS TOV
+FROM p
+"""
+
+SCOREBOARD_ENTRIES_SQL = """
+WITH e AS (
+  SELECT league_id, game_date, fetched_at, unnest(payload.scoreboard.games) AS g,
+    generate_subscripts(payload.scoreboard.games, 1) AS pos
+  FROM scoreboard_polls
+)
+SELECT league_id, game_date, fetched_at, CAST(pos - 1 AS INTEGER) AS POS, g.gameId AS GAME_ID,
+  g.gameStatus AS GAME_STATUS, g.gameStatusText AS GAME_STATUS_TEXT,
+  g.homeTeam.teamId AS HOME_TEAM_ID, g.homeTeam.teamName AS HOME_TEAM_NAME, g.homeTeam.score AS HOME_TEAM_SCORE,
+  g.awayTeam.teamId AS VISITOR_TEAM_ID, g.awayTeam.teamName AS VISITOR_TEAM_NAME,
+  g.awayTeam.score AS VISITOR_TEAM_SCORE
+FROM e
+"""
+
+_CAREER_INTS = ["PLAYER_AGE", "GP", "GS", "MIN", "PTS", "REB", "AST"]
+
+CAREER_SEASONS_SQL = """
+WITH r AS (""" + _result_rows_sql("career_responses", "player_id", "SeasonTotalsRegularSeason", "player_id") + """)
+SELECT player_id AS PLAYER_ID, """ + _cell("SEASON_ID") + """ AS SEASON_ID, """ + _cell("LEAGUE_ID") + """ AS LEAGUE_ID,
+  """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID,
+  """ + _cell("TEAM_ABBREVIATION") + """ AS TEAM_ABBREVIATION,
+  """ + ", ".join(PLAIN_INT_SQL.format(c=_cell(h)) + f" AS {h}" for h in _CAREER_INTS) + """
+FROM r
+"""
