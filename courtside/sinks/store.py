@@ -167,4 +167,11 @@ class TableStore:
 
     def export_csv(self, name: str, df: DataFrame) -> None:
         """Write a CSV table with a header row."""
-        df.write.mode("overwrite").option("header", True).csv(self.path(name))
+        (
+            df.write.mode("overwrite")
+            .option("header", True)
+            # Keep names exactly as landed: the CSV writer trims white space by default.
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(self.path(name))
+        )
