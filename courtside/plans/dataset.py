@@ -30,7 +30,9 @@ from courtside.operators.dataset import (
 from courtside.operators.splits import game_split, time_split
 from courtside.session import fresh_workspace
 from courtside.sinks.store import TableStore
-from courtside.sources.readers import completed_games
+from courtside.operators.boxscores import SEASON_OF_DATE_SQL, TEAM_STATS_SQL
+from courtside.operators.form import MINUTES_SQL
+from courtside.sources.readers import COMPLETED_GAMES_SQL, completed_games
 
 AS_OF = "2026-03-06"
 DATASET_BUCKETS = 8
@@ -167,3 +169,116 @@ def eval_roc_auc(spark: SparkSession, root: str) -> DataFrame:
 def eval_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts of the points-difference baseline on the chronological test rows."""
     return confusion(baseline_test_rows(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for model_dataset, the basic matrix, the
+# splits and the stand-in evaluation; tests compare the jobs with it.
+
+
+def _model_dataset_sql(as_of: str = AS_OF, n: int = 5) -> str:
+    opp = [c for c in TEAM_STATS_SCHEMA.fieldNames() if c not in ("GAME_ID", "SEASON")]
+    final = []
+    for f in MODEL_DATASET_SCHEMA.fields:
+        numeric = f.dataType.typeName() in ("integer", "long", "double")
+        final.append(f"coalesce({f.name}, 0) AS {f.name}" if numeric else f.name)
+    rolled = ", ".join(
+        f"CASE WHEN count({x}) OVER r = {n} THEN avg({x}) OVER r ELSE 0.0 END AS {x}_rolling"
+        for x in ("points", "reboundsTotal", "assists")
+    )
+    return (
+        "WITH dates AS (" + COMPLETED_GAMES_SQL.format(as_of=as_of) + "),\n"
+        "ts0 AS (" + TEAM_STATS_SQL + "),\n"
+        "ts AS (SELECT ts0.* REPLACE (d.GAME_DATE AS GAME_DATE, "
+        + SEASON_OF_DATE_SQL.format(d="d.GAME_DATE")
+        + " AS SEASON) FROM ts0 JOIN dates d ON ts0.GAME_ID = d.GAME_ID),\n"
+        "p AS (SELECT t.*, " + ", ".join(f"o.{c} AS {c}_OPP" for c in opp)
+        + " FROM ts t JOIN ts o ON t.GAME_ID = o.GAME_ID AND t.TEAM_ID <> o.TEAM_ID),\n"
+        "l AS (SELECT *, CAST(CASE WHEN points > points_OPP THEN 1 ELSE 0 END AS INTEGER) AS WIN, "
+        "points - points_OPP AS POINT_DIFF FROM p),\n"
+        "w AS (SELECT *, " + rolled + " FROM l WINDOW r AS (PARTITION BY SEASON, TEAM_ID ORDER BY GAME_DATE, GAME_ID "
+        f"ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING))\n"
+        "SELECT " + ", ".join(final) + " FROM w"
+    )
+
+
+MODEL_DATASET_SQL = _model_dataset_sql()
+
+
+def _features_basic_sql(n: int = 25) -> str:
+    stats = ["points", "reboundsTotal", "assists", "minutes"]
+    inputs = ", ".join(
+        (MINUTES_SQL.format(m="minutes") if x == "minutes" else f"coalesce(CAST({x} AS DOUBLE), 0.0)") + f" AS in_{x}"
+        for x in stats
+    )
+    feats = []
+    for x in stats:
+        feats.append(f"coalesce(avg(in_{x}) OVER t - avg(in_{x}) OVER o, 0.0) AS {x}_diff")
+        feats.append(
+            f"coalesce(coalesce(stddev_samp(in_{x}) OVER t, 0.0) - coalesce(stddev_samp(in_{x}) OVER o, 0.0), 0.0)"
+            f" AS {x}_std_diff"
+        )
+    frame = f"ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING"
+    return (
+        "WITH m AS (" + MODEL_DATASET_SQL + "),\n"
+        "x AS (SELECT *, " + inputs + " FROM m)\n"
+        "SELECT GAME_ID, TEAM_ID, " + ", ".join(feats) + ", CAST(coalesce(HOME, 0) AS INTEGER) AS is_home, "
+        "CAST(coalesce(sum(WIN) OVER t, 0) AS DOUBLE) AS win_streak, "
+        "CAST(coalesce(sum(1 - WIN) OVER t, 0) AS DOUBLE) AS loss_streak, CAST(WIN AS INTEGER) AS WIN, GAME_DATE\n"
+        f"FROM x WINDOW t AS (PARTITION BY TEAM_ID {frame}), o AS (PARTITION BY TEAM_ID_OPP {frame})"
+    )
+
+
+FEATURES_BASIC_SQL = (
+    "SELECT * EXCLUDE (GAME_DATE) FROM (" + _features_basic_sql() + ")"
+)
+
+TIME_SPLIT_SQL = """
+WITH m AS (""" + MODEL_DATASET_SQL + """),
+r AS (SELECT GAME_ID, TEAM_ID, row_number() OVER (ORDER BY GAME_DATE, GAME_ID, TEAM_ID) AS row_number,
+  count(*) OVER () AS n FROM m)
+SELECT GAME_ID, TEAM_ID, CAST(row_number AS BIGINT) AS row_number,
+  CASE WHEN row_number <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
+FROM r
+"""
+
+GAME_SPLIT_SQL = """
+WITH m AS (""" + MODEL_DATASET_SQL + """),
+g AS (SELECT GAME_ID, row_number() OVER (ORDER BY GAME_DATE, GAME_ID) AS k, count(*) OVER () AS n
+  FROM (SELECT DISTINCT GAME_ID, GAME_DATE FROM m))
+SELECT m.GAME_ID, m.TEAM_ID, CASE WHEN k <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
+FROM m JOIN g USING (GAME_ID)
+"""
+
+_BASELINE_TEST_SQL = """
+WITH f AS (""" + _features_basic_sql() + """),
+r AS (SELECT *, row_number() OVER (ORDER BY GAME_DATE, GAME_ID, TEAM_ID) AS rn, count(*) OVER () AS n FROM f)
+SELECT WIN AS label, points_diff AS s, CASE WHEN points_diff > 0 THEN 1 ELSE 0 END AS pred
+FROM r WHERE rn > floor(0.8 * n)
+"""
+
+EVAL_ACCURACY_SQL = """
+WITH t AS (""" + _BASELINE_TEST_SQL + """)
+SELECT count(*)::BIGINT AS n_test, count(*) FILTER (WHERE label = pred)::BIGINT AS n_correct,
+  CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE label = pred))::DOUBLE / count(*) END AS accuracy
+FROM t
+"""
+
+EVAL_CONFUSION_SQL = """
+WITH t AS (""" + _BASELINE_TEST_SQL + """)
+SELECT count(*) FILTER (WHERE label = 0 AND pred = 0)::BIGINT AS tn,
+  count(*) FILTER (WHERE label = 0 AND pred = 1)::BIGINT AS fp,
+  count(*) FILTER (WHERE label = 1 AND pred = 0)::BIGINT AS fn,
+  count(*) FILTER (WHERE label = 1 AND pred = 1)::BIGINT AS tp
+FROM t
+"""
+
+EVAL_ROC_AUC_SQL = """
+WITH t AS (""" + _BASELINE_TEST_SQL + """),
+pos AS (SELECT s FROM t WHERE label = 1), neg AS (SELECT s FROM t WHERE label = 0),
+c AS (SELECT (SELECT count(*) FROM pos) AS n_pos, (SELECT count(*) FROM neg) AS n_neg),
+w AS (SELECT sum(CASE WHEN p.s > q.s THEN 1.0 WHEN p.s = q.s THEN 0.5 ELSE 0.0 END) AS wins FROM pos p, neg q)
+SELECT n_pos::BIGINT AS n_pos, n_neg::BIGINT AS n_neg,
+  CASE WHEN n_pos > 0 AND n_neg > 0 THEN wins / (n_pos * n_neg) END AS roc_auc
+FROM c, w
+"""

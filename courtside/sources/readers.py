@@ -445,23 +445,35 @@ def _result_rows_sql(table: str, keep: str, set_name: str, latest_key: str | Non
   WHERE rs.name = '{set_name}'"""
 
 
-GAME_LOG_SQL = """
+GAME_LOG_ROWS_SQL = """
 WITH r AS (""" + _result_rows_sql(
     "(SELECT *, team_id AS req FROM gamelog_responses)", "league_id, season, req, fetched_at", "LeagueGameFinderResults", None
 ) + """
-), c AS (
-  SELECT req, league_id, season, fetched_at, set_pos, row_pos,
-    """ + _cell("GAME_ID") + """ AS GAME_ID,
-    try_cast(substr(""" + _cell("GAME_DATE") + """, 1, 10) AS DATE) AS GAME_DATE,
-    """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID,
-    """ + _cell("TEAM_NAME") + """ AS TEAM_NAME, """ + _cell("MATCHUP") + """ AS MATCHUP,
-    """ + _cell("WL") + """ AS WL, """ + PLAIN_INT_SQL.format(c=_cell("PTS")) + """ AS PTS,
-    """ + _cell("SEASON_ID") + """ AS SEASON_ID
-  FROM r
 )
+SELECT req, league_id, season, fetched_at, set_pos, row_pos,
+  """ + _cell("GAME_ID") + """ AS GAME_ID,
+  try_cast(substr(""" + _cell("GAME_DATE") + """, 1, 10) AS DATE) AS GAME_DATE,
+  """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID,
+  """ + _cell("TEAM_NAME") + """ AS TEAM_NAME, """ + _cell("MATCHUP") + """ AS MATCHUP,
+  """ + _cell("WL") + """ AS WL, """ + PLAIN_INT_SQL.format(c=_cell("PTS")) + """ AS PTS,
+  """ + _cell("SEASON_ID") + """ AS SEASON_ID
+FROM r
+"""
+
+# Latest listing first; a league-wide response wins a tie; then payload order.
+LATEST_LISTING_SQL = "fetched_at DESC, req ASC NULLS FIRST, league_id, season, set_pos, row_pos"
+
+GAME_LOG_SQL = """
+WITH c AS (""" + GAME_LOG_ROWS_SQL + """)
 SELECT GAME_ID, GAME_DATE, TEAM_ID, TEAM_NAME, MATCHUP, WL, PTS, SEASON_ID FROM c
-QUALIFY row_number() OVER (PARTITION BY GAME_ID, TEAM_ID
-  ORDER BY fetched_at DESC, req ASC NULLS FIRST, league_id, season, set_pos, row_pos) = 1
+QUALIFY row_number() OVER (PARTITION BY GAME_ID, TEAM_ID ORDER BY """ + LATEST_LISTING_SQL + """) = 1
+"""
+
+COMPLETED_GAMES_SQL = """
+WITH c AS (""" + GAME_LOG_ROWS_SQL + """)
+SELECT GAME_ID, GAME_DATE, SEASON_ID FROM c
+WHERE WL IS NOT NULL AND GAME_DATE <= DATE '{as_of}'
+QUALIFY row_number() OVER (PARTITION BY GAME_ID ORDER BY """ + LATEST_LISTING_SQL + """) = 1
 """
 
 DISTINCT_GAMES_SQL = """

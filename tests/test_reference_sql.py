@@ -8,7 +8,7 @@ import pytest
 
 from conftest import rows_of
 from courtside.operators import boxscores, careers, cleaning, form
-from courtside.plans import live
+from courtside.plans import dataset, live
 from courtside.sources import readers
 
 CASES = {
@@ -32,6 +32,13 @@ CASES = {
     "season_year_label": (careers.season_year_label, careers.SEASON_YEAR_LABEL_SQL),
     "career_totals": (careers.career_totals, careers.CAREER_TOTALS_SQL),
     "game_results": (live.game_results, live.GAME_RESULTS_SQL),
+    "model_dataset": (dataset.model_dataset, dataset.MODEL_DATASET_SQL),
+    "features_basic": (dataset.features_basic_query, dataset.FEATURES_BASIC_SQL),
+    "time_split": (dataset.time_split_query, dataset.TIME_SPLIT_SQL),
+    "game_split": (dataset.game_split_query, dataset.GAME_SPLIT_SQL),
+    "eval_accuracy": (dataset.eval_accuracy, dataset.EVAL_ACCURACY_SQL),
+    "eval_confusion": (dataset.eval_confusion, dataset.EVAL_CONFUSION_SQL),
+    "eval_roc_auc": (dataset.eval_roc_auc, dataset.EVAL_ROC_AUC_SQL),
 }
 
 
