@@ -38,11 +38,18 @@ def game_frame(trad_latest: DataFrame, adv_latest: DataFrame | None) -> DataFram
     Columns: GAME_ID, gameDate, home, away (traditional sides), adv_home, adv_away
     (advanced statistics structs, null when absent).
     """
+    # Only each side's team id and statistics are kept: a missing side has null
+    # statistics, and the unread players arrays (most of a payload's bytes) are
+    # pruned from the scan and never cross the shuffle.
     games = trad_latest.select(
         F.col("game_id").alias("GAME_ID"),
         F.col("box.gameDate").alias("gameDate"),
-        F.col("box.homeTeam").alias("home"),
-        F.col("box.awayTeam").alias("away"),
+        *[
+            F.struct(
+                F.col(f"box.{side}.teamId").alias("teamId"), F.col(f"box.{side}.statistics").alias("statistics")
+            ).alias(name)
+            for side, name in (("homeTeam", "home"), ("awayTeam", "away"))
+        ],
     )
     if adv_latest is None:
         return games.withColumns({"adv_home": F.lit(None).cast(ADV), "adv_away": F.lit(None).cast(ADV)})
@@ -55,13 +62,8 @@ def game_frame(trad_latest: DataFrame, adv_latest: DataFrame | None) -> DataFram
 
 
 def accepted(games: DataFrame) -> Column:
-    """Both sides and both sides' statistics are present."""
-    return (
-        F.col("home").isNotNull()
-        & F.col("away").isNotNull()
-        & F.col("home.statistics").isNotNull()
-        & F.col("away.statistics").isNotNull()
-    )
+    """Both sides and both sides' statistics are present (a missing side has null statistics)."""
+    return F.col("home.statistics").isNotNull() & F.col("away.statistics").isNotNull()
 
 
 def _side(side: str, adv: str, home: int) -> Column:

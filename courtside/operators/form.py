@@ -227,3 +227,28 @@ SELECT GAME_ID, TEAM_ID, coalesce(sum(WIN) OVER f, 0)::BIGINT AS win_streak,
 FROM p
 WINDOW f AS (PARTITION BY TEAM_ID ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING)
 """
+
+MATCHUP_FORM_SQL = """
+WITH latest AS (
+  SELECT game_id, payload.boxScoreTraditional AS box FROM boxscore_traditional
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1
+), g AS (
+  SELECT game_id, try_cast(substr(box.gameDate, 1, 10) AS DATE) AS d, box.homeTeam.teamId AS h, box.awayTeam.teamId AS a,
+    coalesce(box.homeTeam.statistics.points, 0) AS hp, coalesce(box.awayTeam.statistics.points, 0) AS ap
+  FROM latest WHERE box.homeTeam.statistics IS NOT NULL AND box.awayTeam.statistics IS NOT NULL
+), x AS (
+  SELECT game_id AS GAME_ID, h AS TEAM_ID, a AS TEAM_ID_OPP, d AS GAME_DATE, CAST(hp AS DOUBLE) AS points,
+    CASE WHEN hp > ap THEN 1 ELSE 0 END AS WIN FROM g
+  UNION ALL
+  SELECT game_id, a, h, d, CAST(ap AS DOUBLE), CASE WHEN ap > hp THEN 1 ELSE 0 END FROM g
+), f AS (
+  SELECT *, avg(points) OVER t AS points_mean, avg(points) OVER o AS points_allowed,
+    coalesce(sum(WIN) OVER t, 0)::BIGINT AS win_streak, coalesce(sum(1 - WIN) OVER t, 0)::BIGINT AS loss_streak
+  FROM x
+  WINDOW t AS (PARTITION BY TEAM_ID ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING),
+    o AS (PARTITION BY TEAM_ID_OPP ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING)
+)
+SELECT GAME_ID, TEAM_ID, TEAM_ID_OPP, GAME_DATE, CAST(WIN AS INTEGER) AS WIN, points_mean, points_allowed,
+  coalesce(points_mean - points_allowed, 0.0) AS points_diff, win_streak, loss_streak
+FROM f
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import confidence_label, pick_side
 from courtside.ml.features import matchup_columns
+from courtside.operators import boxscores as B
 from courtside.operators.boxscores import accepted, load_games, team_stats_from_games
 from courtside.schemas import ADVANCED_STATS
 from courtside.sources.landed import first_per_key, read_landed
@@ -199,3 +200,33 @@ def slate_pick_labels(spark: SparkSession, root: str, start: str = SLATE_START,
         "p", F.coalesce(F.col("p").cast("double"), F.lit(0.5))
     )
     return prediction_rows(with_p, slate_team_names(spark, root, slate))
+
+
+# Reference SQL (DuckDB dialect) for the latest games and what they give.
+_LATEST_GAMES_CTE = """
+ts AS (""" + B.TEAM_STATS_SQL + """),
+lg AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY TEAM_ID ORDER BY GAME_DATE DESC, GAME_ID DESC) AS rk
+    FROM ts WHERE GAME_DATE < DATE '""" + AS_OF + """'
+  ) WHERE rk <= 20
+)"""
+
+LATEST_GAMES_SQL = "WITH" + _LATEST_GAMES_CTE + """
+SELECT TEAM_ID, CAST(rk AS INTEGER) AS rank, GAME_ID, GAME_DATE FROM lg
+"""
+
+RECENT_RECORD_SQL = "WITH" + _LATEST_GAMES_CTE + """,
+p AS (""" + B.PAIR_OPPONENTS_SQL + """)
+SELECT lg.TEAM_ID, CAST(count(*) AS INTEGER) AS n_games, count(*) FILTER (WHERE p.WIN = 1)::BIGINT AS wins,
+  (count(*) - count(*) FILTER (WHERE p.WIN = 1))::BIGINT AS non_wins
+FROM lg LEFT JOIN p ON lg.GAME_ID = p.GAME_ID AND lg.TEAM_ID = p.TEAM_ID
+GROUP BY lg.TEAM_ID
+"""
+
+RECENT_FORM_SQL = "WITH" + _LATEST_GAMES_CTE + """
+SELECT TEAM_ID, CAST(count(*) AS INTEGER) AS n_games, """ + ", ".join(
+    f"avg({x}) AS {x}_recent" for x in ADVANCED_STATS
+) + """
+FROM lg GROUP BY TEAM_ID
+"""

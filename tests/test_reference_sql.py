@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from conftest import rows_of
-from courtside.operators import boxscores, careers, cleaning, form
+from courtside.operators import boxscores, careers, cleaning, form, recent, validation
 from courtside.plans import dataset, live
 from courtside.sources import readers
 
@@ -39,6 +39,14 @@ CASES = {
     "eval_accuracy": (dataset.eval_accuracy, dataset.EVAL_ACCURACY_SQL),
     "eval_confusion": (dataset.eval_confusion, dataset.EVAL_CONFUSION_SQL),
     "eval_roc_auc": (dataset.eval_roc_auc, dataset.EVAL_ROC_AUC_SQL),
+    "matchup_form": (form.matchup_form_features, form.MATCHUP_FORM_SQL),
+    "quarantine": (validation.quarantine_payloads, validation.QUARANTINE_SQL),
+    "tabular_check": (validation.tabular_payload_check, validation.TABULAR_CHECK_SQL),
+    "missing_box_scores": (validation.missing_box_scores, validation.MISSING_BOX_SCORES_SQL),
+    "load_audit": (validation.load_audit, validation.LOAD_AUDIT_SQL),
+    "latest_games": (recent.latest_games, recent.LATEST_GAMES_SQL),
+    "recent_record": (recent.recent_record, recent.RECENT_RECORD_SQL),
+    "recent_form": (recent.recent_form, recent.RECENT_FORM_SQL),
 }
 
 
