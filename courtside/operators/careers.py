@@ -114,3 +114,9 @@ t AS (
 SELECT *, CASE WHEN GAMES_PLAYED <> 0 THEN round_even(PTS::DOUBLE / GAMES_PLAYED * 100, 0) / 100 END AS PTS_per_game
 FROM t
 """
+
+DUPLICATE_KEY_SQL = """
+WITH s AS (""" + CAREER_SEASONS_SQL + """)
+SELECT PLAYER_ID, SEASON_ID, count(*)::BIGINT AS n_rows, count(DISTINCT TEAM_ID)::BIGINT AS n_teams
+FROM s GROUP BY PLAYER_ID, SEASON_ID HAVING count(*) >= 2
+"""

@@ -252,3 +252,19 @@ SELECT GAME_ID, TEAM_ID, TEAM_ID_OPP, GAME_DATE, CAST(WIN AS INTEGER) AS WIN, po
   coalesce(points_mean - points_allowed, 0.0) AS points_diff, win_streak, loss_streak
 FROM f
 """
+
+ROLLING_STD_ALLOWED_SQL = """
+WITH team_stats AS (""" + B.TEAM_STATS_SQL + """),
+x AS (
+  SELECT t.GAME_ID, t.TEAM_ID, o.TEAM_ID AS TEAM_ID_OPP, t.GAME_DATE,
+    coalesce(t.points, 0) AS points, coalesce(t.reboundsTotal, 0) AS reboundsTotal,
+    coalesce(t.assists, 0) AS assists, """ + MINUTES_SQL.format(m="t.minutes") + """ AS minutes
+  FROM team_stats t JOIN team_stats o ON t.GAME_ID = o.GAME_ID AND t.TEAM_ID <> o.TEAM_ID
+)
+SELECT GAME_ID, TEAM_ID, TEAM_ID_OPP, coalesce(stddev_samp(points) OVER f, 0.0) AS points_std_allowed,
+  coalesce(stddev_samp(reboundsTotal) OVER f, 0.0) AS reboundsTotal_std_allowed,
+  coalesce(stddev_samp(assists) OVER f, 0.0) AS assists_std_allowed,
+  coalesce(stddev_samp(minutes) OVER f, 0.0) AS minutes_std_allowed
+FROM x
+WINDOW f AS (PARTITION BY TEAM_ID_OPP ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING)
+"""

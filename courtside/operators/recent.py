@@ -230,3 +230,21 @@ SELECT TEAM_ID, CAST(count(*) AS INTEGER) AS n_games, """ + ", ".join(
 ) + """
 FROM lg GROUP BY TEAM_ID
 """
+
+NEXT_GAME_DAY_SQL = """
+WITH p AS (
+  SELECT league_id, game_date, fetched_at, payload FROM scoreboard_polls
+  WHERE game_date BETWEEN DATE '""" + SLATE_START + """' AND DATE '""" + SLATE_START + """' + 9
+    AND len(payload.scoreboard.games) > 0
+), d AS (SELECT league_id, min(game_date) AS day FROM p GROUP BY league_id),
+e AS (
+  SELECT p.league_id, p.game_date, p.fetched_at, unnest(p.payload.scoreboard.games) AS g,
+    generate_subscripts(p.payload.scoreboard.games, 1) AS pos
+  FROM p JOIN d ON p.league_id = d.league_id AND p.game_date = d.day
+), l AS (
+  SELECT league_id, game_date AS GAME_DATE, g.gameId AS GAME_ID, g.homeTeam.teamId AS HOME_TEAM_ID,
+    g.awayTeam.teamId AS AWAY_TEAM_ID
+  FROM e QUALIFY row_number() OVER (PARTITION BY league_id, g.gameId ORDER BY fetched_at DESC, pos) = 1
+)
+SELECT * FROM l WHERE HOME_TEAM_ID <> AWAY_TEAM_ID
+"""

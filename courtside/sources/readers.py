@@ -579,3 +579,66 @@ SELECT player_id AS PLAYER_ID, """ + _cell("SEASON_ID") + """ AS SEASON_ID, """
   """ + ", ".join(PLAIN_INT_SQL.format(c=_cell(h)) + f" AS {h}" for h in _CAREER_INTS) + """
 FROM r
 """
+
+_ADV_STATS = [
+    "minutes", "offensiveRating", "defensiveRating", "netRating", "trueShootingPercentage",
+    "effectiveFieldGoalPercentage", "pace", "possessions", "assistToTurnover", "reboundPercentage", "PIE",
+]
+
+ADVANCED_SIDES_SQL = """
+WITH latest AS (
+  SELECT game_id, payload.boxScoreAdvanced AS box FROM boxscore_advanced
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1
+), sides AS (
+  SELECT game_id, 1 AS home, box.homeTeam AS s FROM latest WHERE box.homeTeam IS NOT NULL
+  UNION ALL
+  SELECT game_id, 0 AS home, box.awayTeam AS s FROM latest WHERE box.awayTeam IS NOT NULL
+)
+SELECT game_id AS GAME_ID, s.teamId AS TEAM_ID, CAST(home AS INTEGER) AS HOME,
+  """ + ", ".join(f"s.statistics.{f} AS {f}" for f in _ADV_STATS) + """
+FROM sides
+"""
+
+SCHEDULE_TEAMS_SQL = """
+WITH e AS (
+  SELECT league_id, game_date, fetched_at, unnest(payload.scoreboard.games) AS g,
+    generate_subscripts(payload.scoreboard.games, 1) AS pos
+  FROM scoreboard_polls
+), s AS (
+  SELECT g.gameId AS GAME_ID, g.homeTeam.teamId AS TEAM_ID, game_date, 1 AS home, g.homeTeam.teamName AS TEAM_NAME,
+    fetched_at, league_id, pos FROM e
+  UNION ALL
+  SELECT g.gameId, g.awayTeam.teamId, game_date, 0, g.awayTeam.teamName, fetched_at, league_id, pos FROM e
+)
+SELECT GAME_ID, TEAM_ID, game_date AS GAME_DATE, CAST(home AS INTEGER) AS HOME, TEAM_NAME FROM s
+QUALIFY row_number() OVER (PARTITION BY GAME_ID, TEAM_ID ORDER BY fetched_at DESC, league_id, game_date, pos, home DESC) = 1
+"""
+
+_CURRENT_LISTS = "(SELECT * FROM player_index WHERE is_only_current_season = 1)"
+
+ACTIVE_PLAYERS_SQL = """
+WITH a AS (""" + _result_rows_sql(_CURRENT_LISTS, "league_id, season, fetched_at", "CommonAllPlayers", None) + """),
+b AS (""" + _result_rows_sql(_CURRENT_LISTS, "league_id, season, fetched_at", "players", None) + """),
+r AS (
+  SELECT league_id, season, fetched_at, set_pos, row_pos, """ + PLAIN_INT_SQL.format(c=_cell("PERSON_ID")) + """ AS PLAYER_ID,
+    """ + _cell("DISPLAY_FIRST_LAST") + """ AS PLAYER_NAME FROM a
+  UNION ALL
+  SELECT league_id, season, fetched_at, set_pos, row_pos, """ + PLAIN_INT_SQL.format(c=_cell("id")) + """,
+    """ + _cell("full_name") + """ FROM b
+)
+SELECT PLAYER_ID, PLAYER_NAME FROM r WHERE PLAYER_ID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY PLAYER_ID ORDER BY fetched_at DESC, league_id, season, set_pos, row_pos) = 1
+"""
+
+_PROFILE_TEXT = ["FIRST_NAME", "LAST_NAME", "DISPLAY_FIRST_LAST", "BIRTHDATE", "COUNTRY", "HEIGHT", "WEIGHT", "POSITION"]
+
+PLAYER_INFO_SQL = """
+WITH r AS (""" + _result_rows_sql("profile_responses", "player_id", "CommonPlayerInfo", "player_id") + """)
+SELECT player_id AS PLAYER_ID, """ + ", ".join(f"{_cell(h)} AS {h}" for h in _PROFILE_TEXT) + """,
+  """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID, """ + _cell("TEAM_NAME") + """ AS TEAM_NAME,
+  CAST(""" + PLAIN_INT_SQL.format(c=_cell("FROM_YEAR")) + """ AS INTEGER) AS FROM_YEAR,
+  CAST(""" + PLAIN_INT_SQL.format(c=_cell("TO_YEAR")) + """ AS INTEGER) AS TO_YEAR,
+  """ + _cell("DRAFT_YEAR") + """ AS DRAFT_YEAR
+FROM r
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY set_pos, row_pos) = 1
+"""

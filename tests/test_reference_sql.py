@@ -47,6 +47,13 @@ CASES = {
     "latest_games": (recent.latest_games, recent.LATEST_GAMES_SQL),
     "recent_record": (recent.recent_record, recent.RECENT_RECORD_SQL),
     "recent_form": (recent.recent_form, recent.RECENT_FORM_SQL),
+    "rolling_std_allowed": (form.rolling_std_allowed_query, form.ROLLING_STD_ALLOWED_SQL),
+    "advanced_sides": (readers.read_boxscore_advanced, readers.ADVANCED_SIDES_SQL),
+    "schedule_teams": (readers.read_schedule_teams, readers.SCHEDULE_TEAMS_SQL),
+    "active_players": (readers.read_active_players, readers.ACTIVE_PLAYERS_SQL),
+    "player_info": (readers.read_player_info, readers.PLAYER_INFO_SQL),
+    "duplicate_keys": (careers.duplicate_key_report, careers.DUPLICATE_KEY_SQL),
+    "next_game_day": (recent.next_game_day, recent.NEXT_GAME_DAY_SQL),
 }
 
 
