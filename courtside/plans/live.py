@@ -154,3 +154,38 @@ SELECT game_id AS GAME_ID, 'Final' AS GAME_STATUS_TEXT, box.teamStats[1].teamId
   box.teamStats[2].points AS VISITOR_TEAM_SCORE
 FROM latest WHERE len(box.teamStats) = 2
 """
+
+_NEWEST_POLL_ENTRIES_SQL = """
+  SELECT * FROM (
+    SELECT league_id, game_date, fetched_at, unnest(payload.scoreboard.games) AS g,
+      generate_subscripts(payload.scoreboard.games, 1) AS pos
+    FROM scoreboard_polls WHERE len(payload.scoreboard.games) > 0
+    QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY fetched_at DESC) = 1
+  ) QUALIFY row_number() OVER (PARTITION BY {keys}, g.gameId ORDER BY pos) = 1"""
+
+LIVE_SNAPSHOT_SQL = """
+WITH e AS (""" + _NEWEST_POLL_ENTRIES_SQL.format(keys="league_id") + """)
+SELECT g.gameId AS GAME_ID, game_date AS GAME_DATE, g.gameStatusText AS GAME_STATUS_TEXT,
+  g.homeTeam.teamId AS HOME_TEAM_ID, g.homeTeam.teamName AS HOME_TEAM_NAME,
+  g.awayTeam.teamId AS VISITOR_TEAM_ID, g.awayTeam.teamName AS VISITOR_TEAM_NAME,
+  coalesce(g.homeTeam.score, 0) AS HOME_TEAM_SCORE, coalesce(g.awayTeam.score, 0) AS VISITOR_TEAM_SCORE,
+  fetched_at AS LAST_UPDATED
+FROM e
+"""
+
+DAILY_FINALIZE_SQL = """
+WITH e AS (""" + _NEWEST_POLL_ENTRIES_SQL.format(keys="league_id, game_date") + """),
+finals AS (SELECT DISTINCT g.gameId AS GAME_ID FROM e WHERE contains(g.gameStatusText, 'Final')),
+r AS (""" + GAME_RESULTS_SQL + """)
+SELECT r.* FROM r JOIN finals ON r.GAME_ID = finals.GAME_ID
+"""
+
+REPLACE_GAME_ROWS_SQL = """
+WITH latest AS (
+  SELECT game_id, payload.boxScoreTraditional AS box FROM boxscore_final
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1
+), p AS (SELECT game_id, unnest(box.playerStats) AS p, generate_subscripts(box.playerStats, 1) AS pos FROM latest)
+SELECT game_id AS GAME_ID, p.playerId AS PLAYER_ID, p.teamId AS TEAM_ID, p.name AS PLAYER_NAME, p.minutes AS MIN,
+  p.points AS PTS, p.reboundsTotal AS REB, p.assists AS AST, p.steals AS STL, p.blocks AS BLK, p.turnovers AS TOV
+FROM p QUALIFY row_number() OVER (PARTITION BY game_id, p.playerId ORDER BY pos) = 1
+"""

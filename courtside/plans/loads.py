@@ -21,6 +21,13 @@ from courtside.schemas import TRADITIONAL_FIELDS
 from courtside.session import fresh_workspace
 from courtside.sinks.store import TableStore
 from courtside.sources.readers import (
+    CAREER_SEASONS_SQL,
+    GAME_LOG_ROWS_SQL,
+    PLAIN_INT_SQL,
+    TABULAR_PLAYERS_SQL,
+    TABULAR_TEAMS_SQL,
+    cell_sql,
+    result_rows_sql,
     game_log_rows,
     latest_box,
     latest_tabular,
@@ -217,3 +224,52 @@ def bio_export(spark: SparkSession, root: str, store: TableStore | str | None =
     st.export_csv("player_bios_csv", bios)
     return bios
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for what the loaders return.
+
+_ACCEPTED_TABULAR_SQL = """
+  SELECT game_id FROM (
+    SELECT game_id, list_filter(payload.resultSets, lambda s: s.name = 'PlayerStats') AS ps,
+      list_filter(payload.resultSets, lambda s: s.name = 'TeamStats') AS ts
+    FROM boxscore_tabular
+    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1
+  ) WHERE len(ps) > 0 AND len(ts) > 0 AND len(ts[1].rowSet) = 2"""
+
+SEASON_BACKFILL_SQL = """
+WITH games AS (SELECT DISTINCT GAME_ID FROM (""" + GAME_LOG_ROWS_SQL + """)),
+p AS (""" + TABULAR_PLAYERS_SQL + """)
+SELECT GAME_ID, PLAYER_ID, TEAM_ID, PLAYER_NAME, MIN, PTS, REB, AST, STL, BLK, TOV, FG_PCT FROM p
+WHERE GAME_ID IN (SELECT GAME_ID FROM games) AND GAME_ID IN (""" + _ACCEPTED_TABULAR_SQL + """)
+"""
+
+SEASON_CATCHUP_SQL = """
+WITH games AS (SELECT DISTINCT GAME_ID FROM (""" + GAME_LOG_ROWS_SQL + """) WHERE GAME_DATE >= DATE '2026-03-05'),
+t AS (""" + TABULAR_TEAMS_SQL + """)
+SELECT GAME_ID, TEAM_ID, TEAM_NAME, PTS, REB, AST, TOV, FG_PCT FROM t
+WHERE GAME_ID IN (SELECT GAME_ID FROM games) AND GAME_ID IN (""" + _ACCEPTED_TABULAR_SQL + """)
+"""
+
+CAREER_LOAD_SQL = """
+WITH a AS (""" + result_rows_sql(
+    "(SELECT * FROM player_index WHERE is_only_current_season = 1)",
+    "league_id, season, fetched_at",
+    "CommonAllPlayers",
+    None,
+) + """),
+roster AS (
+  SELECT * FROM (
+    SELECT league_id, season, fetched_at, set_pos, row_pos,
+      """ + PLAIN_INT_SQL.format(c=cell_sql("PERSON_ID")) + """ AS PLAYER_ID, """ + cell_sql("DISPLAY_FIRST_LAST") + """ AS PLAYER_NAME
+    FROM a
+  ) WHERE PLAYER_ID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY PLAYER_ID ORDER BY fetched_at DESC, league_id, season, set_pos, row_pos) = 1
+),
+s AS (""" + CAREER_SEASONS_SQL + """),
+y AS (SELECT *, CAST(nullif(regexp_extract(SEASON_ID, '([0-9]{4})', 1), '') AS INTEGER) AS YEAR FROM s)
+SELECT y.PLAYER_ID, SEASON_ID, roster.PLAYER_NAME, TEAM_ID, GP, PTS, REB, AST, YEAR,
+  YEAR::VARCHAR || '-' || lpad(((YEAR + 1) % 100)::VARCHAR, 2, '0') AS SEASON_FORMAT
+FROM y JOIN roster ON y.PLAYER_ID = roster.PLAYER_ID
+WHERE YEAR IS NOT NULL
+"""

@@ -426,11 +426,11 @@ PLAIN_INT_SQL = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN try_cast({
 PLAIN_DECIMAL_SQL = r"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN try_cast({c} AS DOUBLE) END"
 
 
-def _cell(header: str) -> str:
+def cell_sql(header: str) -> str:
     return f"row[list_position(rs.headers, '{header}')]"
 
 
-def _result_rows_sql(table: str, keep: str, set_name: str, latest_key: str | None) -> str:
+def result_rows_sql(table: str, keep: str, set_name: str, latest_key: str | None) -> str:
     """Rows of one named result set with set and row positions (1-based)."""
     source = table
     if latest_key:
@@ -446,17 +446,17 @@ def _result_rows_sql(table: str, keep: str, set_name: str, latest_key: str | Non
 
 
 GAME_LOG_ROWS_SQL = """
-WITH r AS (""" + _result_rows_sql(
+WITH r AS (""" + result_rows_sql(
     "(SELECT *, team_id AS req FROM gamelog_responses)", "league_id, season, req, fetched_at", "LeagueGameFinderResults", None
 ) + """
 )
 SELECT req, league_id, season, fetched_at, set_pos, row_pos,
-  """ + _cell("GAME_ID") + """ AS GAME_ID,
-  try_cast(substr(""" + _cell("GAME_DATE") + """, 1, 10) AS DATE) AS GAME_DATE,
-  """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID,
-  """ + _cell("TEAM_NAME") + """ AS TEAM_NAME, """ + _cell("MATCHUP") + """ AS MATCHUP,
-  """ + _cell("WL") + """ AS WL, """ + PLAIN_INT_SQL.format(c=_cell("PTS")) + """ AS PTS,
-  """ + _cell("SEASON_ID") + """ AS SEASON_ID
+  """ + cell_sql("GAME_ID") + """ AS GAME_ID,
+  try_cast(substr(""" + cell_sql("GAME_DATE") + """, 1, 10) AS DATE) AS GAME_DATE,
+  """ + PLAIN_INT_SQL.format(c=cell_sql("TEAM_ID")) + """ AS TEAM_ID,
+  """ + cell_sql("TEAM_NAME") + """ AS TEAM_NAME, """ + cell_sql("MATCHUP") + """ AS MATCHUP,
+  """ + cell_sql("WL") + """ AS WL, """ + PLAIN_INT_SQL.format(c=cell_sql("PTS")) + """ AS PTS,
+  """ + cell_sql("SEASON_ID") + """ AS SEASON_ID
 FROM r
 """
 
@@ -477,33 +477,33 @@ QUALIFY row_number() OVER (PARTITION BY GAME_ID ORDER BY """ + LATEST_LISTING_SQ
 """
 
 DISTINCT_GAMES_SQL = """
-WITH r AS (""" + _result_rows_sql("gamelog_responses", "league_id", "LeagueGameFinderResults", None) + """)
-SELECT DISTINCT """ + _cell("GAME_ID") + """ AS GAME_ID,
-  try_cast(substr(""" + _cell("GAME_DATE") + """, 1, 10) AS DATE) AS GAME_DATE
-FROM r WHERE """ + _cell("WL") + """ IS NOT NULL
+WITH r AS (""" + result_rows_sql("gamelog_responses", "league_id", "LeagueGameFinderResults", None) + """)
+SELECT DISTINCT """ + cell_sql("GAME_ID") + """ AS GAME_ID,
+  try_cast(substr(""" + cell_sql("GAME_DATE") + """, 1, 10) AS DATE) AS GAME_DATE
+FROM r WHERE """ + cell_sql("WL") + """ IS NOT NULL
 """
 
 _TABULAR_INTS = ["REB", "AST", "STL", "BLK"]
 
 TABULAR_PLAYERS_SQL = """
-WITH r AS (""" + _result_rows_sql("boxscore_tabular", "game_id", "PlayerStats", "game_id") + """)
-SELECT game_id AS GAME_ID, """ + PLAIN_INT_SQL.format(c=_cell("PLAYER_ID")) + """ AS PLAYER_ID,
-  """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID, """ + _cell("PLAYER_NAME") + """ AS PLAYER_NAME,
-  """ + _cell("START_POSITION") + """ AS START_POSITION, """ + _cell("MIN") + """ AS MIN,
-  """ + PLAIN_DECIMAL_SQL.format(c=_cell("FG_PCT")) + """ AS FG_PCT,
-  """ + ", ".join(PLAIN_INT_SQL.format(c=_cell(h)) + f" AS {h}" for h in _TABULAR_INTS) + """,
-  """ + PLAIN_INT_SQL.format(c=_cell("TO")) + """ AS TOV, """ + PLAIN_INT_SQL.format(c=_cell("PTS")) + """ AS PTS
+WITH r AS (""" + result_rows_sql("boxscore_tabular", "game_id", "PlayerStats", "game_id") + """)
+SELECT game_id AS GAME_ID, """ + PLAIN_INT_SQL.format(c=cell_sql("PLAYER_ID")) + """ AS PLAYER_ID,
+  """ + PLAIN_INT_SQL.format(c=cell_sql("TEAM_ID")) + """ AS TEAM_ID, """ + cell_sql("PLAYER_NAME") + """ AS PLAYER_NAME,
+  """ + cell_sql("START_POSITION") + """ AS START_POSITION, """ + cell_sql("MIN") + """ AS MIN,
+  """ + PLAIN_DECIMAL_SQL.format(c=cell_sql("FG_PCT")) + """ AS FG_PCT,
+  """ + ", ".join(PLAIN_INT_SQL.format(c=cell_sql(h)) + f" AS {h}" for h in _TABULAR_INTS) + """,
+  """ + PLAIN_INT_SQL.format(c=cell_sql("TO")) + """ AS TOV, """ + PLAIN_INT_SQL.format(c=cell_sql("PTS")) + """ AS PTS
 FROM r
 QUALIFY row_number() OVER (PARTITION BY game_id, PLAYER_ID ORDER BY set_pos, row_pos) = 1
 """
 
 TABULAR_TEAMS_SQL = """
-WITH r AS (""" + _result_rows_sql("boxscore_tabular", "game_id", "TeamStats", "game_id") + """)
-SELECT game_id AS GAME_ID, """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID,
-  """ + _cell("TEAM_NAME") + """ AS TEAM_NAME, """ + _cell("MIN") + """ AS MIN,
-  """ + PLAIN_DECIMAL_SQL.format(c=_cell("FG_PCT")) + """ AS FG_PCT,
-  """ + ", ".join(PLAIN_INT_SQL.format(c=_cell(h)) + f" AS {h}" for h in _TABULAR_INTS) + """,
-  """ + PLAIN_INT_SQL.format(c=_cell("TURNOVERS")) + """ AS TOV, """ + PLAIN_INT_SQL.format(c=_cell("PTS")) + """ AS PTS
+WITH r AS (""" + result_rows_sql("boxscore_tabular", "game_id", "TeamStats", "game_id") + """)
+SELECT game_id AS GAME_ID, """ + PLAIN_INT_SQL.format(c=cell_sql("TEAM_ID")) + """ AS TEAM_ID,
+  """ + cell_sql("TEAM_NAME") + """ AS TEAM_NAME, """ + cell_sql("MIN") + """ AS MIN,
+  """ + PLAIN_DECIMAL_SQL.format(c=cell_sql("FG_PCT")) + """ AS FG_PCT,
+  """ + ", ".join(PLAIN_INT_SQL.format(c=cell_sql(h)) + f" AS {h}" for h in _TABULAR_INTS) + """,
+  """ + PLAIN_INT_SQL.format(c=cell_sql("TURNOVERS")) + """ AS TOV, """ + PLAIN_INT_SQL.format(c=cell_sql("PTS")) + """ AS PTS
 FROM r
 QUALIFY row_number() OVER (PARTITION BY game_id, TEAM_ID ORDER BY set_pos, row_pos) = 1
 """
@@ -572,11 +572,11 @@ FROM e
 _CAREER_INTS = ["PLAYER_AGE", "GP", "GS", "MIN", "PTS", "REB", "AST"]
 
 CAREER_SEASONS_SQL = """
-WITH r AS (""" + _result_rows_sql("career_responses", "player_id", "SeasonTotalsRegularSeason", "player_id") + """)
-SELECT player_id AS PLAYER_ID, """ + _cell("SEASON_ID") + """ AS SEASON_ID, """ + _cell("LEAGUE_ID") + """ AS LEAGUE_ID,
-  """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID,
-  """ + _cell("TEAM_ABBREVIATION") + """ AS TEAM_ABBREVIATION,
-  """ + ", ".join(PLAIN_INT_SQL.format(c=_cell(h)) + f" AS {h}" for h in _CAREER_INTS) + """
+WITH r AS (""" + result_rows_sql("career_responses", "player_id", "SeasonTotalsRegularSeason", "player_id") + """)
+SELECT player_id AS PLAYER_ID, """ + cell_sql("SEASON_ID") + """ AS SEASON_ID, """ + cell_sql("LEAGUE_ID") + """ AS LEAGUE_ID,
+  """ + PLAIN_INT_SQL.format(c=cell_sql("TEAM_ID")) + """ AS TEAM_ID,
+  """ + cell_sql("TEAM_ABBREVIATION") + """ AS TEAM_ABBREVIATION,
+  """ + ", ".join(PLAIN_INT_SQL.format(c=cell_sql(h)) + f" AS {h}" for h in _CAREER_INTS) + """
 FROM r
 """
 
@@ -617,14 +617,14 @@ QUALIFY row_number() OVER (PARTITION BY GAME_ID, TEAM_ID ORDER BY fetched_at DES
 _CURRENT_LISTS = "(SELECT * FROM player_index WHERE is_only_current_season = 1)"
 
 ACTIVE_PLAYERS_SQL = """
-WITH a AS (""" + _result_rows_sql(_CURRENT_LISTS, "league_id, season, fetched_at", "CommonAllPlayers", None) + """),
-b AS (""" + _result_rows_sql(_CURRENT_LISTS, "league_id, season, fetched_at", "players", None) + """),
+WITH a AS (""" + result_rows_sql(_CURRENT_LISTS, "league_id, season, fetched_at", "CommonAllPlayers", None) + """),
+b AS (""" + result_rows_sql(_CURRENT_LISTS, "league_id, season, fetched_at", "players", None) + """),
 r AS (
-  SELECT league_id, season, fetched_at, set_pos, row_pos, """ + PLAIN_INT_SQL.format(c=_cell("PERSON_ID")) + """ AS PLAYER_ID,
-    """ + _cell("DISPLAY_FIRST_LAST") + """ AS PLAYER_NAME FROM a
+  SELECT league_id, season, fetched_at, set_pos, row_pos, """ + PLAIN_INT_SQL.format(c=cell_sql("PERSON_ID")) + """ AS PLAYER_ID,
+    """ + cell_sql("DISPLAY_FIRST_LAST") + """ AS PLAYER_NAME FROM a
   UNION ALL
-  SELECT league_id, season, fetched_at, set_pos, row_pos, """ + PLAIN_INT_SQL.format(c=_cell("id")) + """,
-    """ + _cell("full_name") + """ FROM b
+  SELECT league_id, season, fetched_at, set_pos, row_pos, """ + PLAIN_INT_SQL.format(c=cell_sql("id")) + """,
+    """ + cell_sql("full_name") + """ FROM b
 )
 SELECT PLAYER_ID, PLAYER_NAME FROM r WHERE PLAYER_ID IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY PLAYER_ID ORDER BY fetched_at DESC, league_id, season, set_pos, row_pos) = 1
@@ -633,12 +633,12 @@ QUALIFY row_number() OVER (PARTITION BY PLAYER_ID ORDER BY fetched_at DESC, leag
 _PROFILE_TEXT = ["FIRST_NAME", "LAST_NAME", "DISPLAY_FIRST_LAST", "BIRTHDATE", "COUNTRY", "HEIGHT", "WEIGHT", "POSITION"]
 
 PLAYER_INFO_SQL = """
-WITH r AS (""" + _result_rows_sql("profile_responses", "player_id", "CommonPlayerInfo", "player_id") + """)
-SELECT player_id AS PLAYER_ID, """ + ", ".join(f"{_cell(h)} AS {h}" for h in _PROFILE_TEXT) + """,
-  """ + PLAIN_INT_SQL.format(c=_cell("TEAM_ID")) + """ AS TEAM_ID, """ + _cell("TEAM_NAME") + """ AS TEAM_NAME,
-  CAST(""" + PLAIN_INT_SQL.format(c=_cell("FROM_YEAR")) + """ AS INTEGER) AS FROM_YEAR,
-  CAST(""" + PLAIN_INT_SQL.format(c=_cell("TO_YEAR")) + """ AS INTEGER) AS TO_YEAR,
-  """ + _cell("DRAFT_YEAR") + """ AS DRAFT_YEAR
+WITH r AS (""" + result_rows_sql("profile_responses", "player_id", "CommonPlayerInfo", "player_id") + """)
+SELECT player_id AS PLAYER_ID, """ + ", ".join(f"{cell_sql(h)} AS {h}" for h in _PROFILE_TEXT) + """,
+  """ + PLAIN_INT_SQL.format(c=cell_sql("TEAM_ID")) + """ AS TEAM_ID, """ + cell_sql("TEAM_NAME") + """ AS TEAM_NAME,
+  CAST(""" + PLAIN_INT_SQL.format(c=cell_sql("FROM_YEAR")) + """ AS INTEGER) AS FROM_YEAR,
+  CAST(""" + PLAIN_INT_SQL.format(c=cell_sql("TO_YEAR")) + """ AS INTEGER) AS TO_YEAR,
+  """ + cell_sql("DRAFT_YEAR") + """ AS DRAFT_YEAR
 FROM r
 QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY set_pos, row_pos) = 1
 """

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import rows_of
 from courtside.operators import boxscores, careers, cleaning, form, recent, validation
-from courtside.plans import dataset, live
+from courtside.plans import dataset, live, loads
 from courtside.sources import readers
 
 CASES = {
@@ -54,6 +54,12 @@ CASES = {
     "player_info": (readers.read_player_info, readers.PLAYER_INFO_SQL),
     "duplicate_keys": (careers.duplicate_key_report, careers.DUPLICATE_KEY_SQL),
     "next_game_day": (recent.next_game_day, recent.NEXT_GAME_DAY_SQL),
+    "season_backfill": (loads.season_backfill, loads.SEASON_BACKFILL_SQL),
+    "season_catchup": (loads.season_catchup, loads.SEASON_CATCHUP_SQL),
+    "career_load": (loads.career_load, loads.CAREER_LOAD_SQL),
+    "live_snapshot": (live.live_snapshot, live.LIVE_SNAPSHOT_SQL),
+    "daily_finalize": (live.daily_finalize, live.DAILY_FINALIZE_SQL),
+    "replace_game_rows": (live.replace_game_rows, live.REPLACE_GAME_ROWS_SQL),
 }
 
 
