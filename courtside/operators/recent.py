@@ -248,3 +248,32 @@ e AS (
 )
 SELECT * FROM l WHERE HOME_TEAM_ID <> AWAY_TEAM_ID
 """
+
+SLATE_PICK_LABELS_SQL = """
+WITH s AS (""" + NEXT_GAME_DAY_SQL + """),
+ts AS (""" + B.TEAM_STATS_SQL + """),
+p AS (""" + B.PAIR_OPPONENTS_SQL + """),
+h AS (
+  SELECT s.GAME_ID AS slate_game, coalesce(p.WIN, 0) AS WIN FROM s
+  JOIN ts ON ts.TEAM_ID = s.HOME_TEAM_ID AND ts.GAME_DATE < s.GAME_DATE
+  LEFT JOIN p ON p.GAME_ID = ts.GAME_ID AND p.TEAM_ID = ts.TEAM_ID
+  QUALIFY row_number() OVER (PARTITION BY s.GAME_ID ORDER BY ts.GAME_DATE DESC, ts.GAME_ID DESC) <= 20
+),
+rate AS (SELECT slate_game, sum(WIN)::DOUBLE / count(*) AS p FROM h GROUP BY slate_game),
+e AS (
+  SELECT fetched_at, unnest(payload.scoreboard.games) AS g, generate_subscripts(payload.scoreboard.games, 1) AS pos
+  FROM scoreboard_polls
+),
+names AS (
+  SELECT g.gameId AS GAME_ID, g.homeTeam.teamName AS HOME, g.awayTeam.teamName AS AWAY FROM e
+  WHERE g.gameId IN (SELECT GAME_ID FROM s)
+  QUALIFY row_number() OVER (PARTITION BY g.gameId ORDER BY fetched_at DESC, pos) = 1
+),
+j AS (SELECT s.GAME_ID, s.GAME_DATE, coalesce(rate.p, 0.5) AS p FROM s LEFT JOIN rate ON rate.slate_game = s.GAME_ID)
+SELECT j.GAME_ID, names.HOME, names.AWAY, round(p * 100.0, 2) AS HOME_PROB, round((1.0 - p) * 100.0, 2) AS AWAY_PROB,
+  CASE WHEN p > 0.5 THEN names.HOME ELSE names.AWAY END AS PREDICTION,
+  CASE WHEN p >= 0.85 OR p <= 0.15 THEN 'Very Strong Edge' WHEN p >= 0.75 OR p <= 0.25 THEN 'Clear Edge'
+    WHEN p >= 0.60 OR p <= 0.40 THEN 'Slight Edge' ELSE 'Even Match' END AS CONFIDENCE,
+  GAME_DATE AS DATE_USED
+FROM j LEFT JOIN names ON names.GAME_ID = j.GAME_ID
+"""

@@ -282,3 +282,38 @@ SELECT n_pos::BIGINT AS n_pos, n_neg::BIGINT AS n_neg,
   CASE WHEN n_pos > 0 AND n_neg > 0 THEN wins / (n_pos * n_neg) END AS roc_auc
 FROM c, w
 """
+
+_ADV = ["offensiveRating", "defensiveRating", "netRating", "trueShootingPercentage", "effectiveFieldGoalPercentage",
+        "pace", "possessions", "assistToTurnover", "reboundPercentage", "PIE"]
+
+
+def matchup_columns_sql(team: str, opp: str) -> str:
+    """X_diff, X_team, X_opp, X_ratio of each advanced statistic from its team and opponent means, zero-filled."""
+    cols = []
+    for x in _ADV:
+        t, o = team.format(x=x), opp.format(x=x)
+        cols += [
+            f"coalesce({t} - {o}, 0.0) AS {x}_diff",
+            f"coalesce({t}, 0.0) AS {x}_team",
+            f"coalesce({o}, 0.0) AS {x}_opp",
+            f"coalesce(CASE WHEN {o} + 0.00001 <> 0 THEN {t} / ({o} + 0.00001) END, 0.0) AS {x}_ratio",
+        ]
+    return ", ".join(cols)
+
+
+FEATURES_ADVANCED_SQL = """
+WITH m AS (""" + MODEL_DATASET_SQL + """),
+x AS (SELECT *, """ + ", ".join(f"coalesce(CAST({x} AS DOUBLE), 0.0) AS in_{x}" for x in _ADV) + """ FROM m),
+f AS (
+  SELECT GAME_ID, TEAM_ID, HOME, WIN, """ + ", ".join(
+    f"avg(in_{x}) OVER t AS tm_{x}, avg(in_{x}) OVER o AS om_{x}" for x in _ADV
+) + """,
+    CAST(coalesce(sum(WIN) OVER t, 0) AS DOUBLE) AS win_streak, CAST(coalesce(sum(1 - WIN) OVER t, 0) AS DOUBLE) AS loss_streak
+  FROM x
+  WINDOW t AS (PARTITION BY TEAM_ID ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING),
+    o AS (PARTITION BY TEAM_ID_OPP ORDER BY GAME_DATE, GAME_ID ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+)
+SELECT GAME_ID, TEAM_ID, """ + matchup_columns_sql("tm_{x}", "om_{x}") + """,
+  CAST(coalesce(HOME, 0) AS INTEGER) AS is_home, win_streak, loss_streak, CAST(WIN AS INTEGER) AS WIN
+FROM f
+"""

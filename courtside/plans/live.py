@@ -189,3 +189,11 @@ SELECT game_id AS GAME_ID, p.playerId AS PLAYER_ID, p.teamId AS TEAM_ID, p.name
   p.points AS PTS, p.reboundsTotal AS REB, p.assists AS AST, p.steals AS STL, p.blocks AS BLK, p.turnovers AS TOV
 FROM p QUALIFY row_number() OVER (PARTITION BY game_id, p.playerId ORDER BY pos) = 1
 """
+
+STREAM_FINALS_SQL = """
+WITH finals AS (
+  SELECT DISTINCT g.gameId AS GAME_ID FROM (SELECT unnest(payload.scoreboard.games) AS g FROM scoreboard_polls)
+  WHERE contains(g.gameStatusText, 'Final')
+), r AS (""" + GAME_RESULTS_SQL + """)
+SELECT r.* FROM r JOIN finals ON r.GAME_ID = finals.GAME_ID
+"""

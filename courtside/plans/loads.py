@@ -273,3 +273,38 @@ SELECT y.PLAYER_ID, SEASON_ID, roster.PLAYER_NAME, TEAM_ID, GP, PTS, REB, AST, Y
 FROM y JOIN roster ON y.PLAYER_ID = roster.PLAYER_ID
 WHERE YEAR IS NOT NULL
 """
+
+_TRAD_FIELDS = ["minutes", "points", "reboundsTotal", "assists", "steals", "blocks", "turnovers"]
+_ADV_FIELDS = [
+    "minutes", "offensiveRating", "defensiveRating", "netRating", "trueShootingPercentage",
+    "effectiveFieldGoalPercentage", "pace", "possessions", "assistToTurnover", "reboundPercentage", "PIE",
+]
+
+
+def _players_sql(table: str, field: str) -> str:
+    """Player elements of both sides of each game's latest nested box score, first occurrence per person."""
+    return f"""
+  WITH latest AS (
+    SELECT game_id, payload.{field} AS box FROM {table}
+    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1
+  ), sides AS (
+    SELECT game_id, 1 AS home, box.homeTeam AS s FROM latest WHERE box.homeTeam IS NOT NULL
+    UNION ALL
+    SELECT game_id, 0 AS home, box.awayTeam AS s FROM latest WHERE box.awayTeam IS NOT NULL
+  ), p AS (
+    SELECT game_id, home, s.teamId AS team_id, unnest(s.players) AS p, generate_subscripts(s.players, 1) AS ppos
+    FROM sides
+  )
+  SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY game_id, p.personId ORDER BY home DESC, ppos) = 1"""
+
+
+ADVANCED_PLAYER_LOAD_SQL = """
+WITH games AS (SELECT DISTINCT GAME_ID FROM (""" + GAME_LOG_ROWS_SQL + """)),
+t AS (""" + _players_sql("boxscore_traditional", "boxScoreTraditional") + """),
+a AS (""" + _players_sql("boxscore_advanced", "boxScoreAdvanced") + """)
+SELECT t.game_id AS GAME_ID, t.p.personId AS PLAYER_ID, t.team_id AS TEAM_ID, t.p.firstName AS firstName,
+  t.p.familyName AS familyName, """ + ", ".join(f"t.p.statistics.{f} AS statistics_{f}" for f in _TRAD_FIELDS) + """,
+  """ + ", ".join(f"a.p.statistics.{f} AS statistics_adv_{f}" for f in _ADV_FIELDS) + """
+FROM t LEFT JOIN a ON t.game_id = a.game_id AND t.p.personId = a.p.personId
+WHERE t.game_id IN (SELECT GAME_ID FROM games)
+"""

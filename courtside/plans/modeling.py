@@ -16,7 +16,9 @@ from courtside.operators.recent import (
     prediction_rows,
     slate_team_names,
 )
-from courtside.plans.dataset import model_dataset
+from courtside.plans.dataset import MODEL_DATASET_SQL, matchup_columns_sql, model_dataset
+from courtside.operators.recent import NEXT_GAME_DAY_SQL
+from courtside.schemas import ADVANCED_STATS
 from courtside.plans.loads import open_store
 from courtside.sinks.store import TableStore
 
@@ -146,3 +148,25 @@ def predict_next_slate(
     rows = prediction_rows(slate.join(probs, "GAME_ID", "left"), slate_team_names(spark, root, slate))
     st.overwrite("predictions_today", rows)
     return st.read("predictions_today")
+
+
+# Reference SQL (DuckDB dialect) for the serving features of the next slate.
+_HISTORY_SQL = """
+  SELECT s.GAME_ID AS slate_game, m.GAME_DATE AS gd, m.GAME_ID AS mg, m.WIN, """ + ", ".join(
+    f"CAST(m.{x} AS DOUBLE) AS {x}" for x in ADVANCED_STATS
+) + """
+  FROM s JOIN m ON m.{key} = s.{team} AND m.GAME_DATE < s.GAME_DATE
+  QUALIFY row_number() OVER (PARTITION BY s.GAME_ID ORDER BY m.GAME_DATE DESC, m.GAME_ID DESC) <= 20"""
+
+MATCHUP_FEATURES_SQL = """
+WITH s AS (""" + NEXT_GAME_DAY_SQL + """),
+m AS (""" + MODEL_DATASET_SQL + """),
+th AS (""" + _HISTORY_SQL.format(key="TEAM_ID", team="HOME_TEAM_ID") + """),
+oh AS (""" + _HISTORY_SQL.format(key="TEAM_ID_OPP", team="AWAY_TEAM_ID") + """),
+ta AS (SELECT slate_game, """ + ", ".join(f"avg({x}) AS tm_{x}" for x in ADVANCED_STATS) + """,
+  sum(WIN) AS wins, sum(1 - WIN) AS losses FROM th GROUP BY slate_game),
+oa AS (SELECT slate_game, """ + ", ".join(f"avg({x}) AS om_{x}" for x in ADVANCED_STATS) + """ FROM oh GROUP BY slate_game)
+SELECT s.GAME_ID, s.HOME_TEAM_ID, s.AWAY_TEAM_ID, """ + matchup_columns_sql("tm_{x}", "om_{x}") + """,
+  1 AS is_home, coalesce(wins, 0)::BIGINT AS win_streak, coalesce(losses, 0)::BIGINT AS loss_streak
+FROM s LEFT JOIN ta ON ta.slate_game = s.GAME_ID LEFT JOIN oa ON oa.slate_game = s.GAME_ID
+"""

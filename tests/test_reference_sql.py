@@ -8,7 +8,7 @@ import pytest
 
 from conftest import rows_of
 from courtside.operators import boxscores, careers, cleaning, form, recent, validation
-from courtside.plans import dataset, live, loads
+from courtside.plans import dataset, live, loads, modeling
 from courtside.sources import readers
 
 CASES = {
@@ -60,6 +60,10 @@ CASES = {
     "live_snapshot": (live.live_snapshot, live.LIVE_SNAPSHOT_SQL),
     "daily_finalize": (live.daily_finalize, live.DAILY_FINALIZE_SQL),
     "replace_game_rows": (live.replace_game_rows, live.REPLACE_GAME_ROWS_SQL),
+    "features_advanced": (dataset.features_advanced_query, dataset.FEATURES_ADVANCED_SQL),
+    "matchup_features": (modeling.matchup_features, modeling.MATCHUP_FEATURES_SQL),
+    "advanced_player_load": (loads.advanced_player_load, loads.ADVANCED_PLAYER_LOAD_SQL),
+    "slate_pick_labels": (recent.slate_pick_labels, recent.SLATE_PICK_LABELS_SQL),
 }
 
 

@@ -3,12 +3,13 @@
 import os
 import shutil
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from conftest import rows_of
 from courtside.plans.dataset import build_model_dataset, update_model_dataset
-from courtside.plans.live import daily_finalize, live_snapshot
+from courtside.plans.live import STREAM_FINALS_SQL, daily_finalize, live_snapshot
 from courtside.plans.loads import open_store
 from courtside.streaming.jobs import stream_dataset_append, stream_finalize_games, stream_live_snapshot
 
@@ -62,12 +63,11 @@ def test_finalize_stream_equals_batch_results(spark, sf001, scratch):
     land(files)
     streamed = rows_of(stream_finalize_games(spark, f"{scratch}/in", f"{scratch}/store", files_per_batch=1))
     # Every game that any poll shows final and whose final box score is complete.
-    entries = spark.read.parquet(f"{sf001}/scoreboard_polls.parquet").selectExpr("explode(payload.scoreboard.games) g")
-    finals = {r[0] for r in entries.where("g.gameStatusText LIKE '%Final%'").select("g.gameId").collect()}
-    from courtside.plans.live import game_results
-
-    complete = rows_of(game_results(spark, sf001))
-    assert streamed == [r for r in complete if r[0] in finals]
+    con = duckdb.connect()
+    for name in ("scoreboard_polls", "boxscore_final"):
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+    want = sorted(con.sql(STREAM_FINALS_SQL).fetchall(), key=str)
+    assert streamed and streamed == sorted(want, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def test_dataset_stream_equals_full_build(spark, sf001, scratch):
