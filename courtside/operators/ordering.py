@@ -1,49 +1,55 @@
-"""Global row positions and ordered cumulative sums without a single-partition window.
-
-An unpartitioned ``row_number()`` moves every row into one task. Instead rows
-are cut into ordered buckets: the counts per bucket (a small table) give each
-bucket's offset, and a window partitioned by bucket numbers rows within it.
-For dates the bucket is the date itself, whose number is bounded by the
-calendar; for arbitrary scores the buckets come from approximate quantiles.
+"""Global row positions without a single-partition window.
+
+An unpartitioned ``row_number()`` moves every row into one task, and numbering
+rows per date still puts a whole date in one task when one date holds much of
+the data. Instead rows are range-partitioned on the full ordering key, which is
+unique, so Spark's sampled range bounds cut even a crowded date across
+partitions. The row counts per range partition (a table of at most
+partitions x groups rows) give each partition's offset, and a window
+partitioned by the range partition numbers rows within it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PART = "_range_part"
+
 
-def positions_by_bucket(
+def positions_by_range(
     df: DataFrame,
-    bucket: str,
-    order: Sequence[Column | str],
+    order: Sequence[str],
     out: str = "row_number",
     groups: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
-    """1-based position of each row in (bucket, order), computed bucket by bucket.
+    """1-based position of each row in ``order``, restarting per ``groups``.
 
-    ``bucket`` must be monotone in the order (e.g. the leading sort column).
-    ``groups`` restarts the numbering per group. Adds ``out`` and ``_n`` (the
-    group's row count).
+    ``order`` must identify a row within its group. Adds ``out`` and ``_n``
+    (the group's row count).
     """
-    keys = [*groups, bucket]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    by_bucket = Window.partitionBy(*groups).orderBy(F.col(bucket).asc_nulls_first())
+    keys = [*groups, *order]
+    spread = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = spread.withColumn(PART, F.spark_partition_id())
+    counts = ranged.groupBy(*groups, PART).agg(F.count(F.lit(1)).alias("_c"))
+    by_part = Window.partitionBy(*groups).orderBy(PART)
     offsets = counts.select(
-        *keys,
-        (F.sum("_c").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+        *groups,
+        PART,
+        F.coalesce(F.sum("_c").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_c").over(Window.partitionBy(*groups)).alias("_n"),
-    ).withColumn("_off", F.coalesce(F.col("_off"), F.lit(0)))
-    within = Window.partitionBy(*keys).orderBy(*order)
-    ranked = df.withColumn("_rn", F.row_number().over(within))
-    # The offset table has one row per bucket (per group); null-safe join keeps null buckets.
-    cond = [ranked[k].eqNullSafe(offsets[k]) for k in keys]
-    joined = ranked.join(F.broadcast(offsets), cond).drop(*[offsets[k] for k in keys])
-    return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_off", "_rn")
+    )
+    within = Window.partitionBy(*groups, PART).orderBy(*keys)
+    ranked = ranged.withColumn("_rn", F.row_number().over(within))
+    # The offset table is bounded by partitions x groups; null-safe keys keep null groups.
+    cond = [ranked[k].eqNullSafe(offsets[k]) for k in [*groups, PART]]
+    joined = ranked.join(F.broadcast(offsets), cond).drop(*[offsets[k] for k in [*groups, PART]])
+    return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_off", "_rn", PART)
 
 
 def chronological_positions(df: DataFrame, groups: Sequence[str] = (), out: str = "row_number") -> DataFrame:
-    """Position in (GAME_DATE, GAME_ID, TEAM_ID) order; the date is the bucket."""
-    return positions_by_bucket(df, "GAME_DATE", [F.col("GAME_ID"), F.col("TEAM_ID")], out, groups)
+    """Position in (GAME_DATE, GAME_ID, TEAM_ID) order."""
+    return positions_by_range(df, ["GAME_DATE", "GAME_ID", "TEAM_ID"], out, groups)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators.ordering import chronological_positions, positions_by_bucket
+from courtside.operators.ordering import chronological_positions, positions_by_range
 
 
 def time_split(df: DataFrame, train_share: float = 0.8) -> DataFrame:
@@ -18,7 +18,7 @@ def time_split(df: DataFrame, train_share: float = 0.8) -> DataFrame:
 def game_split(df: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Whole-game hold-out: both rows of the first floor(share * m) games train, later games test."""
     games = df.select("GAME_ID", "GAME_DATE").distinct()
-    ranked = positions_by_bucket(games, "GAME_DATE", [F.col("GAME_ID")], out="game_number")
+    ranked = positions_by_range(games, ["GAME_DATE", "GAME_ID"], out="game_number")
     cut = F.floor(F.col("_n") * F.lit(train_share))
     labels = ranked.select("GAME_ID", F.when(F.col("game_number") <= cut, "train").otherwise("test").alias("split"))
     return df.join(labels, "GAME_ID")

@@ -112,3 +112,17 @@ def test_calibrated_output_is_a_probability_and_monotone(spark):
     probs = [r["probability"] for r in model.transform(grid).orderBy("TEAM_ID").collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
     assert probs[-1] > probs[0]
+
+
+def test_positions_split_a_crowded_date_across_partitions(spark):
+    from courtside.operators.ordering import positions_by_range
+
+    # Made-up rows: most fall on one date, the case a per-date numbering would put in one task.
+    rows = [(f"{i:010d}", i % 7, datetime.date(2026, 3, 6)) for i in range(500)]
+    rows += [(f"{i:010d}", 1, datetime.date(2026, 3, 1 + i % 4)) for i in range(500, 540)]
+    df = spark.createDataFrame(rows, "GAME_ID string, TEAM_ID bigint, GAME_DATE date")
+    out = positions_by_range(df, ["GAME_DATE", "GAME_ID", "TEAM_ID"], partitions=6).collect()
+    ordered = sorted(out, key=lambda r: (r["GAME_DATE"], r["GAME_ID"], r["TEAM_ID"]))
+    assert [r["row_number"] for r in ordered] == list(range(1, len(rows) + 1))
+    crowded = df.repartitionByRange(6, "GAME_DATE", "GAME_ID", "TEAM_ID").where("GAME_DATE = DATE'2026-03-06'")
+    assert crowded.select(F.spark_partition_id()).distinct().count() > 1
