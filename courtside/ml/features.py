@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import minutes_decimal
-from courtside.operators.windows import mean, non_wins, std, trailing, wins
+from courtside.operators.windows import mean, non_wins, over_trailing, std, wins
 from courtside.schemas import ADVANCED_STATS
 
 BASIC_STATS = ["points", "reboundsTotal", "assists", "minutes"]
@@ -46,19 +46,25 @@ def features_basic(model_rows: DataFrame, n: int = 25) -> DataFrame:
     (a deviation from fewer than two rows is 0).
     """
     df = _inputs(model_rows, BASIC_STATS)
-    wt = trailing(["TEAM_ID"], n)
-    wo = trailing(["TEAM_ID_OPP"], n)
-    team = df.select(
-        "*",
-        *[mean(F.col(f"_in_{x}"), wt).alias(f"_tm_{x}") for x in BASIC_STATS],
-        *[std(F.col(f"_in_{x}"), wt).alias(f"_ts_{x}") for x in BASIC_STATS],
-        wins(F.col("WIN"), wt).cast("double").alias("win_streak"),
-        non_wins(F.col("WIN"), wt).cast("double").alias("loss_streak"),
+    team = over_trailing(
+        df,
+        ["TEAM_ID"],
+        n,
+        lambda w: [
+            *[mean(F.col(f"_in_{x}"), w).alias(f"_tm_{x}") for x in BASIC_STATS],
+            *[std(F.col(f"_in_{x}"), w).alias(f"_ts_{x}") for x in BASIC_STATS],
+            wins(F.col("WIN"), w).cast("double").alias("win_streak"),
+            non_wins(F.col("WIN"), w).cast("double").alias("loss_streak"),
+        ],
     )
-    both = team.select(
-        "*",
-        *[mean(F.col(f"_in_{x}"), wo).alias(f"_om_{x}") for x in BASIC_STATS],
-        *[std(F.col(f"_in_{x}"), wo).alias(f"_os_{x}") for x in BASIC_STATS],
+    both = over_trailing(
+        team,
+        ["TEAM_ID_OPP"],
+        n,
+        lambda w: [
+            *[mean(F.col(f"_in_{x}"), w).alias(f"_om_{x}") for x in BASIC_STATS],
+            *[std(F.col(f"_in_{x}"), w).alias(f"_os_{x}") for x in BASIC_STATS],
+        ],
     )
     cols = []
     for x in BASIC_STATS:
@@ -81,15 +87,19 @@ def features_advanced(model_rows: DataFrame, n: int = 20) -> DataFrame:
     """The 43-feature matrix: team and opponent-allowed means of ten advanced statistics,
     their differences and ratios, home flag and record; nulls become 0 at the end."""
     df = _inputs(model_rows, ADVANCED_STATS)
-    wt = trailing(["TEAM_ID"], n)
-    wo = trailing(["TEAM_ID_OPP"], n)
-    team = df.select(
-        "*",
-        *[mean(F.col(f"_in_{x}"), wt).alias(f"_tm_{x}") for x in ADVANCED_STATS],
-        wins(F.col("WIN"), wt).cast("double").alias("win_streak"),
-        non_wins(F.col("WIN"), wt).cast("double").alias("loss_streak"),
+    team = over_trailing(
+        df,
+        ["TEAM_ID"],
+        n,
+        lambda w: [
+            *[mean(F.col(f"_in_{x}"), w).alias(f"_tm_{x}") for x in ADVANCED_STATS],
+            wins(F.col("WIN"), w).cast("double").alias("win_streak"),
+            non_wins(F.col("WIN"), w).cast("double").alias("loss_streak"),
+        ],
+    )
+    both = over_trailing(
+        team, ["TEAM_ID_OPP"], n, lambda w: [mean(F.col(f"_in_{x}"), w).alias(f"_om_{x}") for x in ADVANCED_STATS]
     )
-    both = team.select("*", *[mean(F.col(f"_in_{x}"), wo).alias(f"_om_{x}") for x in ADVANCED_STATS])
     return both.select(
         "GAME_ID",
         "TEAM_ID",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import minutes_decimal
 from courtside.operators import boxscores as B
-from courtside.operators.windows import mean, non_wins, rolling_mean_strict, std, trailing, wins, zero_filled
+from courtside.operators.windows import mean, non_wins, over_trailing, rolling_mean_strict, std, wins, zero_filled
 from courtside.sources.readers import latest_box
 
 BASIC_STATS = ["points", "reboundsTotal", "assists", "minutes"]
@@ -34,8 +34,7 @@ def basic_inputs(df: DataFrame) -> DataFrame:
 
 
 def with_team_means(df: DataFrame, stats: Sequence[str], n: int, suffix: str = "_mean") -> DataFrame:
-    w = trailing(["TEAM_ID"], n)
-    return df.withColumns({f"{x}{suffix}": mean(F.col(x), w) for x in stats})
+    return over_trailing(df, ["TEAM_ID"], n, lambda w: [mean(F.col(x), w).alias(f"{x}{suffix}") for x in stats])
 
 
 def rolling_mean_strict_query(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -48,15 +47,15 @@ def rolling_mean_strict_query(spark: SparkSession, root: str, n: int = 5) -> Dat
 def rolling_mean_query(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
     """Trailing means over up to ``n`` earlier games of each team, across seasons."""
     ts = basic_inputs(B.team_stats(spark, root))
-    w = trailing(["TEAM_ID"], n)
-    return ts.select("GAME_ID", "TEAM_ID", *[mean(F.col(x), w).alias(f"{x}_mean") for x in BASIC_STATS])
+    out = over_trailing(ts, ["TEAM_ID"], n, lambda w: [mean(F.col(x), w).alias(f"{x}_mean") for x in BASIC_STATS])
+    return out.select("GAME_ID", "TEAM_ID", *[f"{x}_mean" for x in BASIC_STATS])
 
 
 def rolling_std_query(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
     """Trailing sample deviations over up to ``n`` earlier games of each team; 0 below two."""
     ts = basic_inputs(B.team_stats(spark, root))
-    w = trailing(["TEAM_ID"], n)
-    return ts.select("GAME_ID", "TEAM_ID", *[std(F.col(x), w).alias(f"{x}_std") for x in BASIC_STATS])
+    out = over_trailing(ts, ["TEAM_ID"], n, lambda w: [std(F.col(x), w).alias(f"{x}_std") for x in BASIC_STATS])
+    return out.select("GAME_ID", "TEAM_ID", *[f"{x}_std" for x in BASIC_STATS])
 
 
 def paired_inputs(spark: SparkSession, root: str) -> DataFrame:
@@ -68,31 +67,31 @@ def paired_inputs(spark: SparkSession, root: str) -> DataFrame:
 def rolling_mean_allowed_query(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
     """What earlier teams posted against this game's opponent, over up to ``n`` earlier games."""
     rows = paired_inputs(spark, root)
-    w = trailing(["TEAM_ID_OPP"], n)
-    return rows.select(
-        "GAME_ID", "TEAM_ID", "TEAM_ID_OPP", *[mean(F.col(x), w).alias(f"{x}_allowed") for x in BASIC_STATS]
+    out = over_trailing(
+        rows, ["TEAM_ID_OPP"], n, lambda w: [mean(F.col(x), w).alias(f"{x}_allowed") for x in BASIC_STATS]
     )
+    return out.select("GAME_ID", "TEAM_ID", "TEAM_ID_OPP", *[f"{x}_allowed" for x in BASIC_STATS])
 
 
 def rolling_std_allowed_query(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
     """Sample deviation of what earlier teams posted against this game's opponent."""
     rows = paired_inputs(spark, root)
-    w = trailing(["TEAM_ID_OPP"], n)
-    return rows.select(
-        "GAME_ID", "TEAM_ID", "TEAM_ID_OPP", *[std(F.col(x), w).alias(f"{x}_std_allowed") for x in BASIC_STATS]
+    out = over_trailing(
+        rows, ["TEAM_ID_OPP"], n, lambda w: [std(F.col(x), w).alias(f"{x}_std_allowed") for x in BASIC_STATS]
     )
+    return out.select("GAME_ID", "TEAM_ID", "TEAM_ID_OPP", *[f"{x}_std_allowed" for x in BASIC_STATS])
 
 
 def rolling_record_query(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
     """Wins and non-wins among each team's up to ``n`` earlier games (counts, not run lengths)."""
     rows = B.label_outcome(B.paired_rows(B.load_games(spark, root)))
-    w = trailing(["TEAM_ID"], n)
-    return rows.select(
-        "GAME_ID",
-        "TEAM_ID",
-        wins(F.col("WIN"), w).alias("win_streak"),
-        non_wins(F.col("WIN"), w).alias("loss_streak"),
+    out = over_trailing(
+        rows,
+        ["TEAM_ID"],
+        n,
+        lambda w: [wins(F.col("WIN"), w).alias("win_streak"), non_wins(F.col("WIN"), w).alias("loss_streak")],
     )
+    return out.select("GAME_ID", "TEAM_ID", "win_streak", "loss_streak")
 
 
 def matchup_form(team_games: DataFrame, n: int = 25) -> DataFrame:
@@ -100,15 +99,17 @@ def matchup_form(team_games: DataFrame, n: int = 25) -> DataFrame:
 
     Input columns: GAME_ID, TEAM_ID, TEAM_ID_OPP, GAME_DATE, points, WIN.
     """
-    wt = trailing(["TEAM_ID"], n)
-    wo = trailing(["TEAM_ID_OPP"], n)
-    with_team = team_games.select(
-        "*",
-        mean(F.col("points"), wt).alias("points_mean"),
-        wins(F.col("WIN"), wt).alias("win_streak"),
-        non_wins(F.col("WIN"), wt).alias("loss_streak"),
+    with_team = over_trailing(
+        team_games,
+        ["TEAM_ID"],
+        n,
+        lambda w: [
+            mean(F.col("points"), w).alias("points_mean"),
+            wins(F.col("WIN"), w).alias("win_streak"),
+            non_wins(F.col("WIN"), w).alias("loss_streak"),
+        ],
     )
-    out = with_team.withColumn("points_allowed", mean(F.col("points"), wo))
+    out = over_trailing(with_team, ["TEAM_ID_OPP"], n, lambda w: [mean(F.col("points"), w).alias("points_allowed")])
     return out.select(
         "GAME_ID",
         "TEAM_ID",

@@ -14,7 +14,7 @@ and spills to disk instead of failing when a hot key holds many rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,6 +27,52 @@ def trailing(keys: Sequence[str], n: int, order: Sequence[str] = ORDER) -> Windo
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(-n, -1)
 
 
+_BUCKET = "_trail_bucket"
+_TARGET = "_trail_target"
+_HALO = "_trail_halo"
+
+
+def year_bucket(date_col: str = "GAME_DATE") -> Column:
+    """A time bucket monotone in the window order: the year, with undated rows first."""
+    return F.coalesce(F.year(F.col(date_col)), F.lit(-1))
+
+
+def over_trailing(
+    df: DataFrame,
+    keys: Sequence[str],
+    n: int,
+    columns: Callable[[WindowSpec], Sequence[Column]],
+    order: Sequence[str] = ORDER,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """``df`` plus ``columns(w)``, where ``w`` is each key's previous ``n`` rows.
+
+    The window is partitioned by key and time bucket, not by key alone, so a
+    key holding a large share of the rows is spread over many tasks. Each
+    bucket is given a halo: the key's ``n`` latest rows from earlier buckets,
+    found with per-bucket top-n limits (which Spark applies before the
+    shuffle). Halo rows fill the frames of the bucket's first rows and are
+    then dropped, so the result equals the window over the whole key.
+    """
+    bucket = year_bucket() if bucket is None else bucket
+    bk = df.withColumn(_BUCKET, bucket)
+    newest_first = [F.col(c).desc() for c in order]
+
+    def top_n(frame: DataFrame, part: str) -> DataFrame:
+        w = Window.partitionBy(*keys, part).orderBy(*newest_first)
+        return frame.withColumn("_trail_rn", F.row_number().over(w)).where(F.col("_trail_rn") <= n).drop("_trail_rn")
+
+    last = top_n(bk, _BUCKET)
+    # One row per (key, bucket): per key at most the number of buckets.
+    targets = bk.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col(_BUCKET).alias(_TARGET)).distinct()
+    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys] + [F.col(_BUCKET) < F.col(_TARGET)]
+    candidates = last.join(targets, cond).drop(*[f"_t_{k}" for k in keys])
+    halo = top_n(candidates, _TARGET).drop(_BUCKET).withColumn(_HALO, F.lit(True))
+    rows = bk.withColumnRenamed(_BUCKET, _TARGET).withColumn(_HALO, F.lit(False)).unionByName(halo)
+    w = Window.partitionBy(*keys, _TARGET).orderBy(*order).rowsBetween(-n, -1)
+    return rows.select("*", *columns(w)).where(~F.col(_HALO)).drop(_HALO, _TARGET)
+
+
 def strict_mean(x: Column, w: WindowSpec, n: int) -> Column:
     """Mean over the frame, but 0 unless all ``n`` rows exist and are non-null."""
     return F.when(F.count(x).over(w) == n, F.avg(x).over(w)).otherwise(F.lit(0.0))

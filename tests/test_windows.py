@@ -103,3 +103,28 @@ def test_strict_mean_needs_all_five_in_season(spark):
     df = spark.createDataFrame(rows, "SEASON string, GAME_ID string, TEAM_ID bigint, GAME_DATE date, points double")
     got = {r["GAME_ID"]: r["points_rolling"] for r in rolling_mean_strict(df, ["points"], 2).collect()}
     assert got == {"g0": 0.0, "g1": 0.0, "g2": 100.5, "g3": 0.0, "g4": 0.0, "g5": 103.5, "h0": 0.0}
+
+
+@pytest.mark.parametrize("n", [1, 4, 30])
+def test_bucketed_window_equals_plain_window(spark, n):
+    from courtside.operators.windows import over_trailing
+
+    # Made-up rows: one hot team with most games, spread over many weekly buckets, some undated.
+    rows = games(seed=11, teams=3, days=90)
+    rows += [("x0000000001", 1, 2, None, 100.0, 1), ("x0000000002", 1, 3, None, None, 0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+
+    def cols(w):
+        return [mean(F.col("points"), w).alias("m"), std(F.col("points"), w).alias("s"), wins(F.col("WIN"), w).alias("k")]
+
+    weekly = F.coalesce(F.floor(F.datediff(F.col("GAME_DATE"), F.lit("2025-01-01")) / 7), F.lit(-1))
+    split = over_trailing(df, ["TEAM_ID"], n, cols, bucket=weekly)
+    plain = df.select("*", *cols(trailing(["TEAM_ID"], n)))
+    key = ["GAME_ID", "TEAM_ID"]
+    got = {tuple(r[k] for k in key): (r["m"], r["s"], r["k"]) for r in split.collect()}
+    want = {tuple(r[k] for k in key): (r["m"], r["s"], r["k"]) for r in plain.collect()}
+    assert got.keys() == want.keys()
+    for k, (m, s, w) in want.items():
+        assert got[k][0] == pytest.approx(m)
+        assert got[k][1] == pytest.approx(s)
+        assert got[k][2] == w
