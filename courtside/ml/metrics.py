@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import Bucketizer
 
+from courtside.session import checkpoint_root
+
 
 def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """n_test, n_correct and accuracy (null with no rows)."""
@@ -48,6 +50,10 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score", buckets:
         .groupBy(F.col(score).cast("double").alias("s"))
         .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     )
+    # One row per distinct score; cut from its lineage so the quantile pass and
+    # the rank sum do not each recompute the scored rows.
+    checkpoint_root(df.sparkSession)
+    per_score = per_score.checkpoint(eager=True)
     splits = per_score.approxQuantile("s", [i / buckets for i in range(1, buckets)], 0.001)
     cuts = sorted(set(x for x in splits if x is not None)) or [0.0]
     edges = [float("-inf"), *cuts, float("inf")]
