@@ -70,8 +70,10 @@ def train_and_evaluate(
     st = open_store(spark, store, "train")
     model, _ = basic_model(spark, root, params)
     registry.save_pipeline(model, st.path("winner_model"))
+    # Evaluate the model as saved: the reloaded pipeline carries the ordered feature list.
+    saved = registry.load_pipeline(st.path("winner_model"))
     train, test = _basic_split(spark, root)
-    preds = score(model, test, keep=("GAME_ID", "TEAM_ID", "WIN")).withColumnRenamed("WIN", "label")
+    preds = score(saved, test, keep=("GAME_ID", "TEAM_ID", "WIN")).withColumnRenamed("WIN", "label")
     return metrics_row(spark, preds, train.count())
 
 
