@@ -33,10 +33,6 @@ def basic_inputs(df: DataFrame) -> DataFrame:
     )
 
 
-def with_team_means(df: DataFrame, stats: Sequence[str], n: int, suffix: str = "_mean") -> DataFrame:
-    return over_trailing(df, ["TEAM_ID"], n, lambda w: [mean(F.col(x), w).alias(f"{x}{suffix}") for x in stats])
-
-
 def rolling_mean_strict_query(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Five-game same-season trailing means of points, rebounds and assists over team_stats."""
     ts = B.team_stats(spark, root)

@@ -159,11 +159,6 @@ def load_audit(spark: SparkSession, root: str, store: TableStore | str | None =
     return load_audit_from(rows)
 
 
-def retry_worklist(spark: SparkSession, root: str) -> DataFrame:
-    """Failed game ids (missing or rejected box score) per season: the retry worklist."""
-    return audit_rows(spark, root).where(~F.col("loaded")).select("SEASON_ID", "GAME_ID")
-
-
 # Reference SQL (DuckDB dialect) for the payload gates and the load audit.
 _LATEST_TRADITIONAL = """
   SELECT game_id, payload.boxScoreTraditional AS box FROM boxscore_traditional
