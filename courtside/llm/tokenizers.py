@@ -55,6 +55,16 @@ def encoder(name: str, folder: str | None = None) -> Encode:
     return _byte_level(spec, general) or general
 
 
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary file stands for.
+
+    Such files write a visible character as itself and the other bytes from U+0100 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in set(visible)]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
 def _byte_level(spec: dict, general: Encode) -> Encode | None:
     """A faster encoder with equal results for plain byte-level BPE files, else None.
 
@@ -68,10 +78,7 @@ def _byte_level(spec: dict, general: Encode) -> Encode | None:
         return None
     import tiktoken
 
-    # Byte-level files write each byte as a visible character: its own, or one from U+0100 on.
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(visible)]
-    byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    byte_of = byte_characters()
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     model = tiktoken.Encoding("byte_level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
