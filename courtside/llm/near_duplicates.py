@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.blocks import all_blocks, block_places
 from courtside.llm.components import connected_components
 from courtside.llm.tables import read_table, staged
 from courtside.llm.words import WHITE_SPACE, byte_classes, lower_ascii, mix, slices_by_bytes, text_bytes, word_spans
@@ -70,14 +71,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     components = connected_components(_links(texts, documents))
     classes = texts.join(components, "node", "left").select(*identity, F.coalesce("component", "node").alias("component_id"))
-    own = F.col("doc_id")
-    per_row = sketches.drop("signature").join(classes, identity, "left")
-    # A doc_id that occurs with several texts is one node of the graph, the least of its components.
-    return per_row.select(
-        own,
-        "n_shingles",
-        F.coalesce("component_id", own).alias("component_id"),
-        F.coalesce(F.coalesce("component_id", own) == own, F.col("component_id").isNull()).alias("kept"),
+    component = F.coalesce("component_id", "doc_id")
+    return (
+        sketches.drop("signature")
+        .join(classes, identity, "left")
+        .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
     )
 
 
@@ -134,12 +132,15 @@ def _blocks(members: DataFrame) -> DataFrame:
         ).cast("int").alias("parts")
     )
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    every = F.expr("flatten(transform(sequence(0, parts - 1), i -> transform(sequence(i, parts - 1), j -> struct(i AS i, j AS j))))")
-    own = F.expr("transform(sequence(0, parts - 1), x -> struct(least(part, x) AS i, greatest(part, x) AS j))")
     return (
         members.join(sizes, "leader")
         .withColumn("part", part)
-        .select("leader", "node", "part", F.explode(F.when(F.col("leader") == F.col("node"), every).otherwise(own)).alias("at"))
+        .select(
+            "leader",
+            "node",
+            "part",
+            F.explode(F.when(F.col("leader") == F.col("node"), all_blocks()).otherwise(block_places())).alias("at"),
+        )
         .select("leader", "node", "part", "at.i", "at.j")
     )
 
