@@ -112,9 +112,10 @@ def _links(texts: DataFrame, documents: DataFrame) -> DataFrame:
     )
     members = staged(postings.join(leaders, "value").select("leader", "node", "n_shingles").distinct(), "members")
     blocks = _blocks(members)
+    # The partners grow with the documents, so they are never broadcast, even while they are few.
     sets = (
         documents.select("doc_id", "text")
-        .join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        .join(members.select(F.col("node").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
         .mapInArrow(_full_sets, "node long, shingles binary, signature binary")
     )
     return (
