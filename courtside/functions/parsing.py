@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain integer: optional sign, digits only.
-PLAIN_INT = r"^[+-]?[0-9]+$"
+PLAIN_INT = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

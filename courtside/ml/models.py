@@ -8,7 +8,6 @@ rate 0.04 with 0.8 row and feature subsampling and log loss.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -34,6 +33,9 @@ class TreeParams:
     row_sample: float = 0.8
     feature_sample: float = 0.8
     seed: int = 42
+    #: Partitions of the training rows. Every round runs over all of them, so keep
+    #: them large; the fitted trees depend on this number, as row sampling does.
+    partitions: int = 4
 
 
 def classifier(features: Sequence[str], params: TreeParams, label: str = "WIN") -> Pipeline:
@@ -54,28 +56,19 @@ def classifier(features: Sequence[str], params: TreeParams, label: str = "WIN")
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"), gbt])
 
 
-# Training rows per partition of the cached training frame. Every boosting
-# round runs a few Spark jobs over all partitions, so a small frame split into
-# many partitions pays task overhead hundreds of times; a large one still
-# spreads over the cluster.
-ROWS_PER_PARTITION = 200_000
+def training_frame(df: DataFrame, partitions: int) -> DataFrame:
+    """``df`` cached in ``partitions`` partitions, each sorted by all columns.
 
-
-def training_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` cached in about ceil(rows / rows_per_partition) partitions."""
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = staged.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    out = staged.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    staged.unpersist()
-    return out
+    Boosting samples rows by partition and position. Dealing rows out by value and
+    sorting them makes two fits on the same rows equal, whatever order they come in.
+    """
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit(train: DataFrame, features: Sequence[str], params: TreeParams, label: str = "WIN") -> PipelineModel:
     """Fit the classifier on a cached copy of ``train``."""
     checkpoint_root(train.sparkSession)
-    data = training_frame(train.select(*features, F.col(label).cast("double").alias(label)))
+    data = training_frame(train.select(*features, F.col(label).cast("double").alias(label)), params.partitions)
     try:
         return classifier(features, params, label).fit(data)
     finally:
@@ -87,9 +80,15 @@ def feature_names(model: PipelineModel) -> list[str]:
     return list(model.stages[0].getInputCols())
 
 
+def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and then exactly ``features``, in their order, as doubles; a feature that ``rows`` lack is 0."""
+    have = set(rows.columns)
+    return rows.select(*keep, *[(F.col(f).cast("double") if f in have else F.lit(0.0)).alias(f) for f in features])
+
+
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("GAME_ID", "TEAM_ID")) -> DataFrame:
     """probability that WIN = 1 and prediction = probability > 0.5, for each row."""
-    out = model.transform(rows)
+    out = model.transform(align_features(rows, feature_names(model), keep))
     p = vector_to_array(F.col("probability"))[1]
     return out.select(*keep, p.alias("probability")).withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int")
@@ -153,7 +152,7 @@ def fit_calibrated(
     """Per fold: boosted trees on the other folds, an isotonic map from their score to the label on this one."""
     checkpoint_root(train.sparkSession)
     data = class_folds(train, folds, label).select(*features, F.col(label).cast("double").alias(label), "fold")
-    data = training_frame(data)
+    data = training_frame(data, params.partitions)
 
     def fit_fold(k: int):
         model = classifier(features, params, label).fit(data.where(F.col("fold") != k))

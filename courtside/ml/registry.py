@@ -34,7 +34,7 @@ def _fs_signature(spark: SparkSession, path: str) -> str:
 
 def model_dir(spark: SparkSession, root: str, tables: Sequence[str], kind: str, params: object) -> str:
     """Directory of the model of ``kind`` fitted with ``params`` on the tables under ``root``."""
-    parts = [kind, repr(params)] + [_fs_signature(spark, table_path(root, t)) for t in tables]
+    parts = [kind, repr(params)] + [_fs_signature(spark, table_path(spark, root, t)) for t in tables]
     digest = hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/courtside-models/{kind}-{digest}"
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import staged
+
 PART = "_range_part"
 
 
@@ -33,7 +35,8 @@ def positions_by_range(
     """
     keys = [*groups, *order]
     spread = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    ranged = spread.withColumn(PART, F.spark_partition_id())
+    # Counts and ranks must see the same partitions, so rows are stored with their partition's number.
+    ranged = staged(spread.withColumn(PART, F.spark_partition_id()), "ranges")
     counts = ranged.groupBy(*groups, PART).agg(F.count(F.lit(1)).alias("_c"))
     by_part = Window.partitionBy(*groups).orderBy(PART)
     offsets = counts.select(

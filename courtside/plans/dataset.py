@@ -93,7 +93,12 @@ def update_model_dataset(
     st = _store(spark, store, "model-dataset")
     games, dates = model_inputs(spark, root, as_of)
     candidates = team_stats_for_model(games, dates)
-    new_rows = st.append_new("team_stats", candidates, ["GAME_ID"], partition_by=["SEASON"])
+    st.append_new("team_stats", candidates, ["GAME_ID"], partition_by=["SEASON"])
+    # Games are unseen until the dataset holds them too, so a run that stopped between the tables is made good.
+    stored = conform(st.read("team_stats", TEAM_STATS_SCHEMA), TEAM_STATS_SCHEMA)
+    paired = stored.groupBy("GAME_ID").count().where("count > 1").select("GAME_ID")
+    done = read_model_dataset(st).select("GAME_ID", "TEAM_ID")
+    new_rows = stored.join(paired, "GAME_ID", "left_semi").join(done, ["GAME_ID", "TEAM_ID"], "left_anti")
     touched = [
         (r["SEASON"], r[TEAM_BUCKET])
         for r in new_rows.select("SEASON", team_bucket(buckets).alias(TEAM_BUCKET)).distinct().collect()

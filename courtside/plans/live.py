@@ -32,6 +32,13 @@ from courtside.sources.readers import latest_box
 GAME_KEY = ["GAME_ID"]
 
 
+LIVE_SCHEMA = (
+    "GAME_ID string, GAME_DATE date, GAME_STATUS_TEXT string, HOME_TEAM_ID bigint, HOME_TEAM_NAME string, "
+    "VISITOR_TEAM_ID bigint, VISITOR_TEAM_NAME string, HOME_TEAM_SCORE bigint, VISITOR_TEAM_SCORE bigint, "
+    "LAST_UPDATED timestamp"
+)
+
+
 def refresh_live_games(st: TableStore, polls: DataFrame) -> None:
     """Replace each league's snapshot when ``polls`` hold a newer non-empty poll for it."""
     incoming = live_snapshot_of(polls)
@@ -47,7 +54,7 @@ def refresh_live_games(st: TableStore, polls: DataFrame) -> None:
 
 
 def read_live_games(st: TableStore) -> DataFrame:
-    return st.read("live_games").select(*LIVE_COLUMNS)
+    return st.read("live_games", LIVE_SCHEMA).select(*LIVE_COLUMNS)
 
 
 def live_snapshot(spark: SparkSession, root: str, store: TableStore | str | None = None) -> DataFrame:
@@ -79,9 +86,11 @@ def archive_finals(st: TableStore, spark: SparkSession, root: str, final_ids: Da
     latest = st._stable(latest)
     results = st._stable(results_of(latest))
     complete = latest.join(results.select(F.col("GAME_ID").alias("game_id")), "game_id", "left_semi")
-    st.replace_keys("player_boxscores", final_player_rows(complete).select(*PLAYER_BOX_COLUMNS), GAME_KEY)
-    st.replace_keys("team_boxscores", final_team_lines(complete).select(*TEAM_BOX_COLUMNS), GAME_KEY)
-    st.replace_keys("game_results", results, GAME_KEY)
+    # A game whose newest box score is incomplete loses its earlier rows too, until a complete one lands.
+    fetched = latest.select(F.col("game_id").alias("GAME_ID"))
+    st.replace_keys("player_boxscores", final_player_rows(complete).select(*PLAYER_BOX_COLUMNS), GAME_KEY, key_set=fetched)
+    st.replace_keys("team_boxscores", final_team_lines(complete).select(*TEAM_BOX_COLUMNS), GAME_KEY, key_set=fetched)
+    st.replace_keys("game_results", results, GAME_KEY, key_set=fetched)
     st.overwrite("pending_finals", ids.join(results.select("GAME_ID"), "GAME_ID", "left_anti"))
 
 
@@ -135,12 +144,15 @@ def replace_game_rows(spark: SparkSession, root: str, store: TableStore | str |
         latest = latest.join(applied.withColumnRenamed("GAME_ID", "game_id"), "game_id", "left").where(
             F.col("_applied").isNull() | (F.col("fetched_at") > F.col("_applied"))
         ).drop("_applied")
-    rows = final_player_rows(latest.withColumn("_f", F.col("fetched_at")))
+    latest = st._stable(latest)
+    rows = final_player_rows(latest)
     stamped = rows.join(
         latest.select(F.col("game_id").alias("GAME_ID"), F.col("fetched_at").alias("_fetched_at")), "GAME_ID"
     )
-    st.replace_keys("final_player_lines", stamped.select(*PLAYER_BOX_COLUMNS[:-1], "_fetched_at"), GAME_KEY)
-    return st.read("final_player_lines").select(*PLAYER_BOX_COLUMNS[:-1])
+    stamped = stamped.select(*PLAYER_BOX_COLUMNS[:-1], "_fetched_at")
+    fetched = latest.select(F.col("game_id").alias("GAME_ID"))
+    st.replace_keys("final_player_lines", stamped, GAME_KEY, key_set=fetched)
+    return st.read("final_player_lines", stamped.schema).select(*PLAYER_BOX_COLUMNS[:-1])
 
 
 # Reference SQL (DuckDB dialect): one result row per game of its latest final box score.

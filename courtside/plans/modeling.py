@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtside.ml import registry
 from courtside.ml.features import ADVANCED_FEATURES, BASIC_FEATURES, features_advanced, features_basic
 from courtside.ml.metrics import accuracy, confusion, roc_auc
-from courtside.ml.models import TreeParams, fit, fit_calibrated, importances, score, split_rows
+from courtside.ml.models import TreeParams, align_features, fit, fit_calibrated, importances, score, split_rows
 from courtside.operators.recent import (
     SLATE_START,
     matchup_features_of,
@@ -77,9 +77,17 @@ def train_and_evaluate(
     return metrics_row(spark, preds, train.count())
 
 
-def score_games(spark: SparkSession, root: str, params: TreeParams = BASIC) -> DataFrame:
-    """Class and win probability of every model_dataset row from the saved 11-feature classifier."""
-    model, _ = basic_model(spark, root, params)
+def score_games(
+    spark: SparkSession, root: str, store: TableStore | str | None = None, params: TreeParams = BASIC
+) -> DataFrame:
+    """Class and win probability of every model_dataset row from the classifier saved in ``store``.
+
+    That is the one train_and_evaluate() saved there. A store without one gets it first.
+    """
+    st = open_store(spark, store, "score")
+    if not st.exists("winner_model"):
+        registry.save_pipeline(basic_model(spark, root, params)[0], st.path("winner_model"))
+    model = registry.load_pipeline(st.path("winner_model"))
     rows = features_basic(model_dataset(spark, root))
     return score(model, rows)
 
@@ -125,6 +133,13 @@ def matchup_features(spark: SparkSession, root: str, start: str = SLATE_START, n
     return matchup_features_of(slate, model_dataset(spark, root), n)
 
 
+def aligned_matchup_features(spark: SparkSession, root: str) -> DataFrame:
+    """The next slate's features as serving computes them, without ratios, fitted to the trained feature list."""
+    served = matchup_features(spark, root)
+    served = served.drop(*[c for c in served.columns if c.endswith("_ratio")])
+    return align_features(served, ADVANCED_FEATURES, keep=["GAME_ID"])
+
+
 def predict_next_slate(
     spark: SparkSession,
     root: str,

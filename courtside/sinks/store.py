@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.session import checkpoint_root
+from courtside.session import checkpoint_root, hadoop_path
 
 BUCKET = "_bucket"
 
@@ -43,10 +43,7 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(conf)
+        fs, p = hadoop_path(self.spark, self.path(name))
         if not fs.exists(p):
             return False
         # A table exists once it holds a data file; an empty write leaves only markers.
@@ -59,18 +56,16 @@ class TableStore:
 
     # -- reads ------------------------------------------------------------
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         """The stored table, or an empty one of ``schema`` when it was never written."""
         if self.exists(name):
             df = self.spark.read.parquet(self.path(name))
-            return df.drop(BUCKET) if BUCKET in df.columns else df
+            # A bucket that lost all its rows holds one row of nulls; see replace_keys().
+            return df.drop(BUCKET).dropna("all") if BUCKET in df.columns else df
         if schema is None:
             raise FileNotFoundError(self.path(name))
         return self.spark.createDataFrame([], schema)
 
-    def read_raw(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
     # -- writes -----------------------------------------------------------
 
     def _stable(self, df: DataFrame) -> DataFrame:
@@ -127,7 +122,9 @@ class TableStore:
 
         ``key_set`` (key columns only) widens the deletion to keys that have no
         incoming row, so a key whose new version has no rows disappears. Only
-        the hash-bucket partitions holding affected keys are rewritten.
+        the hash-bucket partitions holding affected keys are rewritten. Spark
+        leaves a partition alone that gets no row, so each rewritten bucket that
+        would end up empty gets one row of nulls, which read() skips.
         """
         incoming = df.withColumn(BUCKET, key_bucket(keys, self.buckets))
         doomed = incoming.select(*keys)
@@ -147,7 +144,11 @@ class TableStore:
             return
         stored = self.spark.read.parquet(self.path(name)).where(F.col(BUCKET).isin(touched))
         kept = stored.join(doomed.select(*keys), list(keys), "left_anti")
-        merged = self._stable(kept.unionByName(incoming.select(*kept.columns)))
+        merged = self._stable(kept.unionByName(incoming.select(*kept.columns)).dropna("all", subset=[c for c in kept.columns if c != BUCKET]))
+        full = {r[0] for r in merged.select(BUCKET).distinct().collect()}
+        if empty := [(b,) for b in touched if b not in full]:
+            blanks = self.spark.createDataFrame(empty, f"{BUCKET} int")
+            merged = merged.unionByName(blanks, allowMissingColumns=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -13,26 +13,28 @@ arrivals. Two primitives recur in every reader:
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.schemas import LANDED
+from courtside.session import hadoop_path
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a landed or stored table under ``root``."""
-    for candidate in (f"{root.rstrip('/')}/{name}.parquet", f"{root.rstrip('/')}/{name}"):
-        if "://" in candidate or os.path.exists(candidate):
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of a landed table under ``root``: ``<name>.parquet``, a file or folder, else the folder ``<name>``."""
+    named, plain = f"{root.rstrip('/')}/{name}.parquet", f"{root.rstrip('/')}/{name}"
+    for candidate in (named, plain):
+        fs, path = hadoop_path(spark, candidate)
+        if fs.exists(path):
             return candidate
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return named
 
 
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one landed table with its declared schema."""
-    return spark.read.schema(LANDED[name]).parquet(table_path(root, name))
+    return spark.read.schema(LANDED[name]).parquet(table_path(spark, root, name))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], *tie_break: Column) -> DataFrame:

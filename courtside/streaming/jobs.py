@@ -32,6 +32,7 @@ from courtside.plans.live import archive_finals, read_live_games, refresh_live_g
 from courtside.plans.loads import open_store
 from courtside.operators.live import RESULT_COLUMNS
 from courtside.schemas import LANDED
+from courtside.session import hadoop_path
 from courtside.sinks.store import TableStore
 from courtside.sources.landed import latest_per_key, read_landed, table_path
 from courtside.sources.readers import completed_games, scoreboard_entries
@@ -44,8 +45,9 @@ def landed_stream(spark: SparkSession, root: str, name: str, files_per_batch: in
     reader = spark.readStream.schema(LANDED[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(root, name)
-    if path.endswith(".parquet") and not path.endswith("/"):
+    path = table_path(spark, root, name)
+    fs, place = hadoop_path(spark, path)
+    if fs.exists(place) and fs.getFileStatus(place).isFile():
         # A table landed as one file: watch its folder for files of that name.
         folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
@@ -80,18 +82,9 @@ def stream_live_snapshot(
         refresh_live_games(st, batch)
 
     run_stream(landed_stream(spark, root, "scoreboard_polls", files_per_batch), apply, st, "live_snapshot", once)
-    if not st.exists("live_games"):
-        return spark.createDataFrame([], LIVE_SCHEMA)
     return read_live_games(st)
 
 
-LIVE_SCHEMA = (
-    "GAME_ID string, GAME_DATE date, GAME_STATUS_TEXT string, HOME_TEAM_ID bigint, HOME_TEAM_NAME string, "
-    "VISITOR_TEAM_ID bigint, VISITOR_TEAM_NAME string, HOME_TEAM_SCORE bigint, VISITOR_TEAM_SCORE bigint, "
-    "LAST_UPDATED timestamp"
-)
-
-
 # ---------------------------------------------------------------------------
 # Finalized games
 
@@ -113,9 +106,12 @@ def stream_finalize_games(
 
     Player and team lines and the result of each such game replace the game's
     earlier rows; finals without a complete box score stay pending and are
-    retried with every later batch.
+    retried with every later batch, and once at the start of every run, since
+    box scores can land without a new poll.
     """
     st = open_store(spark, store, "stream-finals")
+    if st.exists("pending_finals"):
+        archive_finals(st, spark, root, spark.createDataFrame([], "GAME_ID string"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         archive_finals(st, spark, root, shown_final(batch))
@@ -149,11 +145,15 @@ def apply_traditional_batch(
     n: int = 5,
     buckets: int = DATASET_BUCKETS,
 ) -> None:
-    """Fold one batch of traditional fetches into team_stats and model_dataset."""
+    """Fold one batch of traditional fetches into team_stats and model_dataset.
+
+    The fetches are recorded as applied last, so a batch that stops half way is
+    applied again in full. A game's teams and season never change between
+    fetches, which makes the repeat touch the same partitions.
+    """
     fresh = st._stable(newer_fetches(st, batch.select("game_id", "fetched_at", F.col("payload.boxScoreTraditional").alias("box"))))
     if fresh.isEmpty():
         return
-    st.replace_keys("traditional_latest", fresh, ["game_id"])
     changed = fresh.select(F.col("game_id").alias("GAME_ID"))
     adv = adv_latest.join(fresh.select("game_id"), "game_id", "left_semi")
     rows = team_stats_for_model(game_frame(fresh, adv), dates)
@@ -171,6 +171,7 @@ def apply_traditional_batch(
     st.replace_keys("team_stats", rows, GAME_KEY, key_set=changed)
     if touched:
         recompute_partitions(st, touched, n, buckets)
+    st.replace_keys("traditional_latest", fresh.select("game_id", "fetched_at"), ["game_id"])
 
 
 def stream_dataset_append(

@@ -44,18 +44,3 @@ def odd(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
-
-
-def rows_of(df):
-    """Rows of a DataFrame as sortable tuples, floats rounded."""
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if v != v else round(v, 6)
-    return v
-
-
-def _key(r):
-    return tuple((x is None, str(x)) for x in r)

@@ -1,6 +1,6 @@
 """Loaders: re-runs append nothing, exports round-trip, careers replace only reloaded players."""
 
-from conftest import rows_of
+from row_compare import rows_of
 from courtside.plans.loads import bio_export, career_load, open_store, season_backfill, season_catchup
 
 

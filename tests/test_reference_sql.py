@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import rows_of
+from row_compare import rows_of
 from courtside.operators import boxscores, careers, cleaning, form, recent, validation
 from courtside.plans import dataset, live, loads, modeling
 from courtside.sources import readers
@@ -76,7 +76,7 @@ def duck(folder):
 
 
 def duck_rows(con, sql):
-    from conftest import _key, _norm
+    from row_compare import _key, _norm
 
     return sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=_key)
 

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows_of
+from row_compare import rows_of
 from courtside.plans.dataset import build_model_dataset, update_model_dataset
 from courtside.plans.live import STREAM_FINALS_SQL, daily_finalize, live_snapshot
 from courtside.plans.loads import open_store
