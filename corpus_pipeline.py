@@ -49,7 +49,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document occurs as often as the mix takes its words, rounded up or down by a draw
     seeded with its doc_id. Documents without words are not taken.
     """
-    takes = mix_sources(docs).groupBy("doc_id").agg((F.sum("taken") / F.sum("size").cast("double")).alias("_times"))
+    takes = mix_sources(docs).groupBy("doc_id").agg(F.coalesce(F.try_divide(F.sum("taken"), F.sum("size")), F.lit(0.0)).alias("_times"))
     draw = F.pmod(F.xxhash64(F.lit(SEED + 3), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     copies = takes.select(F.col("doc_id").alias("_id"), F.floor(F.col("_times") + draw).cast("int").alias("_copies")).filter("_copies > 0")
     return (

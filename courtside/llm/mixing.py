@@ -115,7 +115,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     placed = with_source(dealt.withColumn("end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))), plan, "source", "shard")
     # An even start in [0, 1), drawn per shard.
     start = F.pmod(F.xxhash64(F.lit(SEED + 2), "source", "shard"), F.lit(1 << 20)) / (1 << 20)
-    length = F.col("line") / F.col("blocks")
+    length = F.greatest("line", F.lit(1)) / F.col("blocks")
 
     def taken_before(at: Column) -> Column:
         """Words taken from the start of the line up to ``at``."""

@@ -1,23 +1,14 @@
-"""Reading input tables and staging intermediate ones in the shared folder."""
+"""Reading input tables, and staging intermediate ones in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.session import fresh_workspace
+from courtside.session import staged
+
+__all__ = ["read_table", "staged"]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``, on whatever file system holds it."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the session's shared checkpoint folder and read back.
-
-    Later steps reread the files, so a lost executor costs no recomputation of what
-    came before, and a value that two branches use is the same in both.
-    """
-    path = fresh_workspace(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
