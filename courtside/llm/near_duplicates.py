@@ -41,6 +41,8 @@ MIN_MATCHES = 14
 #: Documents and shingles that a comparing task holds from one side of a block.
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
+#: 64-bit words of the filter that keeps texts without a possible partner out of shuffles.
+FILTER_WORDS = 1 << 18
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,11 +114,10 @@ def _links(texts: DataFrame, documents: DataFrame) -> DataFrame:
     )
     members = staged(postings.join(leaders, "value").select("leader", "node", "n_shingles").distinct(), "members")
     blocks = _blocks(members)
-    sets = (
-        documents.select("doc_id", "text")
-        .join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .mapInArrow(_full_sets, "node long, shingles binary, signature binary")
-    )
+    # The few other rows that pass drop out of the join with blocks.
+    sets = _likely_rows(
+        documents.select(F.col("doc_id").cast("long"), "text"), members.select(F.col("node").alias("doc_id"))
+    ).mapInArrow(_full_sets, "node long, shingles binary, signature binary")
     return (
         blocks.join(sets, "node")
         .groupBy("leader", "i", "j")
@@ -124,6 +125,23 @@ def _links(texts: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def _likely_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``documents`` with a wanted doc_id, and few others, found without a shuffle.
+
+    A Bloom filter with one hash function, as a table of ``FILTER_WORDS`` rows at most, so
+    its broadcast has a fixed bound. The more ids are wanted, the more other rows pass.
+    """
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS)).alias("_word")
+    bit = F.expr("shiftleft(1L, CAST(shiftrightunsigned(xxhash64(doc_id), 58) AS INT))")
+    bits = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        documents.withColumn("_word", word)
+        .join(F.broadcast(bits), "_word")
+        .filter(F.col("_bits").bitwiseAND(bit) != 0)
+        .select(*documents.columns)
+    )
+
+
 def _blocks(members: DataFrame) -> DataFrame:
     """Deal each group's members to blocks: every two parts meet in one block, the leader is in all."""
     sizes = members.groupBy("leader").agg(
