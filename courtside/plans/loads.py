@@ -61,11 +61,11 @@ def open_store(spark: SparkSession, store: TableStore | str | None, label: str)
 
 def _load_tabular(st: TableStore, tab_latest: DataFrame) -> None:
     """Gate tabular box scores, quarantine the rejected, append accepted games' lines."""
-    tab = st._stable(tab_latest)
-    verdict = judge_tabular(tab)
+    # Only verdicts and parsed lines are stored on the way, never whole payloads.
+    verdict = st._stable(judge_tabular(tab_latest))
     st.overwrite("quarantine_tabular", verdict.where(~F.col("accepted")).select("GAME_ID", "reason"))
     ok_ids = verdict.where(F.col("accepted")).select(F.col("GAME_ID").alias("game_id"))
-    ok = tab.join(ok_ids, "game_id", "left_semi")
+    ok = tab_latest.join(ok_ids, "game_id", "left_semi")
     st.append_new("player_boxscores", tabular_player_lines(ok).select(*PLAYER_BOX_COLUMNS), GAME_KEY, bucket_by=GAME_KEY)
     st.append_new("team_boxscores", tabular_team_lines(ok).select(*TEAM_BOX_COLUMNS), GAME_KEY, bucket_by=GAME_KEY)
 
@@ -120,10 +120,14 @@ def wide_player_lines(trad_latest: DataFrame, adv_latest: DataFrame) -> DataFram
         "TEAM_ID",
         F.col("p.firstName").alias("firstName"),
         F.col("p.familyName").alias("familyName"),
+        F.col("p.position").alias("position"),
         F.col("p.statistics").alias("statistics"),
     )
     adv = player_rows(adv_latest).select(
-        "GAME_ID", F.col("p.personId").alias("PLAYER_ID"), F.col("p.statistics").alias("statistics_adv")
+        "GAME_ID",
+        F.col("p.personId").alias("PLAYER_ID"),
+        F.col("p.position").alias("position_adv"),
+        F.col("p.statistics").alias("statistics_adv"),
     )
     return flatten_structs(trad.join(adv, ["GAME_ID", "PLAYER_ID"], "left"))
 
@@ -133,14 +137,13 @@ def advanced_player_load(spark: SparkSession, root: str, store: TableStore | str
 
     Appends player_boxscores_adv and team_boxscores_adv for games not stored
     yet, and writes a load audit (games found, new, failed) with the failed
-    ids as a retry list. Returns the stored wide player lines.
+    ids as a retry list. Returns the stored wide player lines without positions.
     """
     st = open_store(spark, store, "advanced-load")
     listed = game_log_rows(spark, root).select(F.col("GAME_ID").alias("game_id")).distinct()
     listed = st._stable(listed)
     trad = latest_box(spark, root, "boxscore_traditional").join(listed, "game_id", "left_semi")
     adv = latest_box(spark, root, "boxscore_advanced").join(listed, "game_id", "left_semi")
-    trad = st._stable(trad)
 
     stored_ids = st._stable(
         st.read("player_boxscores_adv").select("GAME_ID").distinct()
@@ -167,7 +170,14 @@ def advanced_player_load(spark: SparkSession, root: str, store: TableStore | str
             F.count_if(F.col("ok").isNull()).alias("failed"),
         ),
     )
-    return st.read("player_boxscores_adv")
+    return st.read("player_boxscores_adv").drop("position", "position_adv")
+
+
+def player_boxscores_adv(spark: SparkSession, root: str, store: TableStore | str | None = None) -> DataFrame:
+    """Load wide player box scores and return the stored lines of known players, positions included."""
+    st = open_store(spark, store, "advanced-load")
+    advanced_player_load(spark, root, st)
+    return st.read("player_boxscores_adv").where(F.col("PLAYER_ID").isNotNull())
 
 
 def career_load(spark: SparkSession, root: str, store: TableStore | str | None = None) -> DataFrame:
@@ -308,3 +318,9 @@ SELECT t.game_id AS GAME_ID, t.p.personId AS PLAYER_ID, t.team_id AS TEAM_ID, t.
 FROM t LEFT JOIN a ON t.game_id = a.game_id AND t.p.personId = a.p.personId
 WHERE t.game_id IN (SELECT GAME_ID FROM games)
 """
+
+# The same lines with both payloads' positions, for players with an id.
+PLAYER_BOXSCORES_ADV_SQL = ADVANCED_PLAYER_LOAD_SQL.replace(
+    "t.p.familyName AS familyName,",
+    "t.p.familyName AS familyName, t.p.position AS position, a.p.position AS position_adv,",
+) + "  AND t.p.personId IS NOT NULL\n"

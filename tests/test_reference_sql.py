@@ -63,6 +63,7 @@ CASES = {
     "features_advanced": (dataset.features_advanced_query, dataset.FEATURES_ADVANCED_SQL),
     "matchup_features": (modeling.matchup_features, modeling.MATCHUP_FEATURES_SQL),
     "advanced_player_load": (loads.advanced_player_load, loads.ADVANCED_PLAYER_LOAD_SQL),
+    "player_boxscores_adv": (loads.player_boxscores_adv, loads.PLAYER_BOXSCORES_ADV_SQL),
     "slate_pick_labels": (recent.slate_pick_labels, recent.SLATE_PICK_LABELS_SQL),
 }
 
