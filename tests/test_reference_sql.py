@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from row_compare import rows_of
-from courtside.operators import boxscores, careers, cleaning, form, recent, validation
+from courtside.operators import boxscores, careers, cleaning, form, recent, standings, validation
 from courtside.plans import dataset, live, loads, modeling
 from courtside.sources import readers
 
@@ -64,6 +64,7 @@ CASES = {
     "matchup_features": (modeling.matchup_features, modeling.MATCHUP_FEATURES_SQL),
     "advanced_player_load": (loads.advanced_player_load, loads.ADVANCED_PLAYER_LOAD_SQL),
     "player_boxscores_adv": (loads.player_boxscores_adv, loads.PLAYER_BOXSCORES_ADV_SQL),
+    "season_standings": (standings.season_standings, standings.SEASON_STANDINGS_SQL),
     "slate_pick_labels": (recent.slate_pick_labels, recent.SLATE_PICK_LABELS_SQL),
 }
 
