@@ -222,8 +222,8 @@ def read_boxscore_advanced(spark: SparkSession, root: str) -> DataFrame:
     return side_rows(latest_box(spark, root, "boxscore_advanced"), ["minutes", *ADVANCED_STATS], with_name=False)
 
 
-def player_rows(latest: DataFrame) -> DataFrame:
-    """One row per player of both sides, stamped with game, team and side.
+def player_rows(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per player of both sides, stamped with game, team, side and the ``keep`` columns of ``latest``.
 
     A personId listed twice in one game keeps its first entry, home side first.
     The players' ``statistics`` struct is kept whole for the caller to flatten.
@@ -241,9 +241,10 @@ def player_rows(latest: DataFrame) -> DataFrame:
             for side, home in SIDES
         ]
     )
-    per_side = latest.select("game_id", F.posexplode(sides).alias("side_pos", "side")).where(F.col("side").isNotNull())
-    players = per_side.select(
+    exploded = latest.select("game_id", *keep, F.posexplode(sides).alias("side_pos", "side"))
+    players = exploded.where(F.col("side").isNotNull()).select(
         F.col("game_id").alias("GAME_ID"),
+        *keep,
         F.col("side.teamId").alias("TEAM_ID"),
         F.col("side.HOME").alias("HOME"),
         "side_pos",

@@ -7,7 +7,18 @@ import duckdb
 import pytest
 
 from row_compare import rows_of
-from courtside.operators import boxscores, careers, cleaning, form, recent, standings, validation
+from courtside.operators import (
+    averages,
+    boxscores,
+    careers,
+    cleaning,
+    form,
+    game_flow,
+    recent,
+    reconcile,
+    standings,
+    validation,
+)
 from courtside.plans import dataset, live, loads, modeling
 from courtside.sources import readers
 
@@ -65,6 +76,9 @@ CASES = {
     "advanced_player_load": (loads.advanced_player_load, loads.ADVANCED_PLAYER_LOAD_SQL),
     "player_boxscores_adv": (loads.player_boxscores_adv, loads.PLAYER_BOXSCORES_ADV_SQL),
     "season_standings": (standings.season_standings, standings.SEASON_STANDINGS_SQL),
+    "player_season_averages": (averages.player_season_averages, averages.PLAYER_SEASON_AVERAGES_SQL),
+    "game_flow": (game_flow.game_flow, game_flow.GAME_FLOW_SQL),
+    "reconcile_scores": (reconcile.reconcile_scores, reconcile.RECONCILE_SCORES_SQL),
     "slate_pick_labels": (recent.slate_pick_labels, recent.SLATE_PICK_LABELS_SQL),
 }
 
