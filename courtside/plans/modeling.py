@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions import confidence_label, season_of_date
+from courtside.functions.labels import CONFIDENCE_BANDS, EVEN_MATCH
 from courtside.ml import registry
 from courtside.ml.features import ADVANCED_FEATURES, BASIC_FEATURES, features_advanced, features_basic
 from courtside.ml.metrics import accuracy, confusion, roc_auc
@@ -20,6 +24,7 @@ from courtside.plans.dataset import MODEL_DATASET_SQL, matchup_columns_sql, mode
 from courtside.operators.recent import NEXT_GAME_DAY_SQL
 from courtside.schemas import ADVANCED_STATS
 from courtside.plans.loads import open_store
+from courtside.session import checkpoint_root
 from courtside.sinks.store import TableStore
 
 DATASET_TABLES = ["gamelog_responses", "boxscore_traditional", "boxscore_advanced"]
@@ -101,6 +106,37 @@ def feature_importance(spark: SparkSession, root: str, params: TreeParams = BASI
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
+def season_backtest(spark: SparkSession, root: str, params: TreeParams = BASIC) -> DataFrame:
+    """How a classifier trained on all earlier seasons does in each season, beside picking the home team.
+
+    One row per season but the earliest. ``roc_auc`` is null where a season has one outcome only.
+    """
+    checkpoint_root(spark)
+    rows = (
+        features_basic(model_dataset(spark, root))
+        .withColumns({"SEASON": season_of_date(F.col("GAME_DATE")), "HOME": F.col("is_home")})
+        .where(F.col("SEASON").isNotNull())
+        .checkpoint()
+    )
+    sizes = {r["SEASON"]: r["count"] for r in rows.groupBy("SEASON").count().collect()}  # one row per season
+    seasons = sorted(sizes)
+
+    def test(season: str) -> tuple:
+        model = fit(rows.where(F.col("SEASON") < season), BASIC_FEATURES, params)
+        held = score(model, rows.where(F.col("SEASON") == season), keep=("WIN", "HOME"))
+        right = [F.avg((F.col("WIN") == F.col(pick)).cast("double")) for pick in ("prediction", "HOME")]
+        by_model, by_home = held.agg(*right).first()
+        area = roc_auc(held, label="WIN", score="probability").first()["roc_auc"]
+        return season, sum(sizes[s] for s in seasons if s < season), sizes[season], by_model, area, by_home
+
+    # The seasons' fits are independent series of small jobs, so some run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        tested = list(pool.map(test, seasons[1:]))
+    return spark.createDataFrame(
+        tested, "SEASON string, n_train bigint, n_test bigint, accuracy double, roc_auc double, home_accuracy double"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Calibrated 43-feature model and the next slate
 
@@ -127,6 +163,28 @@ def train_calibrated(spark: SparkSession, root: str, params: TreeParams = CALIBR
     return scored.select("GAME_ID", "TEAM_ID", F.col("WIN").cast("int").alias("label"), "probability", "prediction")
 
 
+def confidence_track_record(spark: SparkSession, root: str, params: TreeParams = CALIBRATED) -> DataFrame:
+    """How often the calibrated classifier's picks came true in held-out games, per confidence label.
+
+    Every label has a row. ``mean_probability`` is what the picked sides were given on average.
+    """
+    model = calibrated_model(spark, root, params)
+    _, test = _advanced_split(spark, root)
+    p = F.col("probability")
+    games = model.transform(test.where(F.col("is_home") == 1), keep=("WIN",))
+    record = games.groupBy(confidence_label(p).alias("CONFIDENCE")).agg(
+        F.count("*").alias("games"),
+        F.count_if(F.col("prediction") == F.col("WIN")).alias("correct"),
+        F.avg(F.greatest(p, 1 - p)).alias("mean_probability"),
+    )
+    labels = spark.createDataFrame([(label,) for *_, label in CONFIDENCE_BANDS] + [(EVEN_MATCH,)], "CONFIDENCE string")
+    return (
+        labels.join(record, "CONFIDENCE", "left")
+        .fillna(0, ["games", "correct"])
+        .select("CONFIDENCE", "games", "correct", F.try_divide("correct", "games").alias("hit_rate"), "mean_probability")
+    )
+
+
 def matchup_features(spark: SparkSession, root: str, start: str = SLATE_START, n: int = 20) -> DataFrame:
     """Serving features of each game of the next slate, in the 43-feature training layout."""
     slate = next_game_day(spark, root, start)
