@@ -15,8 +15,10 @@ from courtside.llm.packing import pack
 from courtside.llm.quality import ACCEPT_FROM, quality, trained_quality
 from courtside.llm.tables import read_table, staged
 
-#: Share of the likeliest language below which a text counts as being in none.
+#: Share of the likeliest language among the learned ones below which a text's language is unclear.
 MIN_LANGUAGE_SHARE = 0.5
+#: Share of a text that its likeliest language must explain; below, the text is in none of them.
+MIN_EXPLAINED = 0.5
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,15 +28,16 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def accept_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or without a clear language.
+    """Drop documents without a letter, without a clear language or in none of the learned ones.
 
     If no row names its language, nothing can be learned and all documents stay.
     """
     names, chance = trained_language(docs)
     if not names:
         return docs
-    judged = language(F.col("text"), names, chance)
-    return docs.filter((judged["lang_pred"] != UNDETERMINED) & (judged["score"] >= MIN_LANGUAGE_SHARE))
+    judged = docs.withColumn("_language", language(F.col("text"), names, chance, explained=True))
+    clear = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= MIN_LANGUAGE_SHARE)
+    return judged.filter(clear & (F.col("_language.explained") >= MIN_EXPLAINED)).drop("_language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

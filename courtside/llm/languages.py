@@ -33,6 +33,8 @@ TRAINING_PASSES = 4
 #: Longest piece used, and the length from which a word is scored in parts, in bytes.
 PIECE_BYTES = 8
 WORD_BYTES = 24
+#: A language explains a word unless the word is this many times likelier without one.
+DOUBT = 10
 
 _CLASSES = byte_classes(bytes(b for b in range(128) if not chr(b).isalpha()))
 _FOLD = lower_ascii()
@@ -161,27 +163,65 @@ def fit_languages(sample: DataFrame) -> tuple[list[str], np.ndarray]:
     return [m.label for m in models], np.array([np.frombuffer(m.chance, "<f4") for m in models]).T
 
 
-def language(text: Column, names: list[str], chance: np.ndarray) -> Column:
+def letter_chances(pieces: Pieces, chance: np.ndarray) -> np.ndarray:
+    """How often each byte occurs in the pieces of all languages, each language counting the same."""
+    below = chance.mean(axis=1, dtype=float)
+    edges = np.flatnonzero(pieces.next)
+    nodes = pieces.next[edges]
+    order = np.argsort(-nodes)  # a node's number is less than those of the nodes below it
+    for parent, node in zip((edges[order] // 256).tolist(), nodes[order].tolist()):
+        below[parent] += below[node]
+    found = np.bincount(edges % 256, below[nodes], 256)
+    return found / found.sum()
+
+
+def explained_words(pieces: Pieces, letters: np.ndarray, chance: np.ndarray, per_word: np.ndarray) -> np.ndarray:
+    """Whether each language explains each word, given ``per_word``, the word's probabilities in them.
+
+    They are held against two models that know no language: single letters as frequent as in
+    all languages together, and pieces that are all equally likely.
+    """
+    single = np.log(letter_chances(pieces, chance))
+    by_letters = np.where(letters > 0, single[letters], 0).sum(axis=1)
+    by_pieces = word_probabilities(pieces, letters, (pieces.whole / pieces.whole.sum())[:, None])[:, 0]
+    return per_word >= np.maximum(by_letters, by_pieces)[:, None] - np.log(DOUBT)
+
+
+def _per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the word rows of every text."""
+    total = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values, axis=0)])
+    return total[first[1:]] - total[first[:-1]]
+
+
+def language(text: Column, names: list[str], chance: np.ndarray, explained: bool = False) -> Column:
     """The likeliest language of each whole text and its share among all languages.
 
     A struct of lang_pred and score. A null text or one without a letter is ``und`` with
     score 0, as is every text if no language was learned. Equal scores go to the first name.
+
+    The likeliest of the learned languages may still explain next to nothing, as in texts of
+    other languages or random letters. With ``explained`` the struct also has that field: the
+    share of the text's word bytes that stand in words which lang_pred explains.
     """
+    fields = {"lang_pred": UNDETERMINED, "score": 0.0} | ({"explained": 0.0} if explained else {})
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double" + ", explained double" * explained)
     def judge(texts: pa.Array) -> pa.Array:
-        best, share = [], []
+        best, share, known = [], [], []
         for part in slices_by_bytes(texts, 4 << 20):
             letters, row, first, _ = distinct_words(part)
-            per_word = word_probabilities(vocabulary(), letters, chance)[row]
-            total = np.concatenate([np.zeros((1, len(names))), np.cumsum(per_word, axis=0)])
-            scores = total[first[1:]] - total[first[:-1]]
+            per_word = word_probabilities(vocabulary(), letters, chance)
+            scores = _per_text(per_word[row], first)
             best.append(scores.argmax(axis=1))
             share.append(1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1))
+            if explained:
+                size = (letters > 0).sum(axis=1, keepdims=True)
+                found = _per_text((explained_words(vocabulary(), letters, chance, per_word) * size)[row], first)
+                known.append(found[np.arange(len(found)), best[-1]] / np.maximum(_per_text(size[row], first)[:, 0], 1))
         labels = pa.array(names, pa.string()).take(pa.array(np.concatenate(best)))
-        return pa.StructArray.from_arrays([labels, pa.array(np.concatenate(share))], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([labels, *(pa.array(np.concatenate(c)) for c in (share, known) if c)], list(fields))
 
-    nothing = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    nothing = F.struct(*[F.lit(v).alias(k) for k, v in fields.items()])
     if not names:
         return nothing
     return F.when(text.rlike(r"\p{L}"), judge(text)).otherwise(nothing)

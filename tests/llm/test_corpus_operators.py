@@ -187,6 +187,19 @@ def test_languages_of_held_out_rows(documents):
     assert [rows[i].lang_pred for i in (203, 204, 205, 206)] == ["und"] * 4
 
 
+def test_language_stage_drops_texts_in_no_learned_language(spark, documents):
+    rng = random.Random(8)
+    # Made up for the test: texts of random letters, and of Polish words, which no labelled row has.
+    polish = "nie się że jest przez który oraz być także więc".split()
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(n)) for n in (5, 20, 200)]
+    foreign = [" ".join(rng.choices(polish, k=n)) for n in (5, 20, 200)]
+    clean = {r[0]: r[1] for r in document_rows()[:160] if "spam" not in r[1]}
+    added = spark.createDataFrame([(500 + i, t, None, None, None) for i, t in enumerate(noise + foreign)], SCHEMA)
+    docs = documents.select(*added.columns).union(added)
+    kept = {r.doc_id for r in corpus_pipeline.accept_language(spark, docs, "").select("doc_id").collect()}
+    assert clean.keys() <= kept and not kept & set(range(500, 506))
+
+
 def test_quality_of_held_out_rows(spark, documents):
     bad = {r[0]: int("spam" not in r[1]) for r in document_rows()[:160]}
     labels = spark.createDataFrame([*bad.items(), (None, 1), (7, None)], "doc_id long, quality int")
