@@ -3,14 +3,15 @@
 Every pair of neighbouring words votes for the templates that hold the same pair. The
 vote names a diagonal: the pair's place in the document less its place in the template.
 Pairs of one intact passage share a diagonal; an added or dropped word moves the rest of
-the passage to a neighbouring one, so diagonals close together are merged before votes
-are counted. A phrase of the base list must stand word for word. A longer license text
-may differ in a fifth of its pairs.
+the passage to a neighbouring one. A span is therefore a chain of votes that go forward in
+both the document and the template, each on a diagonal close to the last one's, so a pair
+that the document repeats counts once. A phrase of the base list must stand word for word.
+A longer license text may differ in a fifth of its pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.tables import read_table
@@ -33,7 +34,7 @@ PASSAGES = {
 }
 #: Share of a passage's word pairs that a span must hold.
 MIN_SHARE = 0.8
-#: Diagonals at most this far apart belong to one span.
+#: Diagonals of neighbouring votes in a span are at most this far apart.
 MAX_SHIFT = 2
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -51,6 +52,30 @@ def _templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema).withColumn("gram", F.xxhash64("first", "second"))
 
 
+def _longest_span(votes: Column, pairs: Column) -> Column:
+    """The most votes (pos, at) that one span can hold; ``votes`` are sorted.
+
+    Only votes at most a template's length back can come before another in a span, so no
+    more than those are kept while going through the document.
+    """
+
+    def latest(state: Column) -> Column:
+        return F.greatest(state["most"], F.get(F.reverse(state["recent"]), F.lit(0))["held"])
+
+    def add(state: Column, vote: Column) -> Column:
+        def leads(one: Column) -> Column:
+            forward = (one["pos"] < vote["pos"]) & (one["at"] < vote["at"])
+            return forward & (F.abs(vote["pos"] - vote["at"] - one["pos"] + one["at"]) <= MAX_SHIFT)
+
+        before = F.array_max(F.filter(state["recent"], leads))["held"]
+        held = F.struct((F.coalesce(before, F.lit(0)) + 1).alias("held"), vote["pos"].alias("pos"), vote["at"].alias("at"))
+        near = F.filter(state["recent"], lambda one: one["pos"] >= vote["pos"] - pairs - MAX_SHIFT)
+        return F.struct(latest(state).alias("most"), F.concat(near, F.array(held)).alias("recent"))
+
+    nothing = F.array().cast("array<struct<held: int, pos: int, at: int>>")
+    return F.aggregate(votes, F.struct(F.lit(0).alias("most"), nothing.alias("recent")), add, latest)
+
+
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """License labels of every row of ``documents`` (doc_id, text; other columns are ignored).
 
@@ -71,20 +96,17 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     votes = (
         pairs.join(F.broadcast(_templates(documents.sparkSession)), same, "left")
         .filter("template IS NOT NULL OR pos IS NULL OR pos = 0")
-        .select("row", "doc_id", "n_words", "template", "label", "base", "pairs", (F.col("pos") - F.col("at")).alias("diagonal"))
+        .select("row", "doc_id", "n_words", "template", "label", "base", "pairs", "pos", "at")
         .repartition("row")
     )
-    keys = ["row", "doc_id", "n_words", "template", "label", "base", "pairs"]
-    by_diagonal = votes.groupBy(*keys, "diagonal").agg(F.count("template").alias("votes"))
-    line = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("base") | (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(line) > MAX_SHIFT)
+    # A phrase has a span on each of its diagonals, a passage its longest one.
+    diagonal = F.when(F.col("base"), F.col("pos") - F.col("at"))
+    passage = F.when(~F.col("base"), F.struct("pos", "at"))
     spans = (
-        by_diagonal.withColumn("apart", apart.cast("int"))
-        .withColumn("span", F.sum("apart").over(line))
-        .groupBy(*keys, "span")
-        .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"))
-        .withColumn("share", F.coalesce(F.col("votes") / F.col("pairs"), F.lit(0.0)))
-        .withColumn("share", F.least(F.lit(1.0), "share"))
+        votes.groupBy("row", "doc_id", "n_words", "template", "label", "base", "pairs", diagonal.alias("start"))
+        .agg(F.count("template").alias("votes"), F.array_sort(F.collect_list(passage)).alias("places"))
+        .withColumn("held", F.when(F.col("base"), F.col("votes")).otherwise(_longest_span(F.col("places"), F.col("pairs"))))
+        .withColumn("share", F.coalesce(F.col("held") / F.col("pairs"), F.lit(0.0)))
     )
     found = F.col("share") >= F.when(F.col("base"), 1.0).otherwise(MIN_SHARE)
     base = F.col("base") & found

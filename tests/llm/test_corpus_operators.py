@@ -221,6 +221,23 @@ def test_license_phrases_equal_brute_force(spark, documents):
     assert found(203) == (0, 0, None, None, "", "") and rows[203].score == 0
 
 
+def test_license_passages_need_different_pairs_in_order(spark):
+    mpl = "this source code form is subject to the terms of the mozilla public license"
+    words = mpl.split()
+    # Made up for the test: a repeated pair, a passage in shuffled parts, and whole or slightly changed ones.
+    made = {
+        1: "CC BY, CC BY, CC BY, CC BY",
+        2: "CC BY\n" * 500,
+        3: " ".join(words[7:] + words[:7]),
+        4: "x " * 50 + mpl + " y" * 50,
+        5: " ".join(words[:5] + ["really"] + words[5:]),
+        6: "cc by cc by licensed under cc by nc cc by",
+    }
+    rows = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(made.items()), "doc_id long, text string")).collect()}
+    assert {i: r.labels for i, r in rows.items()} == {1: "cc-by", 2: "cc-by", 3: "", 4: "mpl", 5: "mpl", 6: "cc-by,cc-by-nc"}
+    assert rows[3].score == 6 / 13 and rows[4].score == 1 and rows[5].score == 12 / 13
+
+
 def vectors(spark, rng, n=400, width=16):
     """Made-up vectors with groups of near copies, copies, and rows that can't be used."""
     x = rng.normal(size=(n, width))
