@@ -23,14 +23,48 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening passages of public license texts, which may differ a little, and their labels.
+#: Characteristic passages of public license texts, which may differ a little, by label: how
+#: a license opens, what it grants and asks for, and how it disclaims warranty and liability.
 PASSAGES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "this work is licensed under a creative commons attribution": "cc-by",
-    "licensed under cc by nc": "cc-by-nc",
+    "mit": [
+        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "to deal in the software without restriction including without limitation the rights to use copy modify merge publish",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+        "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of",
+        "in no event shall the authors or copyright holders be liable for any claim damages or other liability",
+    ],
+    "bsd": [
+        "redistribution and use in source and binary forms with or without modification are permitted",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software",
+        "any express or implied warranties including but not limited to the implied warranties of merchantability and fitness",
+        "be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to procurement",
+    ],
+    "apache": [
+        "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license",
+        "you must cause any modified files to carry prominent notices stating that you changed the files",
+        "software distributed under the license is distributed on an as is basis without warranties or conditions of any kind",
+    ],
+    "gpl": [
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu",
+        "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of",
+        "verbatim copies of the program s source code as you receive it in any medium provided that you conspicuously and appropriately",
+        "there is no warranty for the program to the extent permitted by applicable law except when otherwise stated in writing",
+    ],
+    "mpl": [
+        "this source code form is subject to the terms of the mozilla public license",
+        "all distribution of covered software in source code form including any modifications that you create",
+        "covered software is provided under this license on an as is basis without warranty of any kind",
+    ],
+    "cc-by": [
+        "this work is licensed under a creative commons attribution",
+        "you must give appropriate credit provide a link to the license and indicate if changes were made",
+    ],
+    "cc-by-nc": [
+        "licensed under cc by nc",
+        "noncommercial means not primarily intended for or directed towards commercial advantage or monetary compensation",
+    ],
 }
 #: Share of a passage's word pairs that a span must hold.
 MIN_SHARE = 0.8
@@ -43,7 +77,8 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def _templates(spark: SparkSession) -> DataFrame:
     """One row per word pair of every template; their number is fixed by the lists above."""
     rows = []
-    for number, (text, label) in enumerate([*PHRASES.items(), *PASSAGES.items()]):
+    passages = [(text, label) for label, texts in PASSAGES.items() for text in texts]
+    for number, (text, label) in enumerate([*PHRASES.items(), *passages]):
         words = text.split()
         rows += [
             (a, b, number, k, label, number < len(PHRASES), len(words) - 1) for k, (a, b) in enumerate(zip(words, words[1:]))

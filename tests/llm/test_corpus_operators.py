@@ -238,6 +238,21 @@ def test_license_passages_need_different_pairs_in_order(spark):
     assert rows[3].score == 6 / 13 and rows[4].score == 1 and rows[5].score == 12 / 13
 
 
+def test_other_parts_of_license_texts_are_found(spark):
+    parts = {
+        "mit": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF',
+        "bsd": "1. Redistributions of source code must retain the above copyright\n   notice, this list of conditions and the following disclaimer.",
+        "apache": 'distributed under the License is distributed on an "AS IS" BASIS,\n WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+        "gpl": "THERE IS NO WARRANTY FOR THE PROGRAM, TO THE EXTENT PERMITTED BY\nAPPLICABLE LAW. EXCEPT WHEN OTHERWISE STATED IN WRITING",
+        "mpl": 'Covered Software is provided under this License on an "as is"\n basis, without warranty of any kind, either expressed, implied',
+        "cc-by": "You must give appropriate credit, provide a link to the license, and indicate if changes were made.",
+        "cc-by-nc": "NonCommercial means not primarily intended for or directed towards commercial advantage or monetary compensation.",
+        "": "This software comes with a warranty of two years, and the terms of the sale are listed below.",
+    }
+    docs = spark.createDataFrame(list(parts.items()), "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {label: label for label in parts}
+
+
 def vectors(spark, rng, n=400, width=16):
     """Made-up vectors with groups of near copies, copies, and rows that can't be used."""
     x = rng.normal(size=(n, width))
