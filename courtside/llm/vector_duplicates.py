@@ -144,13 +144,11 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare_buckets(filed: DataFrame) -> DataFrame:
     """Per task and node: links counted there, and another node that it is connected to, or null."""
-    entries = filed.select("node", F.posexplode("buckets").alias("place", "bucket")).select(
-        "node", "bucket", (F.col("place") % (1 + HASHES) == 0).cast("int").alias("own")
-    )
+    entries = filed.select("node", F.explode("buckets").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.sum("own").alias("filed"))
-        .filter("n > 1 AND filed > 0")
+        .agg(F.count("*").alias("n"))
+        .filter("n > 1")
         .select("bucket", F.ceil(F.col("n") / PART_VECTORS).cast("int").alias("parts"))
     )
     members = staged(
@@ -205,7 +203,10 @@ def _compare(task: pa.Table) -> pa.Table:
 
 
 def _first_shared(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The bucket in which each pair (a, b) counts: the least one of the first table where they meet, or -1."""
+    """The bucket in which each pair (a, b) counts: the least one of the first table where they meet.
+
+    Vectors meet in every bucket that each is filed in or looks into.
+    """
     first = np.full(len(a), -1, np.int64)
     for table in range(TABLES):
         open_ = np.flatnonzero(first < 0)
@@ -213,8 +214,6 @@ def _first_shared(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             break
         one, two = keys[a[open_], table], keys[b[open_], table]
         none = np.iinfo(np.int64).max
-        met = np.minimum(
-            np.where((two == one[:, :1]).any(axis=1), one[:, 0], none), np.where((one == two[:, :1]).any(axis=1), two[:, 0], none)
-        )
+        met = np.where((one[:, :, None] == two[:, None, :]).any(axis=2), one, none).min(axis=1)
         first[open_] = np.where(met < none, met, -1)
     return first

@@ -287,6 +287,18 @@ def test_similar_vectors_equal_brute_force(spark):
     assert all(tuple(got[i]) == (i, 0, i, True) for i in range(1000, 1006))
 
 
+def test_every_link_found_between_vectors_is_counted(spark):
+    rng, n = np.random.default_rng(5), 1500
+    x, y = (v / np.linalg.norm(v, axis=1)[:, None] for v in rng.normal(size=(2, n, 64)))
+    y -= (x * y).sum(axis=1)[:, None] * x
+    y = 0.901 * x + (1 - 0.901**2) ** 0.5 * y / np.linalg.norm(y, axis=1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([x, y]))]
+    got = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    joined = [i for i in range(n) if got[n + i].component_id == i]
+    assert len(joined) > 0.97 * n
+    assert all(got[i].n_links == got[n + i].n_links == (i in set(joined)) for i in range(n))
+
+
 def test_fast_transform_is_the_hadamard_matrix():
     h = hadamard(np.eye(8)) * 8**0.5
     assert (np.abs(h.round(9)) == 1).all() and np.allclose(h @ h.T, 8 * np.eye(8))
