@@ -76,6 +76,8 @@ def _side(side: str, adv: str, home: int) -> Column:
 
 
 def _with_date(games: DataFrame, dates: DataFrame | None) -> DataFrame:
+    if "GAME_DATE" in games.columns:
+        return games
     if dates is None:
         return games.withColumn("GAME_DATE", F.try_to_date(F.substring("gameDate", 1, 10), "yyyy-MM-dd"))
     return games.join(dates.select("GAME_ID", "GAME_DATE"), "GAME_ID")
@@ -85,7 +87,7 @@ def team_stats_from_games(games: DataFrame, dates: DataFrame | None = None) -> D
     """team_stats: two rows per accepted game, each side's statistics with its advanced ones.
 
     ``dates`` (GAME_ID, GAME_DATE) both restricts the games and supplies their
-    dates; without it the payload's gameDate is used.
+    dates; without it they keep the GAME_DATE they have, or else take the payload's gameDate.
     """
     g = _with_date(games.where(accepted(games)), dates)
     sides = F.array(_side("home", "adv_home", 1), _side("away", "adv_away", 0))

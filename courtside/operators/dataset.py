@@ -25,8 +25,6 @@ from courtside.operators.boxscores import (
 from courtside.operators.windows import rolling_mean_strict
 from courtside.schemas import ADVANCED_STATS, TRADITIONAL_COUNTS
 
-TEAM_BUCKET = "_team_bucket"
-
 TEAM_STATS_TYPES = {
     "TEAM_ID": "bigint",
     "HOME": "int",
@@ -65,6 +63,8 @@ def schema_of(types: dict[str, str], columns: list[str]) -> T.StructType:
 
 TEAM_STATS_SCHEMA = schema_of(TEAM_STATS_TYPES, TEAM_STATS_COLUMNS)
 MODEL_DATASET_SCHEMA = schema_of(MODEL_DATASET_TYPES, MODEL_DATASET_COLUMNS)
+#: model_dataset without the form, which depends on other games.
+UNROLLED_SCHEMA = schema_of(MODEL_DATASET_TYPES, MODEL_DATASET_COLUMNS[: -len(ROLLING_STATS)])
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -72,19 +72,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def team_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("TEAM_ID"), F.lit(buckets)).cast("int")
-
-
-def finish(rows: DataFrame, n: int = 5) -> DataFrame:
-    """Label outcome and margin, add same-season form, then turn numeric nulls into 0."""
+def finish(rows: DataFrame, n: int = 5, rolling: bool = True) -> DataFrame:
+    """Label outcome and margin, add same-season form unless told not to, then turn numeric nulls into 0."""
     labelled = label_outcome(rows)
-    rolled = rolling_mean_strict(labelled, ROLLING_STATS, n)
-    numeric = [f.name for f in MODEL_DATASET_SCHEMA.fields if isinstance(f.dataType, T.NumericType)]
+    rolled = rolling_mean_strict(labelled, ROLLING_STATS, n) if rolling else labelled
+    numeric = [f.name for f in MODEL_DATASET_SCHEMA.fields if isinstance(f.dataType, T.NumericType) and f.name in rolled.columns]
     return rolled.fillna(0, subset=numeric)
 
 
-def model_dataset_from_games(games: DataFrame, dates: DataFrame, n: int = 5) -> DataFrame:
+def model_dataset_from_games(games: DataFrame, dates: DataFrame | None, n: int = 5) -> DataFrame:
     """model_dataset over the game frame, restricted to (and dated by) ``dates``."""
     return conform(finish(paired_rows(games, dates), n), MODEL_DATASET_SCHEMA)
 
@@ -95,6 +91,6 @@ def pair_stored(team_rows: DataFrame, opponents: DataFrame) -> DataFrame:
     return team_rows.join(opp, "GAME_ID").where(F.col("TEAM_ID") != F.col("TEAM_ID_OPP"))
 
 
-def team_stats_for_model(games: DataFrame, dates: DataFrame) -> DataFrame:
+def team_stats_for_model(games: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """team_stats rows of the games the modelling dataset uses."""
     return conform(team_stats_from_games(games, dates), TEAM_STATS_SCHEMA)

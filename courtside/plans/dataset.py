@@ -1,41 +1,55 @@
 """Jobs that build and extend team_stats and model_dataset, and the matrices on top.
 
 ``model_dataset`` is the lazy definition. ``build_model_dataset`` writes it (and
-team_stats) to a store; ``update_model_dataset`` adds unseen games to a stored
-copy and rewrites only the (season, team-bucket) partitions whose rolling form
-can change, so the stored table always equals a full rebuild.
+team_stats) to a store; ``update_model_dataset`` takes in what landed since and
+rewrites only the (season, team-bucket) partitions whose rows can change, so the
+stored table always equals a full rebuild. Beside them the store keeps the newest
+parts of every game and the games that still wait for one, with what they lack.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.ml.features import features_advanced, features_basic
 from courtside.ml.features import ADVANCED_FEATURES, BASIC_FEATURES
 from courtside.ml.metrics import accuracy, confusion, roc_auc
-from courtside.operators.boxscores import load_games
+from courtside.operators.boxscores import load_games, paired_rows
 from courtside.operators.dataset import (
-    MODEL_DATASET_COLUMNS,
     MODEL_DATASET_SCHEMA,
-    TEAM_BUCKET,
     TEAM_STATS_SCHEMA,
+    UNROLLED_SCHEMA,
     conform,
     finish,
     model_dataset_from_games,
     pair_stored,
-    team_bucket,
     team_stats_for_model,
 )
+from courtside.operators.parts import (
+    PARTS,
+    PARTS_SCHEMA,
+    WAITING_SCHEMA,
+    dated_games,
+    landed_parts,
+    latest_parts,
+    waiting,
+)
 from courtside.operators.splits import game_split, time_split
-from courtside.session import fresh_workspace
+from courtside.session import fresh_workspace, staged
 from courtside.sinks.store import TableStore
 from courtside.operators.boxscores import SEASON_OF_DATE_SQL, TEAM_STATS_SQL
 from courtside.operators.form import MINUTES_SQL
+from courtside.sources.landed import read_landed
 from courtside.sources.readers import COMPLETED_GAMES_SQL, completed_games
+from courtside.streaming.files import landed_stream, run_stream
 
 AS_OF = "2026-03-06"
-DATASET_BUCKETS = 8
+GAME_KEY = ["GAME_ID"]
+#: Landed tables that the dataset is made from.
+DATASET_FEEDS = ["gamelog_responses", "boxscore_traditional", "boxscore_advanced"]
 
 
 def model_inputs(spark: SparkSession, root: str, as_of: str = AS_OF) -> tuple[DataFrame, DataFrame]:
@@ -55,11 +69,6 @@ def _store(spark: SparkSession, store: TableStore | str | None, label: str) -> T
     return TableStore(spark, store or fresh_workspace(spark, label))
 
 
-def write_model_dataset(store: TableStore, rows: DataFrame, buckets: int = DATASET_BUCKETS) -> None:
-    """Overwrite model_dataset, partitioned by season and team bucket."""
-    store.overwrite("model_dataset", rows.withColumn(TEAM_BUCKET, team_bucket(buckets)), ["SEASON", TEAM_BUCKET])
-
-
 def read_model_dataset(store: TableStore) -> DataFrame:
     return conform(store.read("model_dataset", MODEL_DATASET_SCHEMA), MODEL_DATASET_SCHEMA)
 
@@ -67,11 +76,19 @@ def read_model_dataset(store: TableStore) -> DataFrame:
 def build_model_dataset(
     spark: SparkSession, root: str, store: TableStore | str | None = None, as_of: str = AS_OF, n: int = 5
 ) -> DataFrame:
-    """Write team_stats and model_dataset for every completed game up to ``as_of``; return model_dataset."""
+    """Write team_stats and model_dataset for every completed game up to ``as_of``; return model_dataset.
+
+    The newest version of each game's parts is stored first, and both tables are made from
+    that, so the responses are read once and later updates know what is new.
+    """
     st = _store(spark, store, "model-dataset")
-    games, dates = model_inputs(spark, root, as_of)
-    st.overwrite("team_stats", team_stats_for_model(games, dates), ["SEASON"])
-    write_model_dataset(st, model_dataset_from_games(games, dates, n))
+    landed = [read_landed(spark, root, name) for name in DATASET_FEEDS]
+    st.overwrite("game_parts", latest_parts(landed_parts(*landed)))
+    parts = st.read("game_parts", PARTS_SCHEMA)
+    games = dated_games(parts, as_of)
+    st.overwrite("waiting_games", waiting(parts, as_of))
+    st.overwrite("team_stats", team_stats_for_model(games))
+    st.overwrite("model_dataset", model_dataset_from_games(games, None, n))
     return read_model_dataset(st)
 
 
@@ -81,44 +98,122 @@ def update_model_dataset(
     store: TableStore | str,
     as_of: str = AS_OF,
     n: int = 5,
-    buckets: int = DATASET_BUCKETS,
+    files_per_batch: int | None = None,
+    once: bool = True,
 ) -> DataFrame:
-    """Add every unseen game to the stored team_stats and model_dataset.
+    """Take in what landed of games since the last run, so that the stored tables equal a full rebuild.
 
-    Only the (SEASON, team-bucket) partitions of the new games' teams are
-    recomputed, from all stored rows of those teams and seasons, so a late,
-    earlier-dated game also corrects the rolling form of stored later games.
-    Running it again changes nothing.
+    All three feeds are read as one file stream. A game enters the dataset when the last of
+    its parts lands, whichever that is, and any newer part replaces its rows and the rolling
+    form of its teams' later games. Running it again changes nothing. ``as_of`` may move
+    forward between runs, not back. ``once=False`` keeps it running.
     """
     st = _store(spark, store, "model-dataset")
-    games, dates = model_inputs(spark, root, as_of)
-    candidates = team_stats_for_model(games, dates)
-    st.append_new("team_stats", candidates, ["GAME_ID"], partition_by=["SEASON"])
-    # Games are unseen until the dataset holds them too, so a run that stopped between the tables is made good.
-    stored = conform(st.read("team_stats", TEAM_STATS_SCHEMA), TEAM_STATS_SCHEMA)
-    paired = stored.groupBy("GAME_ID").count().where("count > 1").select("GAME_ID")
-    done = read_model_dataset(st).select("GAME_ID", "TEAM_ID")
-    new_rows = stored.join(paired, "GAME_ID", "left_semi").join(done, ["GAME_ID", "TEAM_ID"], "left_anti")
-    touched = [
-        (r["SEASON"], r[TEAM_BUCKET])
-        for r in new_rows.select("SEASON", team_bucket(buckets).alias(TEAM_BUCKET)).distinct().collect()
-    ]
-    if touched:
-        recompute_partitions(st, touched, n, buckets)
+    due = st.read("waiting_games", WAITING_SCHEMA).where(
+        F.col("lacks").contains("later run") & (F.col("GAME_DATE") <= F.lit(as_of).cast("date"))
+    )
+    if not due.isEmpty():
+        apply_parts(st, st.read("game_parts", PARTS_SCHEMA).join(due.select("GAME_ID"), "GAME_ID", "left_semi"), as_of, n, every=True)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_parts(st, batch, as_of, n)
+
+    feeds = [landed_stream(spark, root, name, files_per_batch) for name in DATASET_FEEDS]
+    run_stream(landed_parts(*feeds), apply, st, "game_parts", once)
     return read_model_dataset(st)
 
 
-def recompute_partitions(st: TableStore, touched: list[tuple[str, int]], n: int = 5, buckets: int = DATASET_BUCKETS) -> None:
-    """Rebuild the model_dataset partitions listed in ``touched`` from the stored team_stats."""
-    spark = st.spark
-    # One row per touched partition: bounded by seasons x buckets.
-    scope = spark.createDataFrame(touched, f"SEASON string, {TEAM_BUCKET} int")
-    ts = conform(st.read("team_stats", TEAM_STATS_SCHEMA), TEAM_STATS_SCHEMA)
-    mine = ts.withColumn(TEAM_BUCKET, team_bucket(buckets)).join(F.broadcast(scope), ["SEASON", TEAM_BUCKET], "left_semi")
-    opponents = ts.join(mine.select("GAME_ID").distinct(), "GAME_ID", "left_semi")
-    rows = conform(finish(pair_stored(mine.drop(TEAM_BUCKET), opponents), n), MODEL_DATASET_SCHEMA)
-    st.overwrite_partitions(
-        "model_dataset", rows.withColumn(TEAM_BUCKET, team_bucket(buckets)), ["SEASON", TEAM_BUCKET]
+def changed_parts(st: TableStore, incoming: DataFrame, every: bool = False) -> DataFrame:
+    """Games of which ``incoming`` holds a newer part: GAME_ID, all newest parts, and ``stored``, those known before.
+
+    With ``every`` all games of ``incoming`` are returned.
+    """
+    new = latest_parts(incoming)
+    ids = new.select("GAME_ID")
+    stored = st.read("game_parts", PARTS_SCHEMA).join(ids, "GAME_ID", "left_semi")
+    both = new.join(stored.select("GAME_ID", F.struct(*PARTS).alias("stored")), "GAME_ID", "left")
+    newest = both.select("GAME_ID", *[F.greatest(p, f"stored.{p}").alias(p) for p in PARTS], "stored")
+    same = [F.col(p).eqNullSafe(F.col(f"stored.{p}")) for p in PARTS]
+    return newest if every else newest.where(~reduce(Column.__and__, same))
+
+
+def apply_parts(st: TableStore, incoming: DataFrame, as_of: str = AS_OF, n: int = 5, every: bool = False) -> DataFrame | None:
+    """Fold newly landed parts of games into team_stats and model_dataset; returns the changed games, None if none.
+
+    Only the (SEASON, team-bucket) partitions of the changed games' teams are rewritten. The
+    parts are stored last, so a run that stops half way is applied again in full.
+    """
+    changed = st._stable(changed_parts(st, incoming, every))
+    if changed.isEmpty():
+        return None
+    rows = st._stable(team_stats_for_model(dated_games(changed, as_of)))
+    before = team_stats_for_model(dated_games(changed.select("GAME_ID", "stored.*"), as_of))
+    # Bounded by seasons x buckets.
+    places = st.places("team_stats")
+    touched = [tuple(r) for r in st.placed("team_stats", before.unionByName(rows)).select(*places).distinct().collect()]
+    if touched:
+        kept = conform(st.read_partitions("team_stats", touched, TEAM_STATS_SCHEMA), TEAM_STATS_SCHEMA)
+        kept = kept.join(changed.select("GAME_ID"), "GAME_ID", "left_anti")
+        st.replace_partitions("team_stats", kept.unionByName(rows), touched)
+        recompute_partitions(st, touched, n)
+    ids = changed.select("GAME_ID")
+    st.replace_keys("waiting_games", waiting(changed, as_of), GAME_KEY, key_set=ids, settled=True)
+    st.replace_keys("game_parts", changed.drop("stored"), GAME_KEY, settled=True)
+    return changed
+
+
+def recompute_partitions(st: TableStore, touched: list[tuple], n: int = 5) -> None:
+    """Rebuild the listed partitions of model_dataset from the stored team_stats, which is laid out alike."""
+    mine = conform(st.read_partitions("team_stats", touched, TEAM_STATS_SCHEMA), TEAM_STATS_SCHEMA)
+    # Opponents play in the same season, so no other season is read.
+    season = F.col("SEASON").isin(sorted({t[0] for t in touched}))
+    others = conform(st.read("team_stats", TEAM_STATS_SCHEMA), TEAM_STATS_SCHEMA).where(season)
+    opponents = others.join(mine.select("GAME_ID").distinct(), "GAME_ID", "left_semi")
+    st.replace_partitions("model_dataset", conform(finish(pair_stored(mine, opponents), n), MODEL_DATASET_SCHEMA), touched)
+
+
+def run_schedule(
+    spark: SparkSession, root: str, store: TableStore | str | None = None, as_of: str = AS_OF, n: int = 5
+) -> DataFrame:
+    """Load the dataset as a daily schedule would have, and report what every run changed.
+
+    A run takes place at the end of every date on which a game log was fetched, and takes in
+    all responses fetched since the run before. One row per run: games added, removed (a newer
+    box score can be incomplete), changed in anything but rolling form, stored after it, and
+    waiting for a part.
+    """
+    st = _store(spark, store, "scheduled-dataset")
+    logs, traditional, advanced = (read_landed(spark, root, name) for name in DATASET_FEEDS)
+    days = [r[0] for r in logs.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()]
+    fetched = F.to_date(F.coalesce(*[f"{p}.fetched_at" for p in PARTS]))
+    run = F.array_min(F.filter(F.lit(days).cast("array<date>"), lambda d: d >= F.col("_fetched")))
+    parts = landed_parts(logs, traditional, advanced).withColumn("_fetched", fetched).withColumn("_run", run).drop("_fetched")
+    batches = staged(parts.groupBy("_run", "GAME_ID").agg(*[F.max(p).alias(p) for p in PARTS]), "scheduled-parts")
+    report, stored = [], 0
+    for day in days:
+        changed = apply_parts(st, batches.where(F.col("_run") == day).drop("_run"), as_of, n)
+        added = removed = differ = 0
+        if changed is not None:
+            added, removed, differ = compare_games(changed, as_of).first()
+        stored += added - removed
+        # A game known by its advanced box score alone isn't waited for.
+        known = ~(F.col("lacks").contains("result in game log") & F.col("lacks").contains(",traditional"))
+        waits = st.read("waiting_games", WAITING_SCHEMA).where(known).count()
+        report.append((day, added, removed, differ, stored, waits))
+    columns = "games_added bigint, games_removed bigint, games_changed bigint, games_stored bigint, games_waiting bigint"
+    return spark.createDataFrame(report, f"run_date date, {columns}")
+
+
+def compare_games(changed: DataFrame, as_of: str) -> DataFrame:
+    """How many of the games that apply_parts returned were added to, removed from and changed in the dataset."""
+
+    def lines(parts: DataFrame, name: str) -> DataFrame:
+        rows = conform(finish(paired_rows(dated_games(parts, as_of)), 0, rolling=False), UNROLLED_SCHEMA)
+        return rows.groupBy("GAME_ID").agg(F.sort_array(F.collect_list(F.struct(*UNROLLED_SCHEMA.names))).alias(name))
+
+    old, new = lines(changed.select("GAME_ID", "stored.*"), "old"), lines(changed, "new")
+    return old.join(new, "GAME_ID", "full").agg(
+        F.count_if(F.col("old").isNull()), F.count_if(F.col("new").isNull()), F.count_if(F.col("old") != F.col("new"))
     )
 
 

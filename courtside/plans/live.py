@@ -50,7 +50,7 @@ def refresh_live_games(st: TableStore, polls: DataFrame) -> None:
     incoming = st._stable(incoming)
     if incoming.isEmpty():
         return
-    st.overwrite_partitions("live_games", incoming, ["league_id"])
+    st.replace_partitions("live_games", incoming)
 
 
 def read_live_games(st: TableStore) -> DataFrame:

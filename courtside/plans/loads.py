@@ -66,8 +66,8 @@ def _load_tabular(st: TableStore, tab_latest: DataFrame) -> None:
     st.overwrite("quarantine_tabular", verdict.where(~F.col("accepted")).select("GAME_ID", "reason"))
     ok_ids = verdict.where(F.col("accepted")).select(F.col("GAME_ID").alias("game_id"))
     ok = tab_latest.join(ok_ids, "game_id", "left_semi")
-    st.append_new("player_boxscores", tabular_player_lines(ok).select(*PLAYER_BOX_COLUMNS), GAME_KEY, bucket_by=GAME_KEY)
-    st.append_new("team_boxscores", tabular_team_lines(ok).select(*TEAM_BOX_COLUMNS), GAME_KEY, bucket_by=GAME_KEY)
+    st.append_new("player_boxscores", tabular_player_lines(ok).select(*PLAYER_BOX_COLUMNS), GAME_KEY)
+    st.append_new("team_boxscores", tabular_team_lines(ok).select(*TEAM_BOX_COLUMNS), GAME_KEY)
 
 
 def season_backfill(
@@ -87,7 +87,7 @@ def season_backfill(
     if seasons is not None:
         logs = logs.where(F.col("season").isin(list(seasons)))
     games = logs.select(F.col("GAME_ID").alias("game_id")).distinct()
-    st.append_new("team_games", read_game_log(spark, root, seasons), GAME_KEY, bucket_by=GAME_KEY)
+    st.append_new("team_games", read_game_log(spark, root, seasons), GAME_KEY)
     _load_tabular(st, latest_tabular(spark, root).join(games, "game_id", "left_semi"))
     return st.read("player_boxscores", PLAYER_BOX_SCHEMA).select(*PLAYER_BOX_COLUMNS)
 
@@ -151,9 +151,9 @@ def advanced_player_load(spark: SparkSession, root: str, store: TableStore | str
         else spark.createDataFrame([], "GAME_ID string")
     )
     wide = wide_player_lines(trad, adv)
-    st.append_new("player_boxscores_adv", wide, GAME_KEY, bucket_by=GAME_KEY)
+    st.append_new("player_boxscores_adv", wide, GAME_KEY)
     teams = side_rows(trad, TRADITIONAL_FIELDS, with_name=False).drop("HOME")
-    st.append_new("team_boxscores_adv", teams, GAME_KEY, bucket_by=GAME_KEY)
+    st.append_new("team_boxscores_adv", teams, GAME_KEY)
 
     loaded = wide.select("GAME_ID").distinct().withColumn("ok", F.lit(True))
     audit = (

@@ -30,8 +30,13 @@ SIDES = [("homeTeam", 1), ("awayTeam", 0)]
 
 def game_log_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every row of every game-finder response, typed, with its fetch envelope."""
+    return game_log_rows_of(read_landed(spark, root, "gamelog_responses"))
+
+
+def game_log_rows_of(responses: DataFrame) -> DataFrame:
+    """The same for the given game-finder responses."""
     # Column names are case-insensitive: the request's team_id would clash with the TEAM_ID cell.
-    raw = read_landed(spark, root, "gamelog_responses").withColumnRenamed("team_id", "request_team_id")
+    raw = responses.withColumnRenamed("team_id", "request_team_id")
     rows = result_set_rows(
         raw,
         GAME_LOG_SET,

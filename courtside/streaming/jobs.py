@@ -10,9 +10,9 @@ checkpoint leaves the tables as they were:
   non-empty poll, so late, repeated or empty polls change nothing.
 * ``stream_finalize_games`` archives every game a poll shows final once its
   latest final box score is complete; others wait in a pending table.
-* ``stream_dataset_append`` keeps the newest traditional fetch of each game,
-  replaces the team_stats rows of games whose fetch changed and recomputes the
-  (season, team-bucket) partitions of model_dataset whose rolling form moved.
+* ``stream_dataset_append`` keeps the newest parts of each game, replaces the
+  team_stats rows of games of which one changed and recomputes the (season,
+  team-bucket) partitions of model_dataset whose rows can change with them.
 
 With ``trigger(availableNow=True)`` (the default here) a job drains what has
 landed and stops; pass ``once=False`` to keep it running on a processing-time
@@ -24,44 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators.boxscores import game_frame
-from courtside.operators.dataset import TEAM_STATS_SCHEMA, conform, team_bucket, team_stats_for_model
-from courtside.operators.live import is_final
-from courtside.plans.dataset import AS_OF, DATASET_BUCKETS, MODEL_DATASET_SCHEMA, read_model_dataset, recompute_partitions
+from courtside.operators.live import RESULT_COLUMNS, is_final
+from courtside.plans.dataset import AS_OF, update_model_dataset
 from courtside.plans.live import archive_finals, read_live_games, refresh_live_games, results_schema
 from courtside.plans.loads import open_store
-from courtside.operators.live import RESULT_COLUMNS
-from courtside.schemas import LANDED
-from courtside.session import hadoop_path
 from courtside.sinks.store import TableStore
-from courtside.sources.landed import latest_per_key, read_landed, table_path
-from courtside.sources.readers import completed_games, scoreboard_entries
-
-GAME_KEY = ["GAME_ID"]
-
-
-def landed_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A landed table read as a file stream with its declared schema."""
-    reader = spark.readStream.schema(LANDED[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(spark, root, name)
-    fs, place = hadoop_path(spark, path)
-    if fs.exists(place) and fs.getFileStatus(place).isFile():
-        # A table landed as one file: watch its folder for files of that name.
-        folder, file_name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
-    return reader.parquet(path)
-
-
-def run_stream(stream: DataFrame, apply, st: TableStore, name: str, once: bool = True, interval: str = "30 seconds"):
-    """Run ``apply(batch, batch_id)`` for every micro-batch, checkpointed under the store."""
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", st.path(f"_checkpoints/{name}"))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
-    query = writer.queryName(f"{name}-{st.root.rsplit('/', 1)[-1]}").start()
-    if once:
-        query.awaitTermination()
-    return query
+from courtside.sources.readers import scoreboard_entries
+from courtside.streaming.files import landed_stream, run_stream
 
 
 # ---------------------------------------------------------------------------
@@ -126,54 +95,6 @@ def stream_finalize_games(
 # Modelling dataset
 
 
-def newer_fetches(st: TableStore, batch: DataFrame) -> DataFrame:
-    """The batch's latest fetch per game, where it is newer than the one already kept."""
-    latest = latest_per_key(batch, ["game_id"])
-    if st.exists("traditional_latest"):
-        kept = st.read("traditional_latest").select("game_id", F.col("fetched_at").alias("_kept"))
-        latest = latest.join(kept, "game_id", "left").where(
-            F.col("_kept").isNull() | (F.col("fetched_at") > F.col("_kept"))
-        ).drop("_kept")
-    return latest
-
-
-def apply_traditional_batch(
-    st: TableStore,
-    batch: DataFrame,
-    adv_latest: DataFrame,
-    dates: DataFrame,
-    n: int = 5,
-    buckets: int = DATASET_BUCKETS,
-) -> None:
-    """Fold one batch of traditional fetches into team_stats and model_dataset.
-
-    The fetches are recorded as applied last, so a batch that stops half way is
-    applied again in full. A game's teams and season never change between
-    fetches, which makes the repeat touch the same partitions.
-    """
-    fresh = st._stable(newer_fetches(st, batch.select("game_id", "fetched_at", F.col("payload.boxScoreTraditional").alias("box"))))
-    if fresh.isEmpty():
-        return
-    changed = fresh.select(F.col("game_id").alias("GAME_ID"))
-    adv = adv_latest.join(fresh.select("game_id"), "game_id", "left_semi")
-    rows = team_stats_for_model(game_frame(fresh, adv), dates)
-    rows = st._stable(rows)
-    before = conform(st.read("team_stats", TEAM_STATS_SCHEMA), TEAM_STATS_SCHEMA).join(changed, "GAME_ID", "left_semi")
-    # Partitions to recompute: the teams and seasons of the old and the new rows
-    # of every changed game, bounded by seasons x buckets.
-    touched = [
-        (r["SEASON"], r["_b"])
-        for r in before.unionByName(rows)
-        .select("SEASON", team_bucket(buckets).alias("_b"))
-        .distinct()
-        .collect()
-    ]
-    st.replace_keys("team_stats", rows, GAME_KEY, key_set=changed)
-    if touched:
-        recompute_partitions(st, touched, n, buckets)
-    st.replace_keys("traditional_latest", fresh.select("game_id", "fetched_at"), ["game_id"])
-
-
 def stream_dataset_append(
     spark: SparkSession,
     root: str,
@@ -183,26 +104,10 @@ def stream_dataset_append(
     files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
-    """Stream landed traditional box scores into team_stats and model_dataset.
+    """Stream landed game logs and box scores into team_stats and model_dataset.
 
-    Advanced box scores and the game log are read as tables. A game arriving
-    late, or a newer fetch of a stored game, replaces that game's rows and the
-    rolling form of its teams' later games, so the stored model_dataset always
-    equals a full rebuild over everything landed so far.
+    A game arriving late, in parts or in a newer fetch gets the rows that a full rebuild over
+    everything landed so far would give it. See ``update_model_dataset``, which shares the
+    stream's checkpoint, so both can take turns on one store.
     """
-    st = open_store(spark, store, "stream-dataset")
-    adv_latest = latest_per_key(
-        read_landed(spark, root, "boxscore_advanced").select(
-            "game_id", "fetched_at", F.col("payload.boxScoreAdvanced").alias("box")
-        ),
-        ["game_id"],
-    )
-    dates = completed_games(spark, root, as_of)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_traditional_batch(st, batch, adv_latest, dates, n)
-
-    run_stream(landed_stream(spark, root, "boxscore_traditional", files_per_batch), apply, st, "dataset_append", once)
-    if not st.exists("model_dataset"):
-        return spark.createDataFrame([], MODEL_DATASET_SCHEMA)
-    return read_model_dataset(st)
+    return update_model_dataset(spark, root, open_store(spark, store, "stream-dataset"), as_of, n, files_per_batch, once)
