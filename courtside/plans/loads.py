@@ -1,8 +1,9 @@
 """Loaders from landed responses into stored history tables.
 
-Each loader is re-runnable: it anti-joins against every target table before
-appending, so a second run over the same input appends nothing, and a game
-whose box score was rejected is not recorded, so the next run retries it.
+Each loader is re-runnable and parses only what it needs: game logs that landed
+since the last run, and box scores of games that a target table lacks. A second run
+over the same input parses nothing. A game whose box score was rejected is not
+recorded as loaded, so it is tried again when a newer one lands.
 Stored game tables are bucketed by a hash of GAME_ID, the layout that lets a
 later keyed replacement rewrite only the buckets it touches.
 """
@@ -10,6 +11,7 @@ later keyed replacement rewrite only the buckets it touches.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from courtside.operators.validation import judge_tabular
 from courtside.schemas import TRADITIONAL_FIELDS
 from courtside.session import fresh_workspace
 from courtside.sinks.store import TableStore
+from courtside.sources.arrivals import newest_arrivals, read_arrivals
+from courtside.sources.landed import first_per_key
 from courtside.sources.readers import (
     CAREER_SEASONS_SQL,
     GAME_LOG_ROWS_SQL,
@@ -28,17 +32,16 @@ from courtside.sources.readers import (
     TABULAR_TEAMS_SQL,
     cell_sql,
     result_rows_sql,
-    game_log_rows,
-    latest_box,
-    latest_tabular,
+    game_log_rows_of,
+    latest_game_log_order,
     player_rows,
     read_active_players,
-    read_game_log,
     read_player_info,
     side_rows,
     tabular_player_lines,
     tabular_team_lines,
 )
+from courtside.streaming.files import landed_stream, run_stream
 
 PLAYER_BOX_COLUMNS = ["GAME_ID", "PLAYER_ID", "TEAM_ID", "PLAYER_NAME", "MIN", "PTS", "REB", "AST", "STL", "BLK", "TOV", "FG_PCT"]
 TEAM_BOX_COLUMNS = ["GAME_ID", "TEAM_ID", "TEAM_NAME", "PTS", "REB", "AST", "TOV", "FG_PCT"]
@@ -49,7 +52,16 @@ PLAYER_BOX_SCHEMA = (
 TEAM_BOX_SCHEMA = (
     "GAME_ID string, TEAM_ID bigint, TEAM_NAME string, PTS bigint, REB bigint, AST bigint, TOV bigint, FG_PCT double"
 )
+QUARANTINE_SCHEMA = "GAME_ID string, reason string, fetched_at timestamp_ntz"
+ADVANCED_FETCHES_SCHEMA = "GAME_ID string, traditional_at timestamp_ntz, advanced_at timestamp_ntz, has_lines boolean"
+TEAM_GAME_COLUMNS = ["GAME_ID", "GAME_DATE", "TEAM_ID", "TEAM_NAME", "MATCHUP", "WL", "PTS", "SEASON_ID"]
+TEAM_GAME_CHANGES = (
+    "GAME_ID string, TEAM_ID bigint, change string, GAME_DATE date, old_WL string, WL string, old_PTS bigint, PTS bigint"
+)
+#: The game log's rows with the fetch they came from, as far as the loaders read them.
+GAME_LOG_SCHEMA = "GAME_ID string, GAME_DATE date, season string"
 GAME_KEY = ["GAME_ID"]
+TEAM_GAME_KEY = ["GAME_ID", "TEAM_ID"]
 
 
 def open_store(spark: SparkSession, store: TableStore | str | None, label: str) -> TableStore:
@@ -59,15 +71,80 @@ def open_store(spark: SparkSession, store: TableStore | str | None, label: str)
     return TableStore(spark, store or fresh_workspace(spark, label))
 
 
-def _load_tabular(st: TableStore, tab_latest: DataFrame) -> None:
-    """Gate tabular box scores, quarantine the rejected, append accepted games' lines."""
+def merge_game_log(st: TableStore, rows: DataFrame) -> DataFrame:
+    """Fold newly landed game-log rows into team_games; returns the team-games that were added or changed.
+
+    The newest fetch of a row wins whenever it lands, so a game stored while it was running
+    gets its result. Beside team_games the store keeps the fetch that each row came from.
+    """
+    known = st.read("game_log_lines", rows.schema).join(rows.select("GAME_ID").distinct(), "GAME_ID", "left_semi")
+    best = first_per_key(known.select(*rows.columns).unionByName(rows), TEAM_GAME_KEY, latest_game_log_order())
+    best = st._stable(best)
+    old = st.read("team_games", best.select(*TEAM_GAME_COLUMNS).schema).select(
+        F.col("GAME_ID").alias("_game"), F.col("TEAM_ID").alias("_team"), F.struct(*TEAM_GAME_COLUMNS).alias("old")
+    )
+    same_key = F.col("GAME_ID").eqNullSafe(F.col("_game")) & F.col("TEAM_ID").eqNullSafe(F.col("_team"))
+    both = best.join(old, same_key, "left").where(~F.struct(*TEAM_GAME_COLUMNS).eqNullSafe(F.col("old")))
+    changed = st._stable(
+        both.select(
+            "GAME_ID",
+            "TEAM_ID",
+            F.when(F.col("old").isNull(), "added").otherwise("changed").alias("change"),
+            "GAME_DATE",
+            F.col("old.WL").alias("old_WL"),
+            "WL",
+            F.col("old.PTS").alias("old_PTS"),
+            "PTS",
+        )
+    )
+    st.replace_keys("team_games", best.select(*TEAM_GAME_COLUMNS), GAME_KEY, settled=True)
+    # Stored last: until then the same rows count as new again.
+    st.replace_keys("game_log_lines", best, GAME_KEY, settled=True)
+    return changed
+
+
+def refresh_team_games(spark: SparkSession, root: str, store: TableStore | str | None = None) -> DataFrame:
+    """Bring stored team_games up to date with the game logs that landed since the last run.
+
+    Returns one row per added or changed team-game, with its result and points before and after.
+    """
+    st = open_store(spark, store, "team-games")
+    changes = [spark.createDataFrame([], TEAM_GAME_CHANGES)]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = st._stable(game_log_rows_of(batch))
+        if not rows.isEmpty():
+            path = fresh_workspace(spark, "team-game-changes")
+            merge_game_log(st, rows).write.parquet(path)
+            changes.append(spark.read.schema(TEAM_GAME_CHANGES).parquet(path))
+
+    run_stream(landed_stream(spark, root, "gamelog_responses"), apply, st, "team_games")
+    return reduce(DataFrame.unionByName, changes)
+
+
+def _load_tabular(st: TableStore, spark: SparkSession, root: str, games: DataFrame) -> None:
+    """Load the newest tabular box scores of ``games`` (GAME_ID) that either target table lacks.
+
+    A rejected box score is quarantined with the reason and its fetch time, and looked at
+    again only when a newer one lands.
+    """
+    newest = newest_arrivals(st, spark, root, "boxscore_tabular")
+    stored = [st.read(t, s).select("GAME_ID").distinct() for t, s in (("player_boxscores", PLAYER_BOX_SCHEMA), ("team_boxscores", TEAM_BOX_SCHEMA))]
+    lacking = games.join(stored[0].intersect(stored[1]), "GAME_ID", "left_anti")
+    judged = st.read("quarantine_tabular", QUARANTINE_SCHEMA).select(F.col("GAME_ID").alias("game_id"), "fetched_at")
+    due = newest.join(lacking.select(F.col("GAME_ID").alias("game_id")), "game_id", "left_semi")
+    due = st._stable(due.join(judged, ["game_id", "fetched_at"], "left_anti"))
+    if due.isEmpty():
+        return
+    responses = read_arrivals(spark, "boxscore_tabular", due)
     # Only verdicts and parsed lines are stored on the way, never whole payloads.
-    verdict = st._stable(judge_tabular(tab_latest))
-    st.overwrite("quarantine_tabular", verdict.where(~F.col("accepted")).select("GAME_ID", "reason"))
-    ok_ids = verdict.where(F.col("accepted")).select(F.col("GAME_ID").alias("game_id"))
-    ok = tab_latest.join(ok_ids, "game_id", "left_semi")
+    verdict = judge_tabular(responses).join(due.select(F.col("game_id").alias("GAME_ID"), "fetched_at"), "GAME_ID")
+    verdict = st._stable(verdict.select("GAME_ID", "accepted", "reason", "fetched_at"))
+    ok = responses.join(verdict.where("accepted").select(F.col("GAME_ID").alias("game_id")), "game_id", "left_semi")
     st.append_new("player_boxscores", tabular_player_lines(ok).select(*PLAYER_BOX_COLUMNS), GAME_KEY)
     st.append_new("team_boxscores", tabular_team_lines(ok).select(*TEAM_BOX_COLUMNS), GAME_KEY)
+    rejected = verdict.where(~F.col("accepted")).select("GAME_ID", "reason", "fetched_at")
+    st.replace_keys("quarantine_tabular", rejected, GAME_KEY, key_set=verdict.select("GAME_ID"), settled=True)
 
 
 def season_backfill(
@@ -76,39 +153,34 @@ def season_backfill(
     store: TableStore | str | None = None,
     seasons: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Load game logs and tabular box scores of the listed seasons (all by default).
+    """Load game logs, and tabular box scores of the listed seasons (all by default).
 
-    Writes team_games, player_boxscores and team_boxscores, appending only
-    games absent from each, and quarantines rejected box scores with a reason.
-    Returns the stored player_boxscores.
+    Writes team_games, where the newest fetch of each row counts, and appends the lines of
+    games absent from player_boxscores or team_boxscores. Rejected box scores are quarantined
+    with a reason. Only what landed since the last run is parsed. Returns the stored player_boxscores.
     """
     st = open_store(spark, store, "season-backfill")
-    logs = game_log_rows(spark, root)
+    refresh_team_games(spark, root, st)
+    games = st.read("game_log_lines", GAME_LOG_SCHEMA)
     if seasons is not None:
-        logs = logs.where(F.col("season").isin(list(seasons)))
-    games = logs.select(F.col("GAME_ID").alias("game_id")).distinct()
-    st.append_new("team_games", read_game_log(spark, root, seasons), GAME_KEY)
-    _load_tabular(st, latest_tabular(spark, root).join(games, "game_id", "left_semi"))
+        games = games.where(F.col("season").isin(list(seasons)))
+    _load_tabular(st, spark, root, games.select("GAME_ID").distinct())
     return st.read("player_boxscores", PLAYER_BOX_SCHEMA).select(*PLAYER_BOX_COLUMNS)
 
 
 def season_catchup(
     spark: SparkSession, root: str, store: TableStore | str | None = None, cutoff: str = "2026-03-05"
 ) -> DataFrame:
-    """Load box scores of games dated on or after ``cutoff`` that are not stored yet.
+    """Take in new game logs, then load box scores of games dated on or after ``cutoff`` that are not stored yet.
 
-    Games whose box score is missing or rejected are not recorded, so a later
-    run retries them. Returns the stored team lines of the games in scope.
+    Games whose box score is missing or rejected are not recorded as loaded, so a later run
+    retries them. Returns the stored team lines of the games in scope.
     """
     st = open_store(spark, store, "season-catchup")
-    games = (
-        game_log_rows(spark, root)
-        .where(F.col("GAME_DATE") >= F.lit(cutoff).cast("date"))
-        .select(F.col("GAME_ID").alias("game_id"))
-        .distinct()
-    )
-    _load_tabular(st, latest_tabular(spark, root).join(games, "game_id", "left_semi"))
-    scope = games.withColumnRenamed("game_id", "GAME_ID")
+    refresh_team_games(spark, root, st)
+    games = st.read("game_log_lines", GAME_LOG_SCHEMA).where(F.col("GAME_DATE") >= F.lit(cutoff).cast("date"))
+    scope = games.select("GAME_ID").distinct()
+    _load_tabular(st, spark, root, scope)
     return st.read("team_boxscores", TEAM_BOX_SCHEMA).join(scope, "GAME_ID", "left_semi").select(*TEAM_BOX_COLUMNS)
 
 
@@ -135,31 +207,44 @@ def wide_player_lines(trad_latest: DataFrame, adv_latest: DataFrame) -> DataFram
 def advanced_player_load(spark: SparkSession, root: str, store: TableStore | str | None = None) -> DataFrame:
     """Load wide player box scores (traditional joined with advanced) for listed games.
 
-    Appends player_boxscores_adv and team_boxscores_adv for games not stored
-    yet, and writes a load audit (games found, new, failed) with the failed
-    ids as a retry list. Returns the stored wide player lines without positions.
+    Writes player_boxscores_adv and team_boxscores_adv for games not stored yet. A game stored
+    before its advanced box score landed counts as not stored, and so does one without any
+    player line once a newer box score lands. A load audit (games found, new, failed) comes
+    with the failed ids as a retry list. Returns the stored wide player lines without positions.
     """
     st = open_store(spark, store, "advanced-load")
-    listed = game_log_rows(spark, root).select(F.col("GAME_ID").alias("game_id")).distinct()
-    listed = st._stable(listed)
-    trad = latest_box(spark, root, "boxscore_traditional").join(listed, "game_id", "left_semi")
-    adv = latest_box(spark, root, "boxscore_advanced").join(listed, "game_id", "left_semi")
-
-    stored_ids = st._stable(
-        st.read("player_boxscores_adv").select("GAME_ID").distinct()
-        if st.exists("player_boxscores_adv")
-        else spark.createDataFrame([], "GAME_ID string")
+    refresh_team_games(spark, root, st)
+    listed = st._stable(st.read("game_log_lines", GAME_LOG_SCHEMA).select("GAME_ID").distinct())
+    trad, adv = (newest_arrivals(st, spark, root, f"boxscore_{kind}") for kind in ("traditional", "advanced"))
+    loaded = st.read("advanced_load_fetches", ADVANCED_FETCHES_SCHEMA).withColumnRenamed("GAME_ID", "game_id")
+    late = adv.select("game_id", F.col("fetched_at").alias("_adv"))
+    candidates = trad.join(listed.withColumnRenamed("GAME_ID", "game_id"), "game_id", "left_semi").join(loaded, "game_id", "left")
+    due = st._stable(
+        candidates.join(late, "game_id", "left").where(
+            F.col("traditional_at").isNull()
+            | (F.col("advanced_at").isNull() & F.col("_adv").isNotNull())
+            | (~F.col("has_lines") & (F.col("fetched_at") > F.col("traditional_at")))
+        )
     )
-    wide = wide_player_lines(trad, adv)
-    st.append_new("player_boxscores_adv", wide, GAME_KEY)
-    teams = side_rows(trad, TRADITIONAL_FIELDS, with_name=False).drop("HOME")
-    st.append_new("team_boxscores_adv", teams, GAME_KEY)
-
-    loaded = wide.select("GAME_ID").distinct().withColumn("ok", F.lit(True))
-    audit = (
-        listed.withColumnRenamed("game_id", "GAME_ID")
-        .join(loaded, "GAME_ID", "left")
-        .join(stored_ids.withColumn("was_stored", F.lit(True)), "GAME_ID", "left")
+    before = st._stable(_stored_games(st))
+    if not due.isEmpty():
+        adv_due = st._stable(adv.join(due.select("game_id"), "game_id", "left_semi"))
+        boxes = [
+            read_arrivals(spark, f"boxscore_{kind.lower()}", d).select("game_id", F.col(f"payload.boxScore{kind}").alias("box"))
+            for kind, d in (("Traditional", due), ("Advanced", adv_due))
+        ]
+        ids = due.select(F.col("game_id").alias("GAME_ID"))
+        wide = st._stable(wide_player_lines(*boxes))
+        st.replace_keys("player_boxscores_adv", wide, GAME_KEY, key_set=ids, settled=True)
+        teams = side_rows(boxes[0], TRADITIONAL_FIELDS, with_name=False).drop("HOME")
+        st.replace_keys("team_boxscores_adv", teams, GAME_KEY, key_set=ids)
+        lines = wide.select("GAME_ID").distinct().withColumn("has_lines", F.lit(True))
+        fetches = due.select(F.col("game_id").alias("GAME_ID"), F.col("fetched_at").alias("traditional_at"), F.col("_adv").alias("advanced_at"))
+        fetches = fetches.join(lines, "GAME_ID", "left").fillna(False, ["has_lines"])
+        st.replace_keys("advanced_load_fetches", fetches, GAME_KEY)
+
+    audit = listed.join(_stored_games(st).withColumn("ok", F.lit(True)), "GAME_ID", "left").join(
+        before.withColumn("was_stored", F.lit(True)), "GAME_ID", "left"
     )
     st.overwrite("advanced_load_retry", audit.where(F.col("ok").isNull()).select("GAME_ID"))
     st.overwrite(
@@ -173,6 +258,11 @@ def advanced_player_load(spark: SparkSession, root: str, store: TableStore | str
     return st.read("player_boxscores_adv").drop("position", "position_adv")
 
 
+def _stored_games(st: TableStore) -> DataFrame:
+    """Games that have wide player lines."""
+    return st.read("player_boxscores_adv", "GAME_ID string").select("GAME_ID").distinct()
+
+
 def player_boxscores_adv(spark: SparkSession, root: str, store: TableStore | str | None = None) -> DataFrame:
     """Load wide player box scores and return the stored lines of known players, positions included."""
     st = open_store(spark, store, "advanced-load")

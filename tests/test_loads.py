@@ -1,7 +1,20 @@
 """Loaders: re-runs append nothing, exports round-trip, careers replace only reloaded players."""
 
+import glob
+
+from pyspark.sql import functions as F
 from row_compare import rows_of
-from courtside.plans.loads import bio_export, career_load, open_store, season_backfill, season_catchup
+
+from courtside.plans.loads import (
+    advanced_player_load,
+    bio_export,
+    career_load,
+    open_store,
+    refresh_team_games,
+    season_backfill,
+    season_catchup,
+)
+from courtside.sources.readers import read_game_log
 
 
 def test_backfill_rerun_appends_nothing(spark, sf001, tmp_path):
@@ -33,3 +46,50 @@ def test_career_load_rerun_changes_nothing(spark, sf001, tmp_path):
     first = rows_of(career_load(spark, sf001, store))
     assert first
     assert rows_of(career_load(spark, sf001, store)) == first
+
+
+def landed_copy(spark, source, root, names):
+    for name in names:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}")
+
+
+def spoil(root):
+    """Overwrite every landed file: whoever opens one again fails."""
+    for path in glob.glob(f"{root}/*/*.parquet"):
+        with open(path, "wb") as f:
+            f.write(b"made-up content that is no table")
+
+
+def test_second_runs_open_no_old_file(spark, sf001, tmp_path):
+    root, store = str(tmp_path / "in"), open_store(spark, str(tmp_path / "s"), "x")
+    landed_copy(spark, sf001, root, ["gamelog_responses", "boxscore_tabular", "boxscore_traditional", "boxscore_advanced"])
+    jobs = [season_backfill, season_catchup, advanced_player_load]
+    first = [rows_of(job(spark, root, store)) for job in jobs]
+    assert first[0] == rows_of(season_backfill(spark, sf001)) and first[2] == rows_of(advanced_player_load(spark, sf001))
+    spoil(root)
+    assert [rows_of(job(spark, root, store)) for job in jobs] == first
+
+
+def test_games_stored_while_running_get_their_result(spark, sf001, tmp_path):
+    root, store = str(tmp_path / "in"), open_store(spark, str(tmp_path / "s"), "x")
+    logs = spark.read.parquet(f"{sf001}/gamelog_responses.parquet")
+    last = logs.agg(F.max("fetched_at")).first()[0]
+    for part in (F.col("fetched_at") == last, F.col("fetched_at") < last):  # the newest fetch lands first
+        logs.where(part).write.mode("append").parquet(f"{root}/gamelog_responses")
+        changes = refresh_team_games(spark, root, store)
+    stored = store.read("team_games")
+    assert rows_of(stored.select(*read_game_log(spark, sf001).columns)) == rows_of(read_game_log(spark, sf001))
+    assert changes.count() > 0 and changes.where("change = 'changed' AND old_WL IS NOT NULL AND WL IS NULL").count() == 0
+    assert refresh_team_games(spark, root, store).count() == 0
+
+
+def test_late_advanced_statistics_reach_stored_lines(spark, sf001, tmp_path):
+    root, store = str(tmp_path / "in"), open_store(spark, str(tmp_path / "s"), "x")
+    landed_copy(spark, sf001, root, ["gamelog_responses", "boxscore_traditional"])
+    advanced = spark.read.parquet(f"{sf001}/boxscore_advanced.parquet")
+    advanced.limit(0).write.parquet(f"{root}/boxscore_advanced")
+    early = advanced_player_load(spark, root, store)
+    assert early.where("statistics_adv_pace IS NOT NULL").count() == 0 < early.count()
+    advanced.write.mode("append").parquet(f"{root}/boxscore_advanced")
+    assert rows_of(advanced_player_load(spark, root, store)) == rows_of(advanced_player_load(spark, sf001))
+    assert store.read("advanced_load_audit").first()["new"] == 0
