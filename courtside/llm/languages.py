@@ -33,6 +33,9 @@ TRAINING_PASSES = 4
 #: Longest piece used, and the length from which a word is scored in parts, in bytes.
 PIECE_BYTES = 8
 WORD_BYTES = 24
+#: Numbers held at a time while words are scored, and bytes of texts worked on at a time.
+HELD_NUMBERS = 1 << 19
+SLICE_BYTES = 1 << 20
 #: A language explains a word unless the word is this many times likelier without one.
 DOUBT = 10
 
@@ -115,8 +118,16 @@ def _steps(pieces: Pieces, letters: np.ndarray) -> Iterator[tuple[int, int, np.n
 def word_probabilities(pieces: Pieces, letters: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """Natural logarithm of each word's summed probability per language.
 
-    ``chance`` has a row per trie node and a column per language.
+    ``chance`` has a row per trie node and a column per language. Words are taken in groups, so
+    memory doesn't grow with their number or that of the languages.
     """
+    group = max(HELD_NUMBERS // ((WORD_BYTES + 1) * chance.shape[1]), 1)
+    parts = [_summed(pieces, letters[i : i + group], chance) for i in range(0, len(letters), group)]
+    return np.concatenate(parts) if parts else np.empty((0, chance.shape[1]))
+
+
+def _summed(pieces: Pieces, letters: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """One group of ``word_probabilities``."""
     forward = np.zeros((WORD_BYTES + 1, len(letters), chance.shape[1]))
     forward[0] = 1
     for s, e, words, nodes in _steps(pieces, letters):
@@ -175,13 +186,13 @@ def letter_chances(pieces: Pieces, chance: np.ndarray) -> np.ndarray:
     return found / found.sum()
 
 
-def explained_words(pieces: Pieces, letters: np.ndarray, chance: np.ndarray, per_word: np.ndarray) -> np.ndarray:
+def explained_words(pieces: Pieces, letters: np.ndarray, single: np.ndarray, per_word: np.ndarray) -> np.ndarray:
     """Whether each language explains each word, given ``per_word``, the word's probabilities in them.
 
-    They are held against two models that know no language: single letters as frequent as in
-    all languages together, and pieces that are all equally likely.
+    ``single`` holds the logarithms of ``letter_chances``. The probabilities are held against two
+    models that know no language: single letters as frequent as in all languages together, and
+    pieces that are all equally likely.
     """
-    single = np.log(letter_chances(pieces, chance))
     by_letters = np.where(letters > 0, single[letters], 0).sum(axis=1)
     by_pieces = word_probabilities(pieces, letters, (pieces.whole / pieces.whole.sum())[:, None])[:, 0]
     return per_word >= np.maximum(by_letters, by_pieces)[:, None] - np.log(DOUBT)
@@ -205,10 +216,14 @@ def language(text: Column, names: list[str], chance: np.ndarray, explained: bool
     """
     fields = {"lang_pred": UNDETERMINED, "score": 0.0} | ({"explained": 0.0} if explained else {})
 
+    single: list[np.ndarray] = []  # depends on the model alone: each task works it out once
+
     @F.arrow_udf("lang_pred string, score double" + ", explained double" * explained)
     def judge(texts: pa.Array) -> pa.Array:
         best, share, known = [], [], []
-        for part in slices_by_bytes(texts, 4 << 20):
+        if explained and not single:
+            single.append(np.log(letter_chances(vocabulary(), chance)))
+        for part in slices_by_bytes(texts, SLICE_BYTES):
             letters, row, first, _ = distinct_words(part)
             per_word = word_probabilities(vocabulary(), letters, chance)
             scores = _per_text(per_word[row], first)
@@ -216,7 +231,7 @@ def language(text: Column, names: list[str], chance: np.ndarray, explained: bool
             share.append(1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1))
             if explained:
                 size = (letters > 0).sum(axis=1, keepdims=True)
-                found = _per_text((explained_words(vocabulary(), letters, chance, per_word) * size)[row], first)
+                found = _per_text((explained_words(vocabulary(), letters, single[0], per_word) * size)[row], first)
                 known.append(found[np.arange(len(found)), best[-1]] / np.maximum(_per_text(size[row], first)[:, 0], 1))
         labels = pa.array(names, pa.string()).take(pa.array(np.concatenate(best)))
         return pa.StructArray.from_arrays([labels, *(pa.array(np.concatenate(c)) for c in (share, known) if c)], list(fields))
