@@ -27,7 +27,7 @@ from courtside.operators.live import (
 from courtside.plans.loads import PLAYER_BOX_COLUMNS, TEAM_BOX_COLUMNS, open_store
 from courtside.sinks.store import TableStore
 from courtside.sources.landed import latest_per_key, read_landed
-from courtside.sources.readers import latest_box
+from courtside.sources.readers import latest_box, scoreboard_entries
 
 GAME_KEY = ["GAME_ID"]
 
@@ -69,31 +69,77 @@ def game_results(spark: SparkSession, root: str) -> DataFrame:
     return results_of(latest_box(spark, root, "boxscore_final")).select(*RESULT_COLUMNS)
 
 
+def archive_boxes(st: TableStore, latest: DataFrame) -> DataFrame:
+    """Replace the stored lines and result of each game by its final box score (game_id, box); returns the results.
+
+    A game whose newest box score is incomplete has no result and loses its earlier rows too,
+    until a complete one lands.
+    """
+    results = st._stable(results_of(latest))
+    complete = latest.join(results.select(F.col("GAME_ID").alias("game_id")), "game_id", "left_semi")
+    fetched = latest.select(F.col("game_id").alias("GAME_ID"))
+    st.replace_keys("player_boxscores", final_player_rows(complete).select(*PLAYER_BOX_COLUMNS), GAME_KEY, key_set=fetched)
+    st.replace_keys("team_boxscores", final_team_lines(complete).select(*TEAM_BOX_COLUMNS), GAME_KEY, key_set=fetched)
+    st.replace_keys("game_results", results, GAME_KEY, key_set=fetched)
+    return results
+
+
 def archive_finals(st: TableStore, spark: SparkSession, root: str, final_ids: DataFrame) -> None:
     """Archive the given final games (GAME_ID) whose latest final box score is complete.
 
     Replaces their player_boxscores, team_boxscores and game_results rows; the
     rest, together with earlier pending games still incomplete, stay pending.
     """
-    pending_before = st.read("pending_finals", _ID_SCHEMA) if st.exists("pending_finals") else None
-    ids = final_ids.select("GAME_ID")
-    if pending_before is not None:
-        ids = ids.unionByName(pending_before.select("GAME_ID"))
-    ids = st._stable(ids.distinct())
+    ids = st._stable(final_ids.select("GAME_ID").unionByName(st.read("pending_finals", _ID_SCHEMA).select("GAME_ID")).distinct())
     latest = latest_box(spark, root, "boxscore_final").join(
         ids.withColumnRenamed("GAME_ID", "game_id"), "game_id", "left_semi"
     )
-    latest = st._stable(latest)
-    results = st._stable(results_of(latest))
-    complete = latest.join(results.select(F.col("GAME_ID").alias("game_id")), "game_id", "left_semi")
-    # A game whose newest box score is incomplete loses its earlier rows too, until a complete one lands.
-    fetched = latest.select(F.col("game_id").alias("GAME_ID"))
-    st.replace_keys("player_boxscores", final_player_rows(complete).select(*PLAYER_BOX_COLUMNS), GAME_KEY, key_set=fetched)
-    st.replace_keys("team_boxscores", final_team_lines(complete).select(*TEAM_BOX_COLUMNS), GAME_KEY, key_set=fetched)
-    st.replace_keys("game_results", results, GAME_KEY, key_set=fetched)
+    results = archive_boxes(st, st._stable(latest))
     st.overwrite("pending_finals", ids.join(results.select("GAME_ID"), "GAME_ID", "left_anti"))
 
 
+def final_parts(polls: DataFrame, boxes: DataFrame) -> DataFrame:
+    """What polls and final box scores tell of games: GAME_ID with shown_final, or with the box score and its fetch.
+
+    Takes responses as landed, as tables or streams.
+    """
+    shown = scoreboard_entries(polls).where(is_final(F.col("GAME_STATUS_TEXT")))
+    box = F.struct("fetched_at", F.col("payload.boxScoreTraditional").alias("box"))
+    landed = boxes.select(F.col("game_id").alias("GAME_ID"), F.lit(False).alias("shown_final"), box.alias("fetch"))
+    return landed.unionByName(shown.select("GAME_ID", F.lit(True).alias("shown_final")), allowMissingColumns=True)
+
+
+def match_finals(st: TableStore, incoming: DataFrame) -> None:
+    """Archive games once they are shown final and their final box score has landed, whichever comes last.
+
+    ``final_parts`` in the store holds what is known of every game: whether it was shown final,
+    its newest fetch, and the box score itself as long as it waits. Only games of ``incoming``
+    are looked up. The state is written last, so a batch that stopped is applied again.
+    """
+    new = incoming.groupBy("GAME_ID").agg(F.max("shown_final").alias("shown_final"), F.max("fetch").alias("fetch"))
+    new = st._stable(new.where(F.col("GAME_ID").isNotNull()))
+    if new.isEmpty():
+        return
+    known = st.read("final_parts", new.schema).select("GAME_ID", F.col("shown_final").alias("_final"), F.col("fetch").alias("_fetch"))
+    newer = F.col("_fetch").isNull() | (F.col("fetch.fetched_at") > F.col("_fetch.fetched_at"))
+    both = new.join(known, "GAME_ID", "left").select(
+        "GAME_ID",
+        (F.col("shown_final") | F.coalesce("_final", F.lit(False))).alias("shown_final"),
+        F.when(F.col("fetch").isNotNull() & newer, F.col("fetch")).otherwise(F.col("_fetch")).alias("fetch"),
+    )
+    both = st._stable(both)
+    ready = both.where(F.col("shown_final") & F.col("fetch.box").isNotNull())
+    if not ready.isEmpty():
+        archive_boxes(st, ready.select(F.col("GAME_ID").alias("game_id"), "fetch.*"))
+    done = st.read("game_results", results_schema()).select("GAME_ID")
+    ids = both.select("GAME_ID")
+    pending = both.where("shown_final").select("GAME_ID").join(done, "GAME_ID", "left_anti")
+    st.replace_keys("pending_finals", pending, GAME_KEY, key_set=ids)
+    # An archived box score isn't needed again: only a newer one changes the game.
+    kept = F.when(F.col("shown_final"), F.col("fetch").withField("box", F.lit(None))).otherwise(F.col("fetch"))
+    st.replace_keys("final_parts", both.withColumn("fetch", kept).select(new.columns), GAME_KEY, settled=True)
+
+
 _ID_SCHEMA = "GAME_ID string"
 
 

@@ -51,6 +51,8 @@ LAYOUTS = {
     "team_boxscores_adv": _BY_GAME,
     "game_results": _BY_GAME,
     "final_player_lines": _BY_GAME,
+    "final_parts": _BY_KNOWN_GAME,
+    "pending_finals": _BY_KNOWN_GAME,
     "quarantine_tabular": _BY_KNOWN_GAME,
     "advanced_load_fetches": _BY_KNOWN_GAME,
     "game_parts": _BY_KNOWN_GAME,

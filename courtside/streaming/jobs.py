@@ -8,8 +8,9 @@ checkpoint leaves the tables as they were:
 
 * ``stream_live_snapshot`` replaces a league's snapshot only with a newer
   non-empty poll, so late, repeated or empty polls change nothing.
-* ``stream_finalize_games`` archives every game a poll shows final once its
-  latest final box score is complete; others wait in a pending table.
+* ``stream_finalize_games`` matches polls and final box scores by game and
+  archives every game shown final once its newest box score is complete; others
+  wait in a pending table.
 * ``stream_dataset_append`` keeps the newest parts of each game, replaces the
   team_stats rows of games of which one changed and recomputes the (season,
   team-bucket) partitions of model_dataset whose rows can change with them.
@@ -22,14 +23,12 @@ trigger instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from courtside.operators.live import RESULT_COLUMNS, is_final
+from courtside.operators.live import RESULT_COLUMNS
 from courtside.plans.dataset import AS_OF, update_model_dataset
-from courtside.plans.live import archive_finals, read_live_games, refresh_live_games, results_schema
+from courtside.plans.live import final_parts, match_finals, read_live_games, refresh_live_games, results_schema
 from courtside.plans.loads import open_store
 from courtside.sinks.store import TableStore
-from courtside.sources.readers import scoreboard_entries
 from courtside.streaming.files import landed_stream, run_stream
 
 
@@ -58,12 +57,6 @@ def stream_live_snapshot(
 # Finalized games
 
 
-def shown_final(polls: DataFrame) -> DataFrame:
-    """GAME_IDs that any of the given polls lists with a final status."""
-    entries = scoreboard_entries(polls)
-    return entries.where(is_final(F.col("GAME_STATUS_TEXT"))).select("GAME_ID").distinct()
-
-
 def stream_finalize_games(
     spark: SparkSession,
     root: str,
@@ -71,21 +64,19 @@ def stream_finalize_games(
     files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
-    """Archive, as polls stream in, every game shown final whose final box score is complete.
+    """Archive every game shown final whose final box score is complete, as both stream in.
 
-    Player and team lines and the result of each such game replace the game's
-    earlier rows; finals without a complete box score stay pending and are
-    retried with every later batch, and once at the start of every run, since
-    box scores can land without a new poll.
+    Polls and final box scores are one stream, matched by game. Player and team lines and the
+    result of each game replace its earlier rows; finals without a complete box score stay
+    pending until a newer one lands.
     """
     st = open_store(spark, store, "stream-finals")
-    if st.exists("pending_finals"):
-        archive_finals(st, spark, root, spark.createDataFrame([], "GAME_ID string"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        archive_finals(st, spark, root, shown_final(batch))
+        match_finals(st, batch)
 
-    run_stream(landed_stream(spark, root, "scoreboard_polls", files_per_batch), apply, st, "finalize_games", once)
+    feeds = [landed_stream(spark, root, name, files_per_batch) for name in ("scoreboard_polls", "boxscore_final")]
+    run_stream(final_parts(*feeds), apply, st, "final_parts", once)
     if not st.exists("game_results"):
         return spark.createDataFrame([], results_schema())
     return st.read("game_results").select(*RESULT_COLUMNS)

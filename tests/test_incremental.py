@@ -8,7 +8,7 @@ from row_compare import rows_of
 
 from courtside.plans.dataset import DATASET_FEEDS, build_model_dataset, run_schedule, update_model_dataset
 from courtside.plans.loads import open_store
-from courtside.streaming.jobs import stream_dataset_append
+from courtside.streaming.jobs import stream_dataset_append, stream_finalize_games
 
 
 def land(spark, source, root, feed, half):
@@ -59,3 +59,14 @@ def test_schedule_report_adds_up_to_the_full_dataset(spark, sf001, tmp_path):
         landed.where(F.to_date("fetched_at") <= last).write.parquet(str(tmp_path / "in" / feed))
     full = build_model_dataset(spark, str(tmp_path / "in"), str(tmp_path / "full"))
     assert rows_of(kept.select(*full.columns)) == rows_of(full)
+
+
+def test_final_box_scores_may_land_before_the_polls_that_show_the_game_final(spark, sf001, tmp_path):
+    root, store = str(tmp_path / "in"), str(tmp_path / "s")
+    os.makedirs(f"{root}/scoreboard_polls")
+    for name in ("boxscore_final", "scoreboard_polls"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.mode("append").parquet(f"{root}/{name}")
+        results = rows_of(stream_finalize_games(spark, root, store))
+        if name == "boxscore_final":
+            assert results == []
+    assert results and results == rows_of(stream_finalize_games(spark, sf001))
