@@ -33,9 +33,14 @@ class TreeParams:
     row_sample: float = 0.8
     feature_sample: float = 0.8
     seed: int = 42
-    #: Partitions of the training rows. Every round runs over all of them, so keep
-    #: them large; the fitted trees depend on this number, as row sampling does.
-    partitions: int = 4
+    #: Training rows per partition. Every round runs over all partitions, so they are large,
+    #: and their number follows that of the rows, so a bigger table uses more of the cluster.
+    #: The fitted trees depend on it, as row sampling does.
+    partition_rows: int = 50_000
+
+
+#: Partitions of training rows at least.
+FEWEST_PARTITIONS = 4
 
 
 def classifier(features: Sequence[str], params: TreeParams, label: str = "WIN") -> Pipeline:
@@ -56,19 +61,20 @@ def classifier(features: Sequence[str], params: TreeParams, label: str = "WIN")
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"), gbt])
 
 
-def training_frame(df: DataFrame, partitions: int) -> DataFrame:
-    """``df`` cached in ``partitions`` partitions, each sorted by all columns.
+def training_frame(df: DataFrame, partition_rows: int) -> DataFrame:
+    """``df`` cached in partitions of about ``partition_rows`` rows, each sorted by all columns.
 
     Boosting samples rows by partition and position. Dealing rows out by value and
     sorting them makes two fits on the same rows equal, whatever order they come in.
     """
+    partitions = max(FEWEST_PARTITIONS, -(-df.count() // partition_rows))
     return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit(train: DataFrame, features: Sequence[str], params: TreeParams, label: str = "WIN") -> PipelineModel:
     """Fit the classifier on a cached copy of ``train``."""
     checkpoint_root(train.sparkSession)
-    data = training_frame(train.select(*features, F.col(label).cast("double").alias(label)), params.partitions)
+    data = training_frame(train.select(*features, F.col(label).cast("double").alias(label)), params.partition_rows)
     try:
         return classifier(features, params, label).fit(data)
     finally:
@@ -95,15 +101,6 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("GAME_ID
     )
 
 
-def split_rows(matrix: DataFrame, train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """The earliest floor(share * n) rows by (GAME_DATE, GAME_ID, TEAM_ID) and the rest."""
-    ranked = chronological_positions(matrix)
-    cut = F.floor(F.col("_n") * F.lit(train_share))
-    train = ranked.where(F.col("row_number") <= cut).drop("_n")
-    test = ranked.where(F.col("row_number") > cut).drop("_n")
-    return train, test
-
-
 def importances(model: PipelineModel) -> list[tuple[str, float]]:
     """(feature, share of split gain) for every feature, from the fitted trees."""
     names = feature_names(model)
@@ -131,7 +128,8 @@ class CalibratedModel:
     features: list
 
     def transform(self, rows: DataFrame, keep: Sequence[str] = ("GAME_ID", "TEAM_ID")) -> DataFrame:
-        out = rows
+        """``keep``, the probability that WIN = 1 and the predicted class; a feature that ``rows`` lack is 0."""
+        out = align_features(rows, self.features, keep)
         cal_cols = []
         for k, (model, iso) in enumerate(zip(self.models, self.calibrators)):
             scored = model.transform(out)
@@ -152,7 +150,7 @@ def fit_calibrated(
     """Per fold: boosted trees on the other folds, an isotonic map from their score to the label on this one."""
     checkpoint_root(train.sparkSession)
     data = class_folds(train, folds, label).select(*features, F.col(label).cast("double").alias(label), "fold")
-    data = training_frame(data, params.partitions)
+    data = training_frame(data, params.partition_rows)
 
     def fit_fold(k: int):
         model = classifier(features, params, label).fit(data.where(F.col("fold") != k))

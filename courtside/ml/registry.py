@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import IsotonicRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courtside.ml.models import CalibratedModel
 from courtside.session import checkpoint_root
@@ -65,25 +65,38 @@ def cached_pipeline(spark: SparkSession, path: str, fit: Callable[[], PipelineMo
     return model
 
 
-def save_calibrated(model: CalibratedModel, path: str) -> None:
+def cached_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read the table saved at ``path``, or build and save it."""
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def save_calibrated(spark: SparkSession, model: CalibratedModel, path: str) -> None:
+    """Persist each fold's trees and calibration map, then the number of folds and the ordered feature list."""
     for k, (m, iso) in enumerate(zip(model.models, model.calibrators)):
         m.write().overwrite().save(f"{path}/fold{k}/trees")
         iso.write().overwrite().save(f"{path}/fold{k}/isotonic")
+    about = spark.createDataFrame([(len(model.models), model.features)], "folds int, features array<string>")
+    about.write.mode("overwrite").parquet(f"{path}/about")
+
+
+def has_calibrated(spark: SparkSession, path: str) -> bool:
+    """Whether a whole calibrated model is saved at ``path``."""
+    return _exists(spark, f"{path}/about/_SUCCESS")
 
 
-def load_calibrated(path: str, folds: int, features: Sequence[str]) -> CalibratedModel:
-    models = [PipelineModel.load(f"{path}/fold{k}/trees") for k in range(folds)]
-    isos = [IsotonicRegressionModel.load(f"{path}/fold{k}/isotonic") for k in range(folds)]
-    return CalibratedModel(models, isos, list(features))
+def load_calibrated(spark: SparkSession, path: str) -> CalibratedModel:
+    """The calibrated model saved at ``path``, from that folder alone."""
+    about = spark.read.parquet(f"{path}/about").first()
+    folds = range(about["folds"])
+    models = [PipelineModel.load(f"{path}/fold{k}/trees") for k in folds]
+    isos = [IsotonicRegressionModel.load(f"{path}/fold{k}/isotonic") for k in folds]
+    return CalibratedModel(models, isos, list(about["features"]))
 
 
-def cached_calibrated(
-    spark: SparkSession, path: str, folds: int, features: Sequence[str], fit: Callable[[], CalibratedModel]
-) -> CalibratedModel:
+def cached_calibrated(spark: SparkSession, path: str, fit: Callable[[], CalibratedModel]) -> CalibratedModel:
     """Load the calibrated model saved at ``path`` or fit and save it."""
-    if _exists(spark, f"{path}/_done"):
-        return load_calibrated(f"{path}/model", folds, features)
-    model = fit()
-    save_calibrated(model, f"{path}/model")
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_done")
-    return model
+    if not has_calibrated(spark, path):
+        save_calibrated(spark, fit(), path)
+    return load_calibrated(spark, path)

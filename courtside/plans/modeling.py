@@ -12,7 +12,7 @@ from courtside.functions.labels import CONFIDENCE_BANDS, EVEN_MATCH
 from courtside.ml import registry
 from courtside.ml.features import ADVANCED_FEATURES, BASIC_FEATURES, features_advanced, features_basic
 from courtside.ml.metrics import accuracy, confusion, roc_auc
-from courtside.ml.models import TreeParams, align_features, fit, fit_calibrated, importances, score, split_rows
+from courtside.ml.models import TreeParams, align_features, fit, fit_calibrated, importances, score
 from courtside.operators.recent import (
     SLATE_START,
     matchup_features_of,
@@ -20,22 +20,35 @@ from courtside.operators.recent import (
     prediction_rows,
     slate_team_names,
 )
+from courtside.operators.splits import time_split
 from courtside.plans.dataset import MODEL_DATASET_SQL, matchup_columns_sql, model_dataset
 from courtside.operators.recent import NEXT_GAME_DAY_SQL
 from courtside.schemas import ADVANCED_STATS
 from courtside.plans.loads import open_store
-from courtside.session import checkpoint_root
+from courtside.session import checkpoint_root, staged
 from courtside.sinks.store import TableStore
 
 DATASET_TABLES = ["gamelog_responses", "boxscore_traditional", "boxscore_advanced"]
 BASIC = TreeParams()
 CALIBRATED = TreeParams(rounds=300)
 FOLDS = 3
+#: Where a store keeps the calibrated model that predictions are made with.
+SERVING_MODEL = "calibrated_model"
 
 
-def _basic_split(spark: SparkSession, root: str):
-    matrix = features_basic(model_dataset(spark, root))
-    return split_rows(matrix)
+def feature_matrix(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The ``basic`` or ``advanced`` feature matrix with each row's place in time and its split.
+
+    It is computed once for each state of the landed tables and shared by fitting and testing.
+    """
+    path = registry.model_dir(spark, root, DATASET_TABLES, f"{kind}-matrix", None)
+    features = {"basic": features_basic, "advanced": features_advanced}[kind]
+    return registry.cached_table(spark, path, lambda: time_split(features(model_dataset(spark, root))))
+
+
+def _basic_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    matrix = feature_matrix(spark, root, "basic")
+    return matrix.where("split = 'train'"), matrix.where("split = 'test'")
 
 
 def basic_model(spark: SparkSession, root: str, params: TreeParams = BASIC):
@@ -141,8 +154,9 @@ def season_backtest(spark: SparkSession, root: str, params: TreeParams = BASIC)
 # Calibrated 43-feature model and the next slate
 
 
-def _advanced_split(spark: SparkSession, root: str):
-    return split_rows(features_advanced(model_dataset(spark, root)))
+def _advanced_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    matrix = feature_matrix(spark, root, "advanced")
+    return matrix.where("split = 'train'"), matrix.where("split = 'test'")
 
 
 def calibrated_model(spark: SparkSession, root: str, params: TreeParams = CALIBRATED):
@@ -152,7 +166,7 @@ def calibrated_model(spark: SparkSession, root: str, params: TreeParams = CALIBR
         tr, _ = _advanced_split(spark, root)
         return fit_calibrated(tr, ADVANCED_FEATURES, params, FOLDS)
 
-    return registry.cached_calibrated(spark, path, FOLDS, ADVANCED_FEATURES, train)
+    return registry.cached_calibrated(spark, path, train)
 
 
 def train_calibrated(spark: SparkSession, root: str, params: TreeParams = CALIBRATED) -> DataFrame:
@@ -185,6 +199,41 @@ def confidence_track_record(spark: SparkSession, root: str, params: TreeParams =
     )
 
 
+def promote_model(
+    spark: SparkSession, root: str, store: TableStore | str | None = None, params: TreeParams = CALIBRATED
+) -> DataFrame:
+    """Fit the calibrated classifier on newer games too, and serve with it if it does better.
+
+    ``current`` learns from the earliest 60% of rows and ``candidate`` from the earliest 80%.
+    Both are saved, read back and tested on the rest. The one with the lower Brier score, on a
+    tie the current one, becomes the store's serving model. One row per model.
+    """
+    st = open_store(spark, store, "promote")
+    matrix = feature_matrix(spark, root, "advanced")
+    n = matrix.count()
+    test = matrix.where("split = 'test'")
+    report = []
+    for name, tenths in (("current", 6), ("candidate", 8)):
+        train = matrix.where(F.col("row_number") <= n * tenths // 10)
+        path = st.path(f"{name}_model")
+        registry.save_calibrated(spark, fit_calibrated(train, ADVANCED_FEATURES, params, FOLDS), path)
+        model = registry.load_calibrated(spark, path)
+        held = staged(model.transform(test, keep=("WIN",)), "held-out")
+        error = F.col("probability") - F.col("WIN")
+        n_test, right, brier = held.agg(
+            F.count("*"), F.avg((F.col("prediction") == F.col("WIN")).cast("double")), F.avg(error * error)
+        ).first()
+        area = roc_auc(held, label="WIN", score="probability").first()["roc_auc"]
+        report.append((name, n * tenths // 10, n_test, right, area, brier))
+    (*_, now), (*_, new) = report
+    best = "candidate" if None not in (now, new) and new < now else "current"
+    registry.save_calibrated(spark, registry.load_calibrated(spark, st.path(f"{best}_model")), st.path(SERVING_MODEL))
+    return spark.createDataFrame(
+        [(*row, row[0] == best) for row in report],
+        "model string, n_train bigint, n_test bigint, accuracy double, roc_auc double, brier double, serving boolean",
+    )
+
+
 def matchup_features(spark: SparkSession, root: str, start: str = SLATE_START, n: int = 20) -> DataFrame:
     """Serving features of each game of the next slate, in the 43-feature training layout."""
     slate = next_game_day(spark, root, start)
@@ -207,11 +256,14 @@ def predict_next_slate(
 ) -> DataFrame:
     """Home win probability, pick and confidence for each game of every league's next game day.
 
-    Overwrites predictions_today and writes the calibrated model's held-out
+    The model is the calibrated one saved in ``store``, which promote_model may have chosen. A
+    store without one gets it first. Overwrites predictions_today and writes the calibrated model's held-out
     accuracy, ROC AUC and confusion counts to calibrated_metrics.
     """
     st = open_store(spark, store, "predict")
-    model = calibrated_model(spark, root, params)
+    if not registry.has_calibrated(spark, st.path(SERVING_MODEL)):
+        registry.save_calibrated(spark, calibrated_model(spark, root, params), st.path(SERVING_MODEL))
+    model = registry.load_calibrated(spark, st.path(SERVING_MODEL))
     train, test = _advanced_split(spark, root)
     held = model.transform(test, keep=("GAME_ID", "TEAM_ID", "WIN")).withColumnRenamed("WIN", "label")
     st.overwrite("calibrated_metrics", metrics_row(spark, held, train.count()))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from courtside.ml.metrics import accuracy, confusion, roc_auc
 from courtside.ml.models import CalibratedModel, TreeParams, feature_names, fit, fit_calibrated, score
-from courtside.ml.registry import load_pipeline, save_pipeline
+from courtside.ml.registry import load_calibrated, load_pipeline, save_calibrated, save_pipeline
 from courtside.operators.splits import game_split, time_split
+from courtside.plans.modeling import predict_next_slate, promote_model
 
 
 def brute_auc(pairs):
@@ -101,7 +102,7 @@ def test_boosted_trees_learn_a_planted_signal_and_reload(spark, tmp_path):
     assert before == after
 
 
-def test_calibrated_output_is_a_probability_and_monotone(spark):
+def test_calibrated_output_is_a_probability_and_monotone(spark, tmp_path):
     df = planted(spark, 450)
     dates = df.withColumn("GAME_DATE", F.expr("date_add(DATE'2025-10-20', CAST(TEAM_ID / 4 AS INT))"))
     model = fit_calibrated(dates, ["x", "z"], FEW, folds=3)
@@ -112,6 +113,21 @@ def test_calibrated_output_is_a_probability_and_monotone(spark):
     probs = [r["probability"] for r in model.transform(grid).orderBy("TEAM_ID").collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
     assert probs[-1] > probs[0]
+    save_calibrated(spark, model, str(tmp_path / "m"))
+    again = load_calibrated(spark, str(tmp_path / "m"))
+    assert again.features == ["x", "z"]
+    assert [r["probability"] for r in again.transform(grid).orderBy("TEAM_ID").collect()] == probs
+
+
+def test_one_of_two_models_is_promoted_and_serves(spark, sf001, tmp_path):
+    store = str(tmp_path / "s")
+    report = promote_model(spark, sf001, store, TreeParams(rounds=2)).collect()
+    assert [r.model for r in report] == ["current", "candidate"] and sum(r.serving for r in report) == 1
+    assert report[0].n_train < report[1].n_train and report[0].n_test == report[1].n_test > 0
+    best = min(report, key=lambda r: r.brier)
+    assert best.serving
+    # Predictions come from the saved model: fitting one anew would take hundreds of rounds.
+    assert predict_next_slate(spark, sf001, store, params=None).where("HOME_PROB IS NOT NULL").count() > 0
 
 
 def test_positions_split_a_crowded_date_across_partitions(spark):
