@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import points_per_game, season_label, season_year
@@ -32,10 +32,26 @@ def valid_season_rows(rows: DataFrame) -> DataFrame:
     return with_season_year(rows).where(F.col("YEAR").isNotNull())
 
 
+def traded_seasons_once(rows: DataFrame) -> DataFrame:
+    """Career rows with their ``season`` (its first year), where a player's season counts once.
+
+    A player who was traded within a season has a row per team and one for all of them, with
+    TEAM_ID 0. Of such a season and league only the latter is kept. Rows whose SEASON_ID is
+    neither like '2023-24' nor like '22023' are left out.
+    """
+    pattern = r"^(?:(\d{4})-\d{2}|\d(\d{4}))$"
+    first, second = (F.regexp_extract("SEASON_ID", pattern, i) for i in (1, 2))
+    dated = rows.withColumn("season", F.concat(first, second)).where("season <> ''")
+    is_total = F.coalesce(F.col("TEAM_ID") == 0, F.lit(False))
+    has_total = F.max(is_total).over(Window.partitionBy("PLAYER_ID", "season", "LEAGUE_ID"))
+    return dated.withColumn("_has_total", has_total).where(~F.col("_has_total") | is_total).drop("_has_total")
+
+
 def totals(rows: DataFrame, with_name: bool = False) -> DataFrame:
     """Per player: sums of GP (as GAMES_PLAYED), PTS, REB, AST (0 when all null) and points per game.
 
-    Every row is summed, so a traded player's total row counts beside its per-team rows.
+    Every row is summed, so a traded player's total row counts beside its per-team rows, unless
+    ``rows`` went through ``traded_seasons_once``.
     """
     aggs = [
         F.coalesce(F.sum("GP"), F.lit(0)).cast("bigint").alias("GAMES_PLAYED"),
@@ -50,9 +66,13 @@ def totals(rows: DataFrame, with_name: bool = False) -> DataFrame:
     return out.withColumn("PTS_per_game", points_per_game(F.col("PTS"), F.col("GAMES_PLAYED")))
 
 
-def career_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Career sums and points per game over every valid career season row."""
-    out = totals(valid_season_rows(read_career_seasons(spark, root)))
+def career_totals(spark: SparkSession, root: str, trades_once: bool = False) -> DataFrame:
+    """Career sums and points per game over every valid career season row.
+
+    With ``trades_once`` the season of a traded player counts once.
+    """
+    rows = read_career_seasons(spark, root)
+    out = totals(traded_seasons_once(rows) if trades_once else valid_season_rows(rows))
     return out.select("PLAYER_ID", "GAMES_PLAYED", "PTS", "REB", "AST", "PTS_per_game")
 
 

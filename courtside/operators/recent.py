@@ -138,13 +138,15 @@ def _history_for(slate: DataFrame, history: DataFrame, team_col: str, key: str,
     return top_recent(rows, ["SLATE_GAME"], n)
 
 
-def matchup_features_of(slate: DataFrame, model_rows: DataFrame, n: int = 20) -> DataFrame:
+def matchup_features_of(slate: DataFrame, model_rows: DataFrame, n: int = 20, opponent: str = "allowed") -> DataFrame:
     """Serving features of each slate game from the home team's view, in the training layout.
 
     Team side: the home team's ``n`` newest model rows. Opponent side: the
     ``n`` newest rows in which the away team was the opponent (what teams
-    posted against it). Both restricted to games before the slate date.
+    posted against it), as in training, or with ``opponent="own"`` the away
+    team's own rows. Both restricted to games before the slate date.
     """
+    side = {"allowed": "TEAM_ID_OPP", "own": "TEAM_ID"}[opponent]
     stats = [F.coalesce(F.col(x).cast("double"), F.lit(0.0)).alias(x) for x in ADVANCED_STATS]
     hist = model_rows.select("GAME_ID", "GAME_DATE", "TEAM_ID", "TEAM_ID_OPP", "WIN", *stats)
     team = _history_for(slate, hist.drop("TEAM_ID_OPP"), "HOME_TEAM_ID", "TEAM_ID", n).groupBy("SLATE_GAME").agg(
@@ -152,7 +154,8 @@ def matchup_features_of(slate: DataFrame, model_rows: DataFrame, n: int = 20) ->
         F.sum("WIN").cast("bigint").alias("_wins"),
         F.sum(F.lit(1) - F.col("WIN")).cast("bigint").alias("_losses"),
     )
-    opp = _history_for(slate, hist.drop("TEAM_ID"), "AWAY_TEAM_ID", "TEAM_ID_OPP", n).groupBy("SLATE_GAME").agg(
+    other = {"TEAM_ID", "TEAM_ID_OPP"} - {side}
+    opp = _history_for(slate, hist.drop(*other), "AWAY_TEAM_ID", side, n).groupBy("SLATE_GAME").agg(
         *[F.avg(x).alias(f"_om_{x}") for x in ADVANCED_STATS]
     )
     base = slate.select("GAME_ID", "HOME_TEAM_ID", "AWAY_TEAM_ID")

@@ -234,10 +234,15 @@ def promote_model(
     )
 
 
-def matchup_features(spark: SparkSession, root: str, start: str = SLATE_START, n: int = 20) -> DataFrame:
-    """Serving features of each game of the next slate, in the 43-feature training layout."""
+def matchup_features(
+    spark: SparkSession, root: str, start: str = SLATE_START, n: int = 20, opponent: str = "allowed"
+) -> DataFrame:
+    """Serving features of each game of the next slate, in the 43-feature training layout.
+
+    The opponent's side is what it allowed or, with ``opponent="own"``, its own form.
+    """
     slate = next_game_day(spark, root, start)
-    return matchup_features_of(slate, model_dataset(spark, root), n)
+    return matchup_features_of(slate, model_dataset(spark, root), n, opponent)
 
 
 def aligned_matchup_features(spark: SparkSession, root: str) -> DataFrame:

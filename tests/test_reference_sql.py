@@ -14,6 +14,7 @@ from courtside.operators import (
     cleaning,
     form,
     game_flow,
+    leaders,
     recent,
     reconcile,
     standings,
@@ -23,6 +24,7 @@ from courtside.plans import dataset, live, loads, modeling
 from courtside.sources import readers
 
 CASES = {
+    "career_leaders": (leaders.career_leaders, leaders.CAREER_LEADERS_SQL),
     "team_stats": (boxscores.team_stats, boxscores.TEAM_STATS_SQL),
     "pair_opponents": (boxscores.pair_opponents_query, boxscores.PAIR_OPPONENTS_SQL),
     "rolling_mean_strict": (form.rolling_mean_strict_query, form.ROLLING_MEAN_STRICT_SQL),
