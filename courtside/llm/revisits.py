@@ -56,7 +56,8 @@ def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
     captured strictly earlier; among equal times the greatest id), outcome, headers and body.
     The outcome is ``resolved``, ``no earlier response`` or ``validators differ``; in the
     last two cases headers are the revisit's own and the body is null. Revisits without a
-    URL or a time have no earlier response.
+    URL or a time have no earlier response. Repeated records count once; of different ones with
+    the same record_id, any one counts.
 
     The search works on ids alone. It is split by URL and ``period``, and each part starts
     from the latest response of the periods before, so a URL with very many captures is
@@ -86,11 +87,20 @@ def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
         .select("record_id", F.coalesce("own", "carried")["record_id"].alias("refers_to"))
         .filter("refers_to IS NOT NULL")
     )
+    # Repeats go where the joins bring equal ids together anyway, so bodies aren't moved again for it.
     revisits = records.filter("kind = 'revisit'").select("record_id", "url", "captured_at", "headers")
-    responses = records.filter("kind = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.col("headers").alias("stored"), "body"
+    revisits = revisits.repartition("record_id").dropDuplicates(["record_id", "url", "captured_at"])
+    responses = records.filter("kind = 'response' AND record_id IS NOT NULL").select(
+        F.col("record_id").alias("source"), F.col("headers").alias("stored"), "body"
+    )
+    responses = responses.dropDuplicates(["source"])
+    # Revisits without a response are spread over keys of their own; whatever they meet there is ignored.
+    spread = -F.pmod(F.xxhash64("record_id"), F.lit(1 << 20)) - 1
+    joined = (
+        revisits.join(references.dropDuplicates(["record_id"]), "record_id", "left")
+        .withColumn("source", F.coalesce("refers_to", spread))
+        .join(responses, "source", "left")
     )
-    joined = revisits.join(references, "record_id", "left").join(responses, "refers_to", "left")
     valid = F.col("refers_to").isNotNull()
     for validator in ("etag", "last-modified"):
         valid &= _agree(header(F.col("headers"), validator), header(F.col("stored"), validator))
