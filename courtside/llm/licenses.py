@@ -11,6 +11,8 @@ A longer license text may differ in a fifth of its pairs.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ PHRASES = {
 }
 #: Characteristic passages of public license texts, which may differ a little, by label: how
 #: a license opens, what it grants and asks for, and how it disclaims warranty and liability.
+#: Text that related licenses share is named in SHARED; what tells them apart is short enough
+#: to need every pair.
 PASSAGES = {
     "mit": [
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -46,25 +50,38 @@ PASSAGES = {
         "you must cause any modified files to carry prominent notices stating that you changed the files",
         "software distributed under the license is distributed on an as is basis without warranties or conditions of any kind",
     ],
-    "gpl": [
+    "gnu": [
         "this program is free software you can redistribute it and or modify it under the terms of the gnu",
         "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of",
         "verbatim copies of the program s source code as you receive it in any medium provided that you conspicuously and appropriately",
         "there is no warranty for the program to the extent permitted by applicable law except when otherwise stated in writing",
     ],
+    "lgpl": ["gnu lesser general public license", "gnu library general public license"],
+    "agpl": ["gnu affero general public license"],
     "mpl": [
         "this source code form is subject to the terms of the mozilla public license",
         "all distribution of covered software in source code form including any modifications that you create",
         "covered software is provided under this license on an as is basis without warranty of any kind",
     ],
-    "cc-by": [
-        "this work is licensed under a creative commons attribution",
+    "cc": [
+        "this work is licensed under a creative commons",
         "you must give appropriate credit provide a link to the license and indicate if changes were made",
     ],
-    "cc-by-nc": [
-        "licensed under cc by nc",
-        "noncommercial means not primarily intended for or directed towards commercial advantage or monetary compensation",
-    ],
+    "cc-nc": ["noncommercial means not primarily intended for or directed towards commercial advantage or monetary compensation"],
+    "cc-by": ["commons attribution 4 0", "commons attribution 3 0"],
+    "cc-by-sa": ["attribution sharealike", "cc by sa"],
+    "cc-by-nd": ["attribution noderivatives", "cc by nd"],
+    "cc-by-nc": ["attribution noncommercial 4 0", "attribution noncommercial 3 0", "licensed under cc by nc"],
+    "cc-by-nc-sa": ["attribution noncommercial sharealike", "cc by nc sa"],
+    "cc-by-nc-nd": ["attribution noncommercial noderivatives", "cc by nc nd"],
+    "cc0": ["cc0 1 0", "creative commons zero"],
+}
+#: Labels of text that related licenses share: the license it stands for alone, and those that
+#: it stands for if the document names one of them. Later ones see what earlier ones became.
+SHARED = {
+    "gnu": ("gpl", ["lgpl", "agpl"]),
+    "cc-nc": ("cc-by-nc", ["cc-by-nc-sa", "cc-by-nc-nd"]),
+    "cc": ("cc-by", ["cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd"]),
 }
 #: Share of a passage's word pairs that a span must hold.
 MIN_SHARE = 0.8
@@ -120,7 +137,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     best span holds. Words are runs of ASCII letters, digits and characters outside ASCII.
     A null text is an empty one. Rows that repeat a doc_id are judged each.
     """
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), _SEPARATORS), "")
+    words = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase), _SEPARATORS), "")
     split = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"))
     following = F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1)))
     pairs = split.select(
@@ -146,8 +163,17 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     found = F.col("share") >= F.when(F.col("base"), 1.0).otherwise(MIN_SHARE)
     base = F.col("base") & found
 
-    def joined(which: Column) -> Column:
-        return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
+    def labels(which: Column) -> Column:
+        return F.collect_set(F.when(which, F.col("label")))
+
+    def joined(found: Column) -> Column:
+        return F.array_join(F.array_sort(found), ",")
+
+    named = F.col("labels")
+    for shared, (alone, related) in SHARED.items():
+        known = F.arrays_overlap(named, F.array(*map(F.lit, related)))
+        stands_for = F.when(known, F.array().cast("array<string>")).otherwise(F.array(F.lit(alone)))
+        named = F.when(F.array_contains(named, shared), F.array_union(F.array_remove(named, shared), stands_for)).otherwise(named)
 
     return (
         spans.groupBy("row", "doc_id", "n_words")
@@ -155,10 +181,11 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             F.count_if(base).alias("n_base"),
             F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
             F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
-            joined(base).alias("base_labels"),
-            joined(found).alias("labels"),
+            joined(labels(base)).alias("base_labels"),
+            labels(found).alias("labels"),
             F.max("share").alias("score"),
         )
+        .withColumn("labels", joined(named))
         .drop("row")
     )
 
