@@ -2,8 +2,8 @@
 
 Both matrices are built from model_dataset rows with two window passes: one
 keyed by the team (its own trailing form) and one keyed by the opponent (what
-earlier teams posted against that opponent). Every column of a pass shares one
-window, so each matrix costs two shuffles regardless of its width.
+earlier teams posted against that opponent). The columns of a pass share their
+windows, so the number of shuffles doesn't depend on a matrix's width.
 """
 
 from __future__ import annotations

@@ -3,13 +3,11 @@
 Every frame is ``rowsBetween(-n, -1)``: the current game is excluded, so a
 game's own result can never leak into its features. Frames are ordered by
 (GAME_DATE, GAME_ID), a total order within a team, since a team plays a game
-once. All expressions over the same key share one ``Window`` node, so a whole
-feature set costs one shuffle per key (team, opponent) however many columns
-it has.
+once. All expressions over the same key share their windows, so the number of
+shuffles doesn't depend on how many columns a feature set has.
 
-Scale note: the partition key is a list of columns. A single team's history is
-one window partition; its frames are bounded (n rows), so the work is linear
-and spills to disk instead of failing when a hot key holds many rows.
+Scale note: ``trailing`` alone keeps a key's rows in one window partition. Use
+``over_trailing`` where one key may hold a large share of them.
 """
 
 from __future__ import annotations
@@ -28,8 +26,8 @@ def trailing(keys: Sequence[str], n: int, order: Sequence[str] = ORDER) -> Windo
 
 
 _BUCKET = "_trail_bucket"
-_TARGET = "_trail_target"
-_HALO = "_trail_halo"
+_PLACE = "_trail_place"
+_AFTER = "_trail_after"
 
 
 def year_bucket(date_col: str = "GAME_DATE") -> Column:
@@ -47,30 +45,23 @@ def over_trailing(
 ) -> DataFrame:
     """``df`` plus ``columns(w)``, where ``w`` is each key's previous ``n`` rows.
 
-    The window is partitioned by key and time bucket, not by key alone, so a
-    key holding a large share of the rows is spread over many tasks. Each
-    bucket is given a halo: the key's ``n`` latest rows from earlier buckets,
-    found with per-bucket top-n limits (which Spark applies before the
-    shuffle). Halo rows fill the frames of the bucket's first rows and are
-    then dropped, so the result equals the window over the whole key.
+    A key holding a large share of the rows is spread over many tasks: rows are
+    partitioned by key and time bucket, where the frames of all but a bucket's
+    first ``n`` rows are complete. Those first rows reach into earlier buckets,
+    but never past a bucket's last ``n`` rows. So a second window, by key alone,
+    sees only the first and last ``n`` rows of every bucket and gives the first
+    ones the frames they have over the whole key. That is one shuffle of all
+    rows and one of the rows at bucket edges.
     """
-    bucket = year_bucket() if bucket is None else bucket
-    bk = df.withColumn(_BUCKET, bucket)
-    newest_first = [F.col(c).desc() for c in order]
-
-    def top_n(frame: DataFrame, part: str) -> DataFrame:
-        w = Window.partitionBy(*keys, part).orderBy(*newest_first)
-        return frame.withColumn("_trail_rn", F.row_number().over(w)).where(F.col("_trail_rn") <= n).drop("_trail_rn")
-
-    last = top_n(bk, _BUCKET)
-    # One row per (key, bucket): per key at most the number of buckets.
-    targets = bk.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col(_BUCKET).alias(_TARGET)).distinct()
-    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys] + [F.col(_BUCKET) < F.col(_TARGET)]
-    candidates = last.join(targets, cond).drop(*[f"_t_{k}" for k in keys])
-    halo = top_n(candidates, _TARGET).drop(_BUCKET).withColumn(_HALO, F.lit(True))
-    rows = bk.withColumnRenamed(_BUCKET, _TARGET).withColumn(_HALO, F.lit(False)).unionByName(halo)
-    w = Window.partitionBy(*keys, _TARGET).orderBy(*order).rowsBetween(-n, -1)
-    return rows.select("*", *columns(w)).where(~F.col(_HALO)).drop(_HALO, _TARGET)
+    part = Window.partitionBy(*keys, _BUCKET)
+    place = F.row_number().over(part.orderBy(*order))
+    placed = df.withColumn(_BUCKET, year_bucket() if bucket is None else bucket).withColumns(
+        {_PLACE: place, _AFTER: F.count(F.lit(1)).over(part) - place}
+    )
+    first, last = F.col(_PLACE) <= n, F.col(_AFTER) < n
+    inner = placed.select("*", *columns(part.orderBy(*order).rowsBetween(-n, -1))).where(~first)
+    edge = placed.where(first | last).select("*", *columns(trailing(keys, n, order))).where(first)
+    return inner.unionByName(edge).drop(_BUCKET, _PLACE, _AFTER)
 
 
 def strict_mean(x: Column, w: WindowSpec, n: int) -> Column:
