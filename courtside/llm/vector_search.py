@@ -24,14 +24,42 @@ BLOCK_VECTORS = 256
 #: Blocks and queries that meet in one task.
 RANGE_BLOCKS = 32
 QUERY_CHUNK = 1024
-#: Quantization steps per unit, and the greatest step kept. Larger components count as this.
+#: Quantization steps per unit.
 STEPS = 256
-MOST_STEPS = 1 << 28
+#: Scores beyond these count as them.
+MOST = 2**63 - 1
 
 
 def quantized(vectors: pa.Array) -> np.ndarray:
     """floor(STEPS * x) of every component, as whole doubles."""
-    return np.clip(np.floor(STEPS * as_matrix(vectors)), -MOST_STEPS, MOST_STEPS)
+    with np.errstate(over="ignore"):
+        return np.nan_to_num(np.floor(STEPS * as_matrix(vectors)))
+
+
+def packed(weights: np.ndarray) -> bytes:
+    """Whole doubles as 32-bit integers if all of them fit, else as they are."""
+    return weights.astype(np.int32 if np.abs(weights).max(initial=0) < 2**31 else np.float64).tobytes()
+
+
+def unpacked(data: bytes, rows: int, width: int) -> np.ndarray:
+    """What ``packed`` made of a matrix of this shape."""
+    return np.frombuffer(data, np.int32 if len(data) == 4 * rows * width else np.float64).reshape(rows, width)
+
+
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole doubles, as doubles where those hold them all, else as integers."""
+    reach = np.abs(queries).max(axis=1, initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1]
+    if (reach < 2**52).all():
+        return queries @ vectors.T
+    scores = np.empty((len(queries), len(vectors)), np.int64)
+    small = reach < 2**62
+    if small.any():
+        # Where a query is all zeros, the vectors may hold more than an integer does.
+        scores[small] = queries[small].astype(np.int64) @ np.clip(vectors, -(2.0**62), 2.0**62).astype(np.int64).T
+    if not small.all():
+        whole = np.frompyfunc(int, 1, 1)
+        scores[~small] = np.clip(whole(queries[~small]) @ whole(vectors).T, -MOST, MOST).astype(np.int64)
+    return scores
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
@@ -52,7 +80,7 @@ def build_index(vectors: DataFrame) -> DataFrame:
                 weights = quantized(part.column(1))
                 maxima = np.hstack([weights.max(axis=0), -weights.min(axis=0)])
                 ids = part.column(0).to_numpy().astype(np.int64)
-                cells = [ids.tobytes(), weights.astype(np.int32).tobytes(), maxima.tobytes()]
+                cells = [ids.tobytes(), packed(weights), maxima.tobytes()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([len(ids)]), *(pa.array([c]) for c in cells)], ["n", "ids", "weights", "maxima"]
                 )
@@ -78,28 +106,29 @@ def search_blocks(queries: np.ndarray, own: np.ndarray, blocks: list[tuple], k:
     queries = widened(queries, width)
     positive, negative = np.maximum(queries, 0), np.maximum(-queries, 0)
     maxima = np.array([np.hstack([widened(half[None], width)[0] for half in np.split(m, 2)]) for _, _, m in blocks])
-    bounds = np.hstack([positive, negative]) @ maxima.T
+    with np.errstate(over="ignore", invalid="ignore"):
+        bounds = np.hstack([positive, negative]) @ maxima.T
+        reach = np.abs(queries).max(axis=1) * np.abs(maxima).max() * width
+        bounds += np.where(reach < 2**52, 0, reach * 1e-12)[:, None]  # what rounding may take away
+        bounds = np.clip(np.nan_to_num(bounds, nan=np.inf), -(2.0**63), 2.0**63)
     order = np.argsort(-bounds, axis=1)
-    exact = np.abs(queries).max(initial=0) * np.abs(maxima).max(initial=0) * width < 2**52
-    number = np.float64 if exact else np.int64
-    slack = 0 if exact else np.abs(bounds).max(initial=0) * 1e-12
     kth = np.full(len(queries), -np.inf)
-    found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, number))
+    found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
     for turn in range(len(blocks)):
         at = order[:, turn]
-        going = bounds[np.arange(len(queries)), at] + slack >= kth
+        going = bounds[np.arange(len(queries)), at] >= kth
         if not going.any():
             break
         new = [found]
         for b in np.unique(at[going]):
             rows = np.flatnonzero(going & (at == b))
             ids, weights, _ = blocks[b]
-            scores = queries[rows].astype(number) @ widened(weights, width).astype(number).T
+            scores = inner_products(queries[rows], widened(weights, width).astype(float))
             other = ids != own[rows, None]
             seen = np.where(other, scores, -np.inf) if len(ids) > k else scores
             least = np.partition(seen, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(rows), -np.inf)
             r, c = np.nonzero(other & (scores >= np.maximum(kth[rows], least)[:, None]))
-            new.append((rows[r], ids[c], scores[r, c]))
+            new.append((rows[r], ids[c], scores[r, c].astype(np.int64)))
         found = _best(*map(np.concatenate, zip(*new)), k)
         full = np.flatnonzero(np.bincount(found[0], minlength=len(queries)) == k)
         kth[full] = found[2][np.searchsorted(found[0], full, "right") - 1]
@@ -113,7 +142,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     score; ties go to the smaller vec_id, and a query with fewer candidates gets all. A
     vector isn't a candidate for the query of its own vec_id. Null and empty vectors and
     those with null or non-finite components take no part. Dimensions that the shorter of
-    two vectors lacks count as 0.
+    two vectors lacks count as 0. Scores are exact; those that a long can't hold count as the
+    greatest or least one. Each row of a repeated vec_id is a candidate, and the queries of
+    one vec_id share their ranks.
     """
     index = build_index(vectors)
     asked = staged(
@@ -134,12 +165,12 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
         if not len(some) or not len(blocks):
             return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
         read = [
-            (np.frombuffer(r["ids"], np.int64), np.frombuffer(r["weights"], np.int32).reshape(r["n"], -1), np.frombuffer(r["maxima"]))
+            (np.frombuffer(r["ids"], np.int64), unpacked(r["weights"], r["n"], len(r["maxima"]) // 16), np.frombuffer(r["maxima"]))
             for r in blocks.select(["n", "ids", "weights", "maxima"]).to_pylist()
         ]
         query_ids = some.column("query_id").to_numpy()
         row, ids, scores = search_blocks(quantized(some.column("embedding").combine_chunks()), query_ids, read, k)
-        return pa.table({"query_id": query_ids[row], "vec_id": ids, "score": scores.astype(np.int64)})
+        return pa.table({"query_id": query_ids[row], "vec_id": ids, "score": scores})
 
     partial = (
         left.groupBy("range", "chunk").cogroup(right.groupBy("range", "chunk")).applyInArrow(search, "query_id long, vec_id long, score long")

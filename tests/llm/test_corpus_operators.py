@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out rows, on small made-up rows."""
 
 import heapq
+import math
 import os
 import random
 import re
@@ -273,6 +274,21 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in top_k(df.filter("vec_id % 50 = 0"), df).collect()} == want
 
 
+def test_top_k_is_exact_for_components_of_any_size(spark):
+    rng = np.random.default_rng(4)
+    scales = [1.0, 2e6, 3e6, 1e9, 1e15, 1e300, 0.0]
+    rows = [(i, (rng.normal(size=6) * scales[i % 7]).tolist()) for i in range(420)] + [(500, [1.7e308] * 6), (501, [-1.7e308] * 6)]
+    most, steps = 2**63 - 1, float(np.finfo(float).max)
+    whole = {i: [math.floor(max(min(256 * x, steps), -steps)) for x in v] for i, v in rows}
+    want = set()
+    for q in (i for i in whole if i % 50 == 0):
+        products = ((i, sum(a * b for a, b in zip(whole[q], v))) for i, v in whole.items() if i != q)
+        scores = sorted((-max(min(s, most), -most), i) for i, s in products)[:5]
+        want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(scores)}
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    assert {tuple(r) for r in top_k(df.filter("vec_id % 50 = 0"), df).collect()} == want
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rows, df = vectors(spark, np.random.default_rng(2))
     x = np.array([v for _, v in rows[:400]])
