@@ -90,8 +90,12 @@ def recent_record(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 2
 # Next slate
 
 
-def next_game_day_of(polls: DataFrame, start: str = SLATE_START, days: int = 10) -> DataFrame:
-    """Per league, the first date in [start, start + days - 1] with a non-empty poll, and its games."""
+def slate_entries(polls: DataFrame, start: str = SLATE_START, days: int = 10) -> DataFrame:
+    """The newest scoreboard entry of every game on each league's next game day.
+
+    That is the first date in [start, start + days - 1] with a non-empty poll. Games that don't
+    name two different teams are left out.
+    """
     first = date.fromisoformat(start)
     last = first + timedelta(days=days - 1)
     window = polls.where(
@@ -108,7 +112,12 @@ def next_game_day_of(polls: DataFrame, start: str = SLATE_START, days: int = 10)
         & F.col("VISITOR_TEAM_ID").isNotNull()
         & (F.col("HOME_TEAM_ID") != F.col("VISITOR_TEAM_ID"))
     )
-    return best.where(ok).select(
+    return best.where(ok)
+
+
+def next_game_day_of(polls: DataFrame, start: str = SLATE_START, days: int = 10) -> DataFrame:
+    """Per league, the first date in [start, start + days - 1] with a non-empty poll, and its games."""
+    return slate_entries(polls, start, days).select(
         "league_id",
         F.col("game_date").alias("GAME_DATE"),
         "GAME_ID",

@@ -227,11 +227,11 @@ def read_boxscore_advanced(spark: SparkSession, root: str) -> DataFrame:
     return side_rows(latest_box(spark, root, "boxscore_advanced"), ["minutes", *ADVANCED_STATS], with_name=False)
 
 
-def player_rows(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def player_rows(latest: DataFrame, keep: Sequence[str] = (), per: Sequence[str] = ("GAME_ID",)) -> DataFrame:
     """One row per player of both sides, stamped with game, team, side and the ``keep`` columns of ``latest``.
 
-    A personId listed twice in one game keeps its first entry, home side first.
-    The players' ``statistics`` struct is kept whole for the caller to flatten.
+    A personId listed twice in one game keeps its first entry, home side first; ``per`` names the
+    columns that tell box scores apart where a game has several. The players' ``statistics`` struct is kept whole for the caller to flatten.
     """
     sides = F.array(
         *[
@@ -255,7 +255,7 @@ def player_rows(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "side_pos",
         F.posexplode("side.players").alias("player_pos", "p"),
     )
-    first = first_per_key(players, ["GAME_ID", F.col("p.personId")], [F.col("side_pos"), F.col("player_pos")])
+    first = first_per_key(players, [*per, F.col("p.personId")], [F.col("side_pos"), F.col("player_pos")])
     return first
 
 

@@ -8,10 +8,12 @@ import pytest
 
 from row_compare import rows_of
 from courtside.operators import (
+    absences,
     averages,
     boxscores,
     careers,
     cleaning,
+    corrections,
     form,
     game_flow,
     leaders,
@@ -20,10 +22,13 @@ from courtside.operators import (
     standings,
     validation,
 )
-from courtside.plans import dataset, live, loads, modeling
+from courtside.plans import dataset, live, loads, modeling, preview
 from courtside.sources import readers
 
 CASES = {
+    "slate_preview": (preview.slate_preview, preview.SLATE_PREVIEW_SQL),
+    "player_absence_effect": (absences.player_absence_effect, absences.PLAYER_ABSENCE_EFFECT_SQL),
+    "box_score_corrections": (corrections.box_score_corrections, corrections.BOX_SCORE_CORRECTIONS_SQL),
     "career_leaders": (leaders.career_leaders, leaders.CAREER_LEADERS_SQL),
     "team_stats": (boxscores.team_stats, boxscores.TEAM_STATS_SQL),
     "pair_opponents": (boxscores.pair_opponents_query, boxscores.PAIR_OPPONENTS_SQL),
