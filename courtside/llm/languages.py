@@ -30,8 +30,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Training documents taken of each language at most.
 TRAINING_DOCUMENTS = 800
 TRAINING_PASSES = 4
-#: Longest piece used, and the length from which a word is scored in parts, in bytes.
-PIECE_BYTES = 8
+#: Length from which a word is scored in parts, in bytes. Longer pieces are left out.
 WORD_BYTES = 24
 #: Numbers held at a time while words are scored, and bytes of texts worked on at a time.
 HELD_NUMBERS = 1 << 19
@@ -46,8 +45,9 @@ _FOLD = lower_ascii()
 class Pieces:
     """The vocabulary's lower-case letter pieces as a trie over bytes.
 
-    ``next[node * 256 + byte]`` is the node one byte further, 0 where no piece goes on;
-    node 1 is the root. ``whole`` marks nodes that end a piece.
+    ``next[node * width + column[byte]]`` is the node one byte further, 0 where no piece goes
+    on; node 1 is the root. Bytes that no piece holds share column 0. ``whole`` marks nodes that
+    end a piece.
     """
 
     def __init__(self, pieces: list[bytes]):
@@ -55,24 +55,28 @@ class Pieces:
         for piece in pieces:
             for n in range(1, len(piece) + 1):
                 nodes.setdefault(piece[:n], len(nodes) + 1)
-        self.next = np.zeros((len(nodes) + 1) * 256, np.int32)
+        used = sorted({byte for piece in pieces for byte in piece})
+        self.width = len(used) + 1
+        self.column = np.zeros(256, np.int32)
+        self.column[used] = np.arange(1, self.width)
+        self.next = np.zeros((len(nodes) + 1) * self.width, np.int32)
         self.whole = np.zeros(len(nodes) + 1, bool)
         for prefix, node in nodes.items():
             if prefix:
-                self.next[nodes[prefix[:-1]] * 256 + prefix[-1]] = node
+                self.next[nodes[prefix[:-1]] * self.width + self.column[prefix[-1]]] = node
         self.whole[[nodes[p] for p in pieces]] = True
 
 
 @lru_cache(maxsize=2)
 def vocabulary(name: str = VOCABULARY, folder: str | None = None) -> Pieces:
-    """Pieces of up to PIECE_BYTES letters in a byte-level vocabulary file, and all single bytes."""
+    """The letter pieces of a byte-level vocabulary file, and every single byte of letters."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         tokens = json.load(f)["model"]["vocab"]
     byte_of = byte_characters()
-    found = {bytes([b]) for b in range(256)}
+    found = {_FOLD[[b]].tobytes() for b in np.flatnonzero(_CLASSES)}
     for token in tokens:
         piece = bytes(byte_of[c] for c in token if c in byte_of).strip()
-        if 0 < len(piece) <= PIECE_BYTES and _CLASSES[list(piece)].all():
+        if 0 < len(piece) <= WORD_BYTES and _CLASSES[list(piece)].all():
             found.add(_FOLD[list(piece)].tobytes())
     return Pieces(sorted(found))
 
@@ -102,11 +106,12 @@ def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 def _steps(pieces: Pieces, letters: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Every piece found in the words: its start, its end, the words that have it, its nodes."""
     lengths = (letters > 0).sum(axis=1)
+    columns = pieces.column[letters]
     for s in range(WORD_BYTES):
         words = np.flatnonzero(lengths > s)
         nodes = np.ones(len(words), np.int32)
-        for e in range(s + 1, min(s + PIECE_BYTES, WORD_BYTES) + 1):
-            nodes = pieces.next[nodes * 256 + letters[words, e - 1]]
+        for e in range(s + 1, WORD_BYTES + 1):
+            nodes = pieces.next[nodes * pieces.width + columns[words, e - 1]]
             going = nodes > 0
             words, nodes = words[going], nodes[going]
             if not len(words):
@@ -180,10 +185,10 @@ def letter_chances(pieces: Pieces, chance: np.ndarray) -> np.ndarray:
     edges = np.flatnonzero(pieces.next)
     nodes = pieces.next[edges]
     order = np.argsort(-nodes)  # a node's number is less than those of the nodes below it
-    for parent, node in zip((edges[order] // 256).tolist(), nodes[order].tolist()):
+    for parent, node in zip((edges[order] // pieces.width).tolist(), nodes[order].tolist()):
         below[parent] += below[node]
-    found = np.bincount(edges % 256, below[nodes], 256)
-    return found / found.sum()
+    found = np.bincount(edges % pieces.width, below[nodes], pieces.width)
+    return (found / found.sum())[pieces.column]
 
 
 def explained_words(pieces: Pieces, letters: np.ndarray, single: np.ndarray, per_word: np.ndarray) -> np.ndarray:
@@ -222,7 +227,7 @@ def language(text: Column, names: list[str], chance: np.ndarray, explained: bool
     def judge(texts: pa.Array) -> pa.Array:
         best, share, known = [], [], []
         if explained and not single:
-            single.append(np.log(letter_chances(vocabulary(), chance)))
+            single.append(np.log(np.maximum(letter_chances(vocabulary(), chance), 1e-300)))
         for part in slices_by_bytes(texts, SLICE_BYTES):
             letters, row, first, _ = distinct_words(part)
             per_word = word_probabilities(vocabulary(), letters, chance)

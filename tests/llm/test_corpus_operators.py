@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from courtside.llm.components import connected_components
-from courtside.llm.languages import identify_languages
+from courtside.llm.languages import WORD_BYTES, Pieces, identify_languages, word_probabilities
 from courtside.llm.licenses import scan_licenses
 from courtside.llm.mixing import apportion, mix_sources
 from courtside.llm.near_duplicates import near_duplicates
@@ -179,6 +179,31 @@ def test_mix_reaches_targets_and_reruns_agree(documents):
     assert sum(t for _, t in taken) == pytest.approx(1.5 * sum(sizes.values()))
 
 
+def test_word_probabilities_sum_all_segmentations():
+    rng = np.random.default_rng(6)
+    pieces = sorted({b"a", b"b", b"c", b"\xc3", b"\xa9", b"ab", b"bc", b"abc", b"ca", b"\xc3\xa9", b"abcabcabcab", b"cabcabcabcabcabcab"})
+    trie = Pieces(pieces)
+    chance = np.zeros((len(trie.whole), 2))
+    chance[trie.whole] = rng.random((len(pieces), 2))
+    node = {}
+    for piece in pieces:
+        at = 1
+        for byte in piece:
+            at = trie.next[at * trie.width + trie.column[byte]]
+        node[piece] = at
+
+    def listed(word):
+        """Every way to cut the word, each with its probability per language."""
+        if not word:
+            return [np.ones(2)]
+        return [chance[node[p]] * rest for p in pieces if word.startswith(p) for rest in listed(word[len(p):])]
+
+    words = [b"a", b"abc", b"abcab", "éabé".encode(), b"abcabcabcabc", b"cabcabcabcabcabcab", b"\xc3\xc3b"]
+    letters = np.array([list(w.ljust(WORD_BYTES, b"\0")) for w in words], np.uint8)
+    want = np.log([np.sum(listed(w), axis=0) for w in words])
+    assert np.allclose(word_probabilities(trie, letters, chance), want)
+
+
 def test_languages_of_held_out_rows(documents):
     lang = {r[0]: r[2] for r in document_rows() if "spam" not in (r[1] or "")}
     rows = {r.doc_id: r for r in identify_languages(documents).collect()}
