@@ -1,9 +1,7 @@
-"""Boosted-tree winner classifiers, isotonic calibration and scoring.
+"""Winner classifiers: boosted trees, isotonic calibration and scoring.
 
-Fitting is a series of MLlib jobs over a cached, checkpoint-backed training
-frame; nothing is collected except the fitted trees. Tree-parameter defaults
-follow the published configuration: 250 rounds of depth-4 trees at learning
-rate 0.04 with 0.8 row and feature subsampling and log loss.
+Tree-parameter defaults follow the published configuration: 250 rounds of depth-4 trees at
+learning rate 0.04 with 0.8 row and feature subsampling and log loss.
 """
 
 from __future__ import annotations
@@ -12,78 +10,23 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
+from courtside.ml.boosting import BoostedTrees, TreeParams, grow
 from courtside.operators.ordering import chronological_positions
-from courtside.session import checkpoint_root
-
-
-@dataclass(frozen=True)
-class TreeParams:
-    rounds: int = 250
-    depth: int = 4
-    learning_rate: float = 0.04
-    row_sample: float = 0.8
-    feature_sample: float = 0.8
-    seed: int = 42
-    #: Training rows per partition. Every round runs over all partitions, so they are large,
-    #: and their number follows that of the rows, so a bigger table uses more of the cluster.
-    #: The fitted trees depend on it, as row sampling does.
-    partition_rows: int = 50_000
-
-
-#: Partitions of training rows at least.
-FEWEST_PARTITIONS = 4
-
-
-def classifier(features: Sequence[str], params: TreeParams, label: str = "WIN") -> Pipeline:
-    """Assembler (which records the ordered feature list) plus boosted trees with log loss."""
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol=label,
-        maxIter=params.rounds,
-        maxDepth=params.depth,
-        stepSize=params.learning_rate,
-        subsamplingRate=params.row_sample,
-        featureSubsetStrategy=str(params.feature_sample),
-        lossType="logistic",
-        seed=params.seed,
-        checkpointInterval=10,
-        cacheNodeIds=True,
-    )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"), gbt])
-
-
-def training_frame(df: DataFrame, partition_rows: int) -> DataFrame:
-    """``df`` cached in partitions of about ``partition_rows`` rows, each sorted by all columns.
-
-    Boosting samples rows by partition and position. Dealing rows out by value and
-    sorting them makes two fits on the same rows equal, whatever order they come in.
-    """
-    partitions = max(FEWEST_PARTITIONS, -(-df.count() // partition_rows))
-    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns).persist(StorageLevel.MEMORY_AND_DISK)
+from courtside.session import staged
 
 
-def fit(train: DataFrame, features: Sequence[str], params: TreeParams, label: str = "WIN") -> PipelineModel:
-    """Fit the classifier on a cached copy of ``train``."""
-    checkpoint_root(train.sparkSession)
-    data = training_frame(train.select(*features, F.col(label).cast("double").alias(label)), params.partition_rows)
-    try:
-        return classifier(features, params, label).fit(data)
-    finally:
-        data.unpersist()
+def fit(train: DataFrame, features: Sequence[str], params: TreeParams, label: str = "WIN") -> BoostedTrees:
+    """Fit the classifier on all rows of ``train``."""
+    return grow(train, features, params, label)[0]
 
 
-def feature_names(model: PipelineModel) -> list[str]:
+def feature_names(model: BoostedTrees) -> list[str]:
     """The ordered feature list saved with the model."""
-    return list(model.stages[0].getInputCols())
+    return list(model.features)
 
 
 def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -92,20 +35,17 @@ def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     return rows.select(*keep, *[(F.col(f).cast("double") if f in have else F.lit(0.0)).alias(f) for f in features])
 
 
-def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("GAME_ID", "TEAM_ID")) -> DataFrame:
+def score(model: BoostedTrees, rows: DataFrame, keep: Sequence[str] = ("GAME_ID", "TEAM_ID")) -> DataFrame:
     """probability that WIN = 1 and prediction = probability > 0.5, for each row."""
-    out = model.transform(align_features(rows, feature_names(model), keep))
-    p = vector_to_array(F.col("probability"))[1]
-    return out.select(*keep, p.alias("probability")).withColumn(
+    out = align_features(rows, model.features, keep)
+    return out.select(*keep, model.probability(out).alias("probability")).withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int")
     )
 
 
-def importances(model: PipelineModel) -> list[tuple[str, float]]:
+def importances(model: BoostedTrees) -> list[tuple[str, float]]:
     """(feature, share of split gain) for every feature, from the fitted trees."""
-    names = feature_names(model)
-    imp = model.stages[-1].featureImportances.toArray()
-    return [(n, float(v)) for n, v in zip(names, imp)]
+    return model.importances()
 
 
 # ---------------------------------------------------------------------------
@@ -129,15 +69,11 @@ class CalibratedModel:
 
     def transform(self, rows: DataFrame, keep: Sequence[str] = ("GAME_ID", "TEAM_ID")) -> DataFrame:
         """``keep``, the probability that WIN = 1 and the predicted class; a feature that ``rows`` lack is 0."""
-        out = align_features(rows, self.features, keep)
-        cal_cols = []
-        for k, (model, iso) in enumerate(zip(self.models, self.calibrators)):
-            scored = model.transform(out)
-            scored = scored.withColumn(f"_p{k}", vector_to_array(F.col("probability"))[1]).drop(
-                "features", "rawPrediction", "probability", "prediction"
-            )
-            out = iso.setFeaturesCol(f"_p{k}").setPredictionCol(f"_c{k}").transform(scored)
-            cal_cols.append(F.col(f"_c{k}"))
+        rows = align_features(rows, self.features, keep)
+        out = rows.select(*keep, *[m.probability(rows).alias(f"_p{k}") for k, m in enumerate(self.models)])
+        for k, iso in enumerate(self.calibrators):
+            out = iso.setFeaturesCol(f"_p{k}").setPredictionCol(f"_c{k}").transform(out)
+        cal_cols = [F.col(f"_c{k}") for k in range(len(self.calibrators))]
         prob = sum(cal_cols[1:], cal_cols[0]) / float(len(cal_cols))
         return out.select(*keep, prob.alias("probability")).withColumn(
             "prediction", (F.col("probability") > 0.5).cast("int")
@@ -148,23 +84,14 @@ def fit_calibrated(
     train: DataFrame, features: Sequence[str], params: TreeParams, folds: int = 3, label: str = "WIN"
 ) -> CalibratedModel:
     """Per fold: boosted trees on the other folds, an isotonic map from their score to the label on this one."""
-    checkpoint_root(train.sparkSession)
-    data = class_folds(train, folds, label).select(*features, F.col(label).cast("double").alias(label), "fold")
-    data = training_frame(data, params.partition_rows)
-
-    def fit_fold(k: int):
-        model = classifier(features, params, label).fit(data.where(F.col("fold") != k))
-        held = model.transform(data.where(F.col("fold") == k)).select(
-            vector_to_array(F.col("probability"))[1].alias("_score"), label
-        )
-        iso = IsotonicRegression(isotonic=True, featuresCol="_score", labelCol=label).fit(held)
-        return model, iso
-
-    # The folds are independent: their boosting jobs run side by side, so the
-    # cluster stays busy between the small per-round jobs of each fit.
-    try:
-        with ThreadPoolExecutor(max_workers=folds) as pool:
-            fitted = list(pool.map(fit_fold, range(folds)))
-    finally:
-        data.unpersist()
-    return CalibratedModel([m for m, _ in fitted], [c for _, c in fitted], list(features))
+    data = staged(class_folds(train, folds, label), "folds")
+    # The folds' trees grow side by side, in the same jobs.
+    models = grow(data, features, params, label, [F.col("fold") != k for k in range(folds)])
+
+    def calibrate(k: int):
+        held = align_features(data.where(F.col("fold") == k), features, [F.col(label).cast("double").alias(label)])
+        held = held.select(models[k].probability(held).alias("_score"), label)
+        return IsotonicRegression(isotonic=True, featuresCol="_score", labelCol=label).fit(held)
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        return CalibratedModel(models, list(pool.map(calibrate, range(folds))), list(features))

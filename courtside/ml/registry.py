@@ -11,10 +11,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.ml.boosting import BoostedTrees
 from courtside.ml.models import CalibratedModel
 from courtside.session import checkpoint_root
 from courtside.sources.landed import table_path
@@ -46,17 +46,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def save_pipeline(model: PipelineModel, path: str) -> None:
-    """Persist a fitted pipeline (its assembler keeps the ordered feature list)."""
-    model.write().overwrite().save(path)
+def save_pipeline(model: BoostedTrees, path: str) -> None:
+    """Persist a fitted classifier with its ordered feature list."""
+    model.save(SparkSession.active(), path)
 
 
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_pipeline(path: str) -> BoostedTrees:
+    return BoostedTrees.load(SparkSession.active(), path)
 
 
-def cached_pipeline(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
-    """Load the pipeline saved at ``path`` or fit and save it."""
+def cached_pipeline(spark: SparkSession, path: str, fit: Callable[[], BoostedTrees]) -> BoostedTrees:
+    """Load the classifier saved at ``path`` or fit and save it."""
     if _exists(spark, f"{path}/_done"):
         return load_pipeline(f"{path}/model")
     model = fit()
@@ -75,7 +75,7 @@ def cached_table(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 def save_calibrated(spark: SparkSession, model: CalibratedModel, path: str) -> None:
     """Persist each fold's trees and calibration map, then the number of folds and the ordered feature list."""
     for k, (m, iso) in enumerate(zip(model.models, model.calibrators)):
-        m.write().overwrite().save(f"{path}/fold{k}/trees")
+        m.save(spark, f"{path}/fold{k}/trees")
         iso.write().overwrite().save(f"{path}/fold{k}/isotonic")
     about = spark.createDataFrame([(len(model.models), model.features)], "folds int, features array<string>")
     about.write.mode("overwrite").parquet(f"{path}/about")
@@ -90,7 +90,7 @@ def load_calibrated(spark: SparkSession, path: str) -> CalibratedModel:
     """The calibrated model saved at ``path``, from that folder alone."""
     about = spark.read.parquet(f"{path}/about").first()
     folds = range(about["folds"])
-    models = [PipelineModel.load(f"{path}/fold{k}/trees") for k in folds]
+    models = [BoostedTrees.load(spark, f"{path}/fold{k}/trees") for k in folds]
     isos = [IsotonicRegressionModel.load(f"{path}/fold{k}/isotonic") for k in folds]
     return CalibratedModel(models, isos, list(about["features"]))
 

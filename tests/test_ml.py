@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.ml import boosting
 from courtside.ml.metrics import accuracy, confusion, roc_auc
 from courtside.ml.models import CalibratedModel, TreeParams, feature_names, fit, fit_calibrated, score
 from courtside.ml.registry import load_calibrated, load_pipeline, save_calibrated, save_pipeline
@@ -102,6 +103,29 @@ def test_boosted_trees_learn_a_planted_signal_and_reload(spark, tmp_path):
     assert before == after
 
 
+def test_trees_are_the_same_in_one_task_and_over_many(spark, monkeypatch):
+    df = planted(spark)
+    few = TreeParams(rounds=10, partition_rows=100)
+    halves = [F.col("TEAM_ID") < 300, F.col("TEAM_ID") >= 100]
+    together = boosting.grow(df, ["x", "z"], few, learns=halves)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 0)
+    spread = boosting.grow(df.repartition(7, "z"), ["x", "z"], few, learns=halves)
+    for one, other in zip(together, spread, strict=True):
+        assert len(one.trees) == 10 and sum(len(set(t.output)) > 2 for t in one.trees) == 10
+        assert all((a == b).all() for t, u in zip(one.trees, other.trees, strict=True) for a, b in zip(t, u))
+    assert sum(share for _, share in together[0].importances()) == pytest.approx(1)
+
+
+def test_a_fit_takes_one_job_for_all_levels_of_few_rows(spark):
+    df = planted(spark).cache()
+    spark.sparkContext.setJobGroup("fit", "fit")
+    try:
+        fit(df, ["x", "z"], TreeParams(rounds=50))
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit")) < 20
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_calibrated_output_is_a_probability_and_monotone(spark, tmp_path):
     df = planted(spark, 450)
     dates = df.withColumn("GAME_DATE", F.expr("date_add(DATE'2025-10-20', CAST(TEAM_ID / 4 AS INT))"))
