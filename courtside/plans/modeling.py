@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtside.functions import confidence_label, season_of_date
 from courtside.functions.labels import CONFIDENCE_BANDS, EVEN_MATCH
 from courtside.ml import registry
+from courtside.ml.boosting import grow
 from courtside.ml.features import ADVANCED_FEATURES, BASIC_FEATURES, features_advanced, features_basic
 from courtside.ml.metrics import accuracy, confusion, roc_auc
 from courtside.ml.models import TreeParams, align_features, fit, fit_calibrated, importances, score
@@ -134,15 +135,18 @@ def season_backtest(spark: SparkSession, root: str, params: TreeParams = BASIC)
     sizes = {r["SEASON"]: r["count"] for r in rows.groupBy("SEASON").count().collect()}  # one row per season
     seasons = sorted(sizes)
 
+    # All models learn from the same rows, each from those before its season, so they grow side by side.
+    earlier = [F.col("SEASON") < season for season in seasons[1:]]
+    models = dict(zip(seasons[1:], grow(rows, BASIC_FEATURES, params, learns=earlier))) if earlier else {}
+
     def test(season: str) -> tuple:
-        model = fit(rows.where(F.col("SEASON") < season), BASIC_FEATURES, params)
-        held = score(model, rows.where(F.col("SEASON") == season), keep=("WIN", "HOME"))
+        held = score(models[season], rows.where(F.col("SEASON") == season), keep=("WIN", "HOME"))
         right = [F.avg((F.col("WIN") == F.col(pick)).cast("double")) for pick in ("prediction", "HOME")]
         by_model, by_home = held.agg(*right).first()
         area = roc_auc(held, label="WIN", score="probability").first()["roc_auc"]
         return season, sum(sizes[s] for s in seasons if s < season), sizes[season], by_model, area, by_home
 
-    # The seasons' fits are independent series of small jobs, so some run side by side.
+    # The seasons' tests are independent series of small jobs, so some run side by side.
     with ThreadPoolExecutor(max_workers=4) as pool:
         tested = list(pool.map(test, seasons[1:]))
     return spark.createDataFrame(
