@@ -41,4 +41,6 @@ def read_arrivals(spark: SparkSession, feed: str, due: DataFrame) -> DataFrame:
     if not files:
         return spark.createDataFrame([], LANDED[feed])
     landed = spark.read.schema(LANDED[feed]).parquet(*files)
-    return latest_per_key(landed.join(due.select("game_id", "fetched_at"), ["game_id", "fetched_at"], "left_semi"), ["game_id"])
+    key = ["game_id", "fetched_at"]
+    # A game is due with one fetch, so copies are told by the join's own key and payloads are shuffled once.
+    return latest_per_key(landed.join(due.select(*key), key, "left_semi"), key)

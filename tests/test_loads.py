@@ -14,6 +14,7 @@ from courtside.plans.loads import (
     season_backfill,
     season_catchup,
 )
+from courtside.sources.arrivals import read_arrivals
 from courtside.sources.readers import read_game_log
 
 
@@ -93,3 +94,17 @@ def test_late_advanced_statistics_reach_stored_lines(spark, sf001, tmp_path):
     advanced.write.mode("append").parquet(f"{root}/boxscore_advanced")
     assert rows_of(advanced_player_load(spark, root, store)) == rows_of(advanced_player_load(spark, sf001))
     assert store.read("advanced_load_audit").first()["new"] == 0
+
+
+def test_payloads_that_are_due_are_shuffled_once(spark, sf001):
+    landed = spark.read.parquet(f"{sf001}/boxscore_traditional.parquet")
+    due = landed.groupBy("game_id").agg(F.max("fetched_at").alias("fetched_at"), F.max("_metadata.file_path").alias("file"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = read_arrivals(spark, "boxscore_traditional", due.localCheckpoint())
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # the payloads and the list of what is due
+        assert read.count() == landed.select("game_id").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
