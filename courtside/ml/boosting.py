@@ -2,8 +2,9 @@
 
 Each feature is cut into at most ``RANGES`` ranges. One Spark job grows one level of a tree:
 tasks add up the gradients per node, feature and range over their blocks of rows, the sums
-meet by model, and only the best split of each node reaches the driver. Models that learn
-from parts of the same rows grow side by side in the same jobs. Small ones take a task each.
+meet by model, and the driver picks the best split of each node. Below the root only the
+lighter side of every split is summed; the other follows from it. Models that learn from
+parts of the same rows grow side by side in the same jobs. Small ones take a task each.
 
 Gradients are rounded to multiples of 2^-20, so their sums are exact in any order, and rows
 are sampled by a hash of their values. A fit therefore gives the same trees however its rows
@@ -97,7 +98,8 @@ def places(tree: Tree, ranges: np.ndarray, depth: int) -> np.ndarray:
         first = (1 << level) - 1
         right = np.zeros(len(at), bool)
         for i in range(1 << level):
-            right |= (at == i) & (ranges[tree.feature[first + i]] > tree.cut[first + i])
+            # With a plain int, single bytes are compared.
+            right |= (at == i) & (ranges[tree.feature[first + i]] > int(tree.cut[first + i]))
         at = 2 * at + right
     return at
 
@@ -114,28 +116,50 @@ def probability(score: np.ndarray) -> np.ndarray:
 
 
 def gradient_sums(
-    block: Block, grown: list[list[Tree]], growing: list[Tree], level: int, drawn: Round, params: TreeParams
+    block: Block, grown: list[list[Tree]], growing: list[Tree], sides: list[np.ndarray], level: int, drawn: Round, params: TreeParams
 ) -> tuple[int, np.ndarray]:
-    """First and second derivatives of the loss, summed by node of a level, drawn feature and range."""
-    trees = [t[block.model] for t in grown]
-    p = probability(tree_scores(trees, block.ranges, block.score, params.depth))
+    """First and second derivatives of the loss, summed by drawn feature, node and range.
+
+    The nodes are those of the level above. Of each, only the rows on one of its ``sides`` are
+    summed (0: left, 1: right), as the other side is the difference to the node's own sums.
+    Rows are gone through once for every two features, by the pairs of their ranges.
+    """
     taken = block.draw * np.uint32(drawn.factor) < params.row_sample * 2.0**32
-    first = np.rint((p - block.label) * UNIT) * taken
-    second = np.rint(p * (1 - p) * UNIT) * taken
-    node = places(growing[block.model], block.ranges, level).astype(np.intp) * RANGES
-    size = RANGES << level
-    sums = np.empty((len(drawn.features), 2, size))
-    for i, feature in enumerate(drawn.features):
-        cell = node + block.ranges[feature]
-        sums[i] = np.bincount(cell, first, size), np.bincount(cell, second, size)
+    node = places(growing[block.model], block.ranges, level)
+    if level:
+        taken &= (node & 1) == sides[block.model][node >> 1]
+        node >>= 1
+    rows = np.flatnonzero(taken)
+    ranges = block.ranges.take(rows, axis=1)
+    trees = [t[block.model] for t in grown]
+    p = probability(tree_scores(trees, ranges, block.score[rows], params.depth))
+    derivatives = np.rint((p - block.label[rows]) * UNIT), np.rint(p * (1 - p) * UNIT)
+    nodes, features = (1 << level) + 1 >> 1, drawn.features
+    node = node[rows].astype(np.uint32) * RANGES
+    sums = np.empty((len(features), 2, nodes, RANGES))
+    for i in range(0, len(features) - 1, 2):
+        cell = ((node + ranges[features[i]]) * RANGES + ranges[features[i + 1]]).astype(np.intp)
+        for k, values in enumerate(derivatives):
+            both = np.bincount(cell, values, nodes * RANGES**2).reshape(nodes, RANGES, RANGES)
+            sums[i, k], sums[i + 1, k] = both.sum(2), both.sum(1)
+    if len(features) % 2:
+        cell = (node + ranges[features[-1]]).astype(np.intp)
+        sums[-1] = [np.bincount(cell, values, nodes * RANGES).reshape(nodes, RANGES) for values in derivatives]
     return block.model, sums
 
 
+def both_sides(above: np.ndarray, sums: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """The sums of all nodes of a level, from those of the level above and of one side of each."""
+    nodes = np.empty((*above.shape[:2], 2 * len(sides), RANGES))
+    at = 2 * np.arange(len(sides)) + sides
+    nodes[:, :, at], nodes[:, :, at ^ 1] = sums, above - sums
+    return nodes
+
+
 def best_splits(sums: np.ndarray, features: np.ndarray, rate: float) -> list[tuple]:
-    """Per node its best split: feature, cut, gain, and the outputs of both sides."""
-    sums = sums.reshape(len(features), 2, -1, RANGES).transpose(2, 1, 0, 3) / UNIT
+    """Per node its best split: feature, cut, gain, the side of less weight, and the outputs of both sides."""
     found = []
-    for g, h in sums:
+    for g, h in sums.transpose(2, 1, 0, 3) / UNIT:
         left_g, left_h = g.cumsum(1), h.cumsum(1)
         all_g, all_h = left_g[:, -1:], left_h[:, -1:]
         right_g, right_h = all_g - left_g, all_h - left_h
@@ -143,10 +167,10 @@ def best_splits(sums: np.ndarray, features: np.ndarray, rate: float) -> list[tup
         gain[(left_h < LEAST_WEIGHT) | (right_h < LEAST_WEIGHT)] = 0
         i, cut = np.unravel_index(gain.argmax(), gain.shape)
         if gain[i, cut] > 1e-6:
-            sides = [-rate * x[i, cut] / (y[i, cut] + SHRINK) for x, y in ((left_g, left_h), (right_g, right_h))]
-            found.append((features[i], cut, gain[i, cut], *sides))
+            outputs = [-rate * x[i, cut] / (y[i, cut] + SHRINK) for x, y in ((left_g, left_h), (right_g, right_h))]
+            found.append((features[i], cut, gain[i, cut], right_h[i, cut] < left_h[i, cut], *outputs))
         else:
-            found.append((0, NO_SPLIT, 0.0, -rate * all_g[0, 0] / (all_h[0, 0] + SHRINK), 0.0))
+            found.append((0, NO_SPLIT, 0.0, True, -rate * all_g[0, 0] / (all_h[0, 0] + SHRINK), 0.0))
     return found
 
 
@@ -282,11 +306,12 @@ class SpreadRows:
         self.grown: list[list[Tree]] = []
         self.before: RDD | None = None
 
-    def splits(self, growing: list[Tree], level: int, drawn: Round) -> list[tuple[int, list[tuple]]]:
-        """The best splits of a level's nodes, for each model."""
-        sums = partial(gradient_sums, grown=self.grown, growing=growing, level=level, drawn=drawn, params=self.params)
-        best = partial(best_splits, features=drawn.features, rate=self.params.learning_rate)
-        found = self.blocks.map(sums).reduceByKey(np.add, len(growing)).mapValues(best).collect()
+    def sums(self, growing: list[Tree], sides: list[np.ndarray], level: int, drawn: Round) -> list[tuple[int, np.ndarray]]:
+        """gradient_sums() over all rows, for each model. Their size doesn't depend on the number of rows."""
+        of_block = partial(
+            gradient_sums, grown=self.grown, growing=growing, sides=sides, level=level, drawn=drawn, params=self.params
+        )
+        found = self.blocks.map(of_block).reduceByKey(np.add, len(growing)).collect()
         if self.before is not None:
             self.before.unpersist()
             self.before = None
@@ -311,9 +336,8 @@ class TaskRows:
     def __init__(self, blocks: Iterable[Block], params: TreeParams):
         self.blocks, self.params = [b._replace(model=0) for b in blocks], params
 
-    def splits(self, growing: list[Tree], level: int, drawn: Round) -> list[tuple[int, list[tuple]]]:
-        sums = [gradient_sums(b, [], growing, level, drawn, self.params)[1] for b in self.blocks]
-        return [(0, best_splits(reduce(np.add, sums), drawn.features, self.params.learning_rate))]
+    def sums(self, growing: list[Tree], sides: list[np.ndarray], level: int, drawn: Round) -> list[tuple[int, np.ndarray]]:
+        return [(0, reduce(np.add, [gradient_sums(b, [], growing, sides, level, drawn, self.params)[1] for b in self.blocks]))]
 
     def add(self, trees: list[Tree]) -> None:
         self.blocks = [settled(b, [trees], self.params.depth) for b in self.blocks]
@@ -337,13 +361,18 @@ def _grow_trees(rows: SpreadRows | TaskRows, models: int, features: int, params:
         growing = [
             Tree(np.zeros(inner, int), np.full(inner, NO_SPLIT), np.zeros(inner), np.zeros(inner + 1)) for _ in range(models)
         ]
+        above: list[np.ndarray | None] = [None] * models
+        sides = [np.empty(0, np.uint8)] * models
         for level in range(params.depth):
-            for model, nodes in rows.splits(growing, level, drawn):
+            for model, sums in rows.sums(growing, sides, level, drawn):
+                above[model] = both_sides(above[model], sums, sides[model]) if level else sums
+                nodes = best_splits(above[model], drawn.features, params.learning_rate)
+                sides[model] = np.array([node[3] for node in nodes], np.uint8)
                 tree, first = growing[model], (1 << level) - 1
-                for i, (feature, cut, gain, *sides) in enumerate(nodes):
+                for i, (feature, cut, gain, _, *outputs) in enumerate(nodes):
                     tree.feature[first + i], tree.cut[first + i], tree.gain[first + i] = feature, cut, gain
                     if level == last:
-                        tree.output[2 * i : 2 * i + 2] = sides
+                        tree.output[2 * i : 2 * i + 2] = outputs
         trees.append(growing)
         rows.add(growing)
     rows.close()

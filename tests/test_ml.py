@@ -3,6 +3,7 @@
 import datetime
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,25 @@ def test_trees_are_the_same_in_one_task_and_over_many(spark, monkeypatch):
     assert sum(share for _, share in together[0].importances()) == pytest.approx(1)
 
 
+def test_the_lighter_side_of_each_split_gives_the_sums_of_all_nodes():
+    random = np.random.default_rng(4)
+    ranges, label = random.integers(0, boosting.RANGES, (3, 500), np.uint8), random.integers(0, 2, 500, np.uint8)
+    block = boosting.Block(0, ranges, label, random.integers(0, 1 << 32, 500, np.uint32), np.zeros(500))
+    tree = boosting.Tree(np.array([0, 1, 2]), np.array([20, 7, boosting.NO_SPLIT]), np.zeros(3), np.zeros(4))
+    drawn, params = boosting.Round(1, np.arange(3)), TreeParams(depth=2, row_sample=1.0)
+    above = boosting.gradient_sums(block, [], [tree], [np.empty(0, np.uint8)], 0, drawn, params)[1]
+    light = np.array([1], np.uint8)
+    one_side = boosting.gradient_sums(block, [], [tree], [light], 1, drawn, params)[1]
+    right = ranges[0] > 20
+    assert np.abs(one_side[0, 1]).sum() == right.sum() * boosting.UNIT / 4
+    want = np.zeros((3, 2, 2, boosting.RANGES))
+    for feature in range(3):
+        at = right.astype(int), ranges[feature]
+        np.add.at(want[feature, 0], at, (0.5 - label) * boosting.UNIT)
+        np.add.at(want[feature, 1], at, boosting.UNIT / 4)
+    assert (boosting.both_sides(above, one_side, light) == want).all()
+
+
 def test_a_fit_takes_one_job_for_all_levels_of_few_rows(spark):
     df = planted(spark).cache()
     spark.sparkContext.setJobGroup("fit", "fit")
