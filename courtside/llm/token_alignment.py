@@ -205,7 +205,7 @@ def _decimals(n: int) -> list[bytes]:
 
 
 def _link_counts(groups: pa.ListArray, a_size: np.ndarray, b_size: np.ndarray) -> pa.StructArray:
-    """The columns of ``group_links`` for some texts' groups."""
+    """The columns of ``text_links`` for some texts' groups."""
     first_group = groups.offsets.to_numpy().astype(np.int64)
     flat = groups.flatten()
     sides = [flat.field(i) for i in (0, 1)]
@@ -217,7 +217,8 @@ def _link_counts(groups: pa.ListArray, a_size: np.ndarray, b_size: np.ndarray) -
     a_first, b_first = a_at[first_group], b_at[first_group]
     # Between two neighbouring ends of either side, one token of each overlaps: a link.
     a_end, b_end = np.cumsum(a_size[a]), np.cumsum(b_size[b])
-    ends = np.union1d(a_end, b_end)
+    ends = np.sort(np.concatenate([a_end, b_end]), kind="stable")  # merges two increasing runs
+    ends = ends[np.append(True, ends[1:] != ends[:-1])[: len(ends)]]
     i, j = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
     text = np.searchsorted(a_first, i, side="right") - 1
     links = np.bincount(text, minlength=texts)
@@ -253,8 +254,19 @@ def _link_counts(groups: pa.ListArray, a_size: np.ndarray, b_size: np.ndarray) -
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def group_links(groups: Column, first: str = FIRST, second: str = SECOND, folder: str | None = None) -> Column:
-    """What each text's groups hold: token and group counts, a digest, and its links.
+def count_links(texts: pa.Array, first: Vocabulary, second: Vocabulary) -> pa.StructArray:
+    """The columns of ``text_links``.
+
+    Groups take several times the memory of their texts, so only those of one slice are held at a time.
+    """
+    parts = slices_by_bytes(texts, SLICE_BYTES)
+    return pa.concat_arrays(
+        [_link_counts(align(part.fill_null("").to_pylist(), first, second), first.sizes, second.sizes) for part in parts]
+    )
+
+
+def text_links(text: Column, first: str = FIRST, second: str = SECOND, folder: str | None = None) -> Column:
+    """What the groups of each whole text hold: token and group counts, a digest, and its links.
 
     A link is an occurrence of two tokens, one of each side, that share bytes. ``pairs`` holds
     the different id pairs linked (a * 2^32 + b) and ``times`` their numbers of links.
@@ -263,17 +275,10 @@ def group_links(groups: Column, first: str = FIRST, second: str = SECOND, folder
     columns = "n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string, pairs: array<long>, times: array<int>"
 
     @F.arrow_udf(f"struct<{columns}>")
-    def count(groups: pa.Array) -> pa.Array:
-        a_size, b_size = vocabulary(first, folder).sizes, vocabulary(second, folder).sizes
-        # A group has two tokens at least, so slices by number of groups are bounded too.
-        at, parts, low = groups.offsets.to_numpy(), [], 0
-        while low < len(groups) or not parts:
-            high = max(low + 1, int(np.searchsorted(at, at[low] + SLICE_BYTES // 4, side="right")) - 1)
-            parts.append(_link_counts(groups.slice(low, min(high, len(groups)) - low), a_size, b_size))
-            low = high
-        return pa.concat_arrays(parts)
+    def count(texts: pa.Array) -> pa.Array:
+        return count_links(texts, vocabulary(first, folder), vocabulary(second, folder))
 
-    return count(groups)
+    return count(text)
 
 
 def align_tokenizers(documents: DataFrame, first: str = FIRST, second: str = SECOND) -> DataFrame:
@@ -288,7 +293,7 @@ def align_tokenizers(documents: DataFrame, first: str = FIRST, second: str = SEC
     links = documents.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row"),
-        group_links(token_groups(F.col("text"), first, second), first, second).alias("g"),
+        text_links(F.col("text"), first, second).alias("g"),
     )
     links = staged(links.select("doc_id", "row", "g.*"), "token-links")
     per_pair = links.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("l")).select(
