@@ -107,8 +107,8 @@ def score_games(
     if not st.exists("winner_model"):
         registry.save_pipeline(basic_model(spark, root, params)[0], st.path("winner_model"))
     model = registry.load_pipeline(st.path("winner_model"))
-    rows = features_basic(model_dataset(spark, root))
-    return score(model, rows)
+    # Fitting and scoring share one matrix of all rows, so the features are computed once.
+    return score(model, feature_matrix(spark, root, "basic"))
 
 
 def feature_importance(spark: SparkSession, root: str, params: TreeParams = BASIC) -> DataFrame:

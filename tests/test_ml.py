@@ -12,7 +12,8 @@ from courtside.ml.metrics import accuracy, confusion, roc_auc
 from courtside.ml.models import CalibratedModel, TreeParams, feature_names, fit, fit_calibrated, score
 from courtside.ml.registry import load_calibrated, load_pipeline, save_calibrated, save_pipeline
 from courtside.operators.splits import game_split, time_split
-from courtside.plans.modeling import predict_next_slate, promote_model
+from courtside.plans import modeling
+from courtside.plans.modeling import predict_next_slate, promote_model, score_games, train_and_evaluate
 
 
 def brute_auc(pairs):
@@ -174,6 +175,18 @@ def test_one_of_two_models_is_promoted_and_serves(spark, sf001, tmp_path):
     assert predict_next_slate(spark, sf001, store, params=None).where("HOME_PROB IS NOT NULL").count() > 0
 
 
+def test_scoring_reuses_the_features_that_the_model_was_fitted_on(spark, sf001, tmp_path, monkeypatch):
+    store, few = str(tmp_path / "s"), TreeParams(rounds=2)
+    report = train_and_evaluate(spark, sf001, store, few).first()
+
+    def build_again(*_):
+        raise AssertionError("the dataset is built a second time")
+
+    monkeypatch.setattr(modeling, "model_dataset", build_again)
+    scored = score_games(spark, sf001, store, few)
+    assert scored.count() == scored.select("GAME_ID", "TEAM_ID").distinct().count() == report.n_train + report.n_test
+
+
 def test_positions_split_a_crowded_date_across_partitions(spark):
     from courtside.operators.ordering import positions_by_range
 
