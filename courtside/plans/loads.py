@@ -188,7 +188,7 @@ def wide_player_lines(trad_latest: DataFrame, adv_latest: DataFrame) -> DataFram
     """Traditional player lines joined with the same player's advanced line, flattened."""
     trad = player_rows(trad_latest).select(
         "GAME_ID",
-        F.col("p.personId").alias("PLAYER_ID"),
+        "PLAYER_ID",
         "TEAM_ID",
         F.col("p.firstName").alias("firstName"),
         F.col("p.familyName").alias("familyName"),
@@ -197,7 +197,7 @@ def wide_player_lines(trad_latest: DataFrame, adv_latest: DataFrame) -> DataFram
     )
     adv = player_rows(adv_latest).select(
         "GAME_ID",
-        F.col("p.personId").alias("PLAYER_ID"),
+        "PLAYER_ID",
         F.col("p.position").alias("position_adv"),
         F.col("p.statistics").alias("statistics_adv"),
     )

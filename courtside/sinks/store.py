@@ -1,9 +1,8 @@
 """Parquet tables under one folder: append-new, overwrite, keyed replace, snapshot refresh.
 
-Writes that depend on the table they replace first cut their lineage with a
-reliable ``checkpoint()`` into the session's shared checkpoint folder, so the
-rewrite neither reads files it is deleting nor recomputes from scratch when an
-executor is lost.
+Writes that depend on the table they replace are first stored as Parquet in the
+session's shared checkpoint folder, so the rewrite neither reads files it is
+deleting nor recomputes from scratch when an executor is lost.
 
 Keyed replacement (delete every stored row of each incoming key, then insert
 the new rows) rewrites only the partitions that hold affected keys: tables
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.session import checkpoint_root, hadoop_path
+from courtside.session import hadoop_path, staged
 
 BUCKET = "_bucket"
 
@@ -145,8 +144,7 @@ class TableStore:
     # -- writes -----------------------------------------------------------
 
     def _stable(self, df: DataFrame) -> DataFrame:
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        return staged(df, "stable")
 
     def _write(self, name: str, df: DataFrame, mode: str, keys: Sequence[str] = (), only_present: bool = False) -> None:
         """Write rows that have their bucket; ``only_present`` leaves partitions without new rows alone."""

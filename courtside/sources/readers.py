@@ -254,9 +254,9 @@ def player_rows(latest: DataFrame, keep: Sequence[str] = (), per: Sequence[str]
         F.col("side.HOME").alias("HOME"),
         "side_pos",
         F.posexplode("side.players").alias("player_pos", "p"),
-    )
-    first = first_per_key(players, [*per, F.col("p.personId")], [F.col("side_pos"), F.col("player_pos")])
-    return first
+    ).withColumn("PLAYER_ID", F.col("p.personId"))
+    # By a named column, so that a join on game and player needs no other shuffle.
+    return first_per_key(players, [*per, "PLAYER_ID"], [F.col("side_pos"), F.col("player_pos")])
 
 
 def explode_players(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,10 @@ from courtside.plans.loads import (
     refresh_team_games,
     season_backfill,
     season_catchup,
+    wide_player_lines,
 )
 from courtside.sources.arrivals import read_arrivals
-from courtside.sources.readers import read_game_log
+from courtside.sources.readers import latest_box, read_game_log
 
 
 def test_backfill_rerun_appends_nothing(spark, sf001, tmp_path):
@@ -108,3 +109,25 @@ def test_payloads_that_are_due_are_shuffled_once(spark, sf001):
         assert read.count() == landed.select("game_id").distinct().count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_player_lines_are_shuffled_once_for_their_join(spark, sf001):
+    boxes = [latest_box(spark, sf001, f"boxscore_{kind}") for kind in ("traditional", "advanced")]
+    # Without broadcasts and adaptive changes the plan is the one of large tables.
+    kept = {key: spark.conf.get(key) for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = wide_player_lines(*boxes)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    # Per feed one exchange finds the latest box scores and one the players.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_rows_stored_on_the_way_are_parquet_files(spark, tmp_path):
+    rows = spark.range(5)
+    stored = open_store(spark, str(tmp_path / "s"), "x")._stable(rows)
+    assert stored.inputFiles() and all(f.endswith(".parquet") for f in stored.inputFiles())
+    assert rows_of(stored) == rows_of(rows)
