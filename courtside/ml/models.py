@@ -9,14 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.ml.boosting import BoostedTrees, TreeParams, grow
 from courtside.operators.ordering import chronological_positions
-from courtside.session import staged
+
+#: Places in time per block when the rows are looked up where a fold starts.
+FOLD_BLOCK = 1 << 16
 
 
 def fit(train: DataFrame, features: Sequence[str], params: TreeParams, label: str = "WIN") -> BoostedTrees:
@@ -53,10 +56,37 @@ def importances(model: BoostedTrees) -> list[tuple[str, float]]:
 
 
 def class_folds(train: DataFrame, folds: int = 3, label: str = "WIN") -> DataFrame:
-    """Adds ``fold``: within each class, the rows in time order cut into ``folds`` contiguous parts."""
-    ranked = chronological_positions(train.drop("row_number"), groups=[label], out="_class_pos")
-    fold = F.floor(F.lit(folds) * (F.col("_class_pos") - 1) / F.col("_n")).cast("int")
-    return ranked.withColumn("fold", fold).drop("_class_pos", "_n")
+    """Adds ``fold``: within each class, the rows in time order cut into ``folds`` contiguous parts.
+
+    The order is that of ``row_number`` if the rows have it. Only the rows where a fold starts
+    are looked up, so the rows themselves aren't moved.
+    """
+    if "row_number" not in train.columns:
+        train = chronological_positions(train).drop("_n")
+    rows = train.select(F.col(label).alias("label"), F.floor(F.col("row_number") / FOLD_BLOCK).alias("block"), "row_number")
+    blocks: dict = {}
+    for value, block, count in rows.groupBy("label", "block").count().orderBy("block").collect():
+        blocks.setdefault(value, []).append((block, count))
+    # Per class and fold: the block that the fold starts in, and how many rows of the class come before it there.
+    starts = []
+    for value, counts in blocks.items():
+        n = sum(count for _, count in counts)
+        for k in range(1, folds):
+            before = -(-k * n // folds)
+            for block, count in counts:
+                if before < count:
+                    starts.append((value, block, before + 1))
+                    break
+                before -= count
+    fold = F.lit(0)
+    if starts:
+        chosen = reduce(Column.__or__, [F.col("label").eqNullSafe(v) & (F.col("block") == b) for v, b, _ in starts])
+        place = F.row_number().over(Window.partitionBy("label", "block").orderBy("row_number"))
+        wanted = reduce(Column.__or__, [F.col("label").eqNullSafe(v) & (F.col("block") == b) & (F.col("place") == p) for v, b, p in starts])
+        for value, first in rows.where(chosen).withColumn("place", place).where(wanted).select("label", "row_number").collect():
+            fold = fold + (F.col(label).eqNullSafe(value) & (F.col("row_number") >= first)).cast("int")
+    others = [c for c in train.columns if c not in (label, "row_number")]
+    return train.select(*others, label, fold.alias("fold"))
 
 
 @dataclass
@@ -84,7 +114,7 @@ def fit_calibrated(
     train: DataFrame, features: Sequence[str], params: TreeParams, folds: int = 3, label: str = "WIN"
 ) -> CalibratedModel:
     """Per fold: boosted trees on the other folds, an isotonic map from their score to the label on this one."""
-    data = staged(class_folds(train, folds, label), "folds")
+    data = class_folds(train, folds, label)
     # The folds' trees grow side by side, in the same jobs.
     models = grow(data, features, params, label, [F.col("fold") != k for k in range(folds)])
 

@@ -10,7 +10,11 @@ from courtside.operators.ordering import chronological_positions, positions_by_r
 
 def time_split(df: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Adds row_number (by GAME_DATE, GAME_ID, TEAM_ID) and split: the first floor(share * n) rows train."""
-    ranked = chronological_positions(df)
+    return split_ranked(chronological_positions(df), train_share)
+
+
+def split_ranked(ranked: DataFrame, train_share: float = 0.8) -> DataFrame:
+    """time_split() of rows that have their row_number, and their count as ``_n``."""
     cut = F.floor(F.col("_n") * F.lit(train_share))
     return ranked.withColumn("split", F.when(F.col("row_number") <= cut, "train").otherwise("test")).drop("_n")
 

@@ -11,7 +11,7 @@ from courtside.functions import confidence_label, season_of_date
 from courtside.functions.labels import CONFIDENCE_BANDS, EVEN_MATCH
 from courtside.ml import registry
 from courtside.ml.boosting import grow
-from courtside.ml.features import ADVANCED_FEATURES, BASIC_FEATURES, features_advanced, features_basic
+from courtside.ml.features import ADVANCED_FEATURES, BASIC_FEATURES, BASIC_STATS, features_advanced, features_basic
 from courtside.ml.metrics import accuracy, confusion, roc_auc
 from courtside.ml.models import TreeParams, align_features, fit, fit_calibrated, importances, score
 from courtside.operators.recent import (
@@ -21,7 +21,8 @@ from courtside.operators.recent import (
     prediction_rows,
     slate_team_names,
 )
-from courtside.operators.splits import time_split
+from courtside.operators.ordering import CHRONOLOGICAL, numbered_by_range, positions_of
+from courtside.operators.splits import split_ranked
 from courtside.plans.dataset import MODEL_DATASET_SQL, matchup_columns_sql, model_dataset
 from courtside.operators.recent import NEXT_GAME_DAY_SQL
 from courtside.schemas import ADVANCED_STATS
@@ -40,11 +41,17 @@ SERVING_MODEL = "calibrated_model"
 def feature_matrix(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """The ``basic`` or ``advanced`` feature matrix with each row's place in time and its split.
 
-    It is computed once for each state of the landed tables and shared by fitting and testing.
+    The features are computed once for each state of the landed tables and shared by fitting and testing.
     """
     path = registry.model_dir(spark, root, DATASET_TABLES, f"{kind}-matrix", None)
-    features = {"basic": features_basic, "advanced": features_advanced}[kind]
-    return registry.cached_table(spark, path, lambda: time_split(features(model_dataset(spark, root))))
+    features, stats = {"basic": (features_basic, BASIC_STATS), "advanced": (features_advanced, ADVANCED_STATS)}[kind]
+
+    def build() -> DataFrame:
+        # The trailing windows go through their input more than once.
+        games = model_dataset(spark, root).select("GAME_ID", "TEAM_ID", "TEAM_ID_OPP", "GAME_DATE", "HOME", "WIN", *stats)
+        return numbered_by_range(features(staged(games, "games")), CHRONOLOGICAL)
+
+    return split_ranked(positions_of(registry.cached_table(spark, path, build)))
 
 
 def _basic_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

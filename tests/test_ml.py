@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.ml import boosting
+from courtside.ml import boosting, models
 from courtside.ml.metrics import accuracy, confusion, roc_auc
 from courtside.ml.models import CalibratedModel, TreeParams, feature_names, fit, fit_calibrated, score
 from courtside.ml.registry import load_calibrated, load_pipeline, save_calibrated, save_pipeline
@@ -199,3 +199,16 @@ def test_positions_split_a_crowded_date_across_partitions(spark):
     assert [r["row_number"] for r in ordered] == list(range(1, len(rows) + 1))
     crowded = df.repartitionByRange(6, "GAME_DATE", "GAME_ID", "TEAM_ID").where("GAME_DATE = DATE'2026-03-06'")
     assert crowded.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_folds_are_equal_parts_of_each_class_in_time_order(spark, monkeypatch):
+    monkeypatch.setattr(models, "FOLD_BLOCK", 7)
+    rows = [(i + 1, int(i % 5 == 0)) for i in range(101)]
+    data = spark.createDataFrame([(n, n, w) for n, w in rows], "time bigint, row_number bigint, WIN int").coalesce(1)
+    folds = models.class_folds(data)
+    for win in (0, 1):
+        times = [n for n, w in rows if w == win]
+        found = [r["fold"] for r in folds.where(F.col("WIN") == win).orderBy("time").collect()]
+        assert found == [3 * i // len(times) for i in range(len(times))]
+    # The rows stay where they are.
+    assert "Exchange" not in folds._jdf.queryExecution().executedPlan().toString()
