@@ -16,7 +16,8 @@ from courtside.plans.loads import (
     wide_player_lines,
 )
 from courtside.sources.arrivals import read_arrivals
-from courtside.sources.readers import latest_box, read_game_log
+from courtside.sources.landed import latest_per_key, read_landed
+from courtside.sources.readers import read_game_log
 
 
 def test_backfill_rerun_appends_nothing(spark, sf001, tmp_path):
@@ -112,7 +113,12 @@ def test_payloads_that_are_due_are_shuffled_once(spark, sf001):
 
 
 def test_player_lines_are_shuffled_once_for_their_join(spark, sf001):
-    boxes = [latest_box(spark, sf001, f"boxscore_{kind}") for kind in ("traditional", "advanced")]
+    boxes = [
+        latest_per_key(read_landed(spark, sf001, f"boxscore_{kind.lower()}"), ["game_id", "fetched_at"]).select(
+            "game_id", F.col(f"payload.boxScore{kind}").alias("box")
+        )
+        for kind in ("Traditional", "Advanced")
+    ]
     # Without broadcasts and adaptive changes the plan is the one of large tables.
     kept = {key: spark.conf.get(key) for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     try:
@@ -122,7 +128,7 @@ def test_player_lines_are_shuffled_once_for_their_join(spark, sf001):
     finally:
         for key, value in kept.items():
             spark.conf.set(key, value)
-    # Per feed one exchange finds the latest box scores and one the players.
+    # Per feed one exchange finds the box scores and one the players.
     assert plan.count("Exchange hashpartitioning") == 4
 
 
